@@ -1,0 +1,25 @@
+"""The Spark session used by the command line."""
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No row is ever too late to count, so streaming state only grows and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(app_name: str = "shoptrail") -> SparkSession:
+    """Return the running session, or start one. Settings given to ``spark-submit`` beat the defaults."""
+    if running := SparkSession.getActiveSession():
+        return running
+    conf = SparkConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
