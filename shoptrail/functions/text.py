@@ -17,7 +17,7 @@ def split_fields(line: Column) -> Column:
 
     ``5,3,`` has two fields, ``4,,1`` has three, and a line of only commas has none.
     """
-    content = F.rtrim(line, F.lit(","))
+    content = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
     return F.when(content == "", F.array()).otherwise(F.split(content, ","))
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.plans.features import pair_features, stack_sources
-from shoptrail.schemas import TEST_FEATURES, TRAIN_FEATURES
-from shoptrail.sources.readers import scan_csv
+from shoptrail.schemas import LOG_RECORD, TEST_FEATURES, TEST_PAIRS, TRAIN_FEATURES, TRAIN_PAIRS, USER_INFO
+from shoptrail.sources.readers import read_input, scan_csv
 from shoptrail.sources.workspace import materialize
 from shoptrail.sources.writers import write_features
 
@@ -18,17 +18,19 @@ def features_path(output_dir: str, source: str) -> str:
 
 
 def save_features(
-    train_pairs: DataFrame, test_pairs: DataFrame, profiles: DataFrame, log: DataFrame, output_dir: str
+    spark: SparkSession, train_path: str, test_path: str, profiles_path: str, log_path: str, output_dir: str
 ) -> DataFrame:
-    """Write the forward-filled features of both pair tables as headed CSV, from one pass over the log.
+    """Write the forward-filled features of both pair tables as headed CSV, aggregating the log once.
 
     Earlier output is replaced. Returns both tables as reloaded, stacked with their ``source``.
     """
-    features = materialize(pair_features(stack_sources(train_pairs, test_pairs), profiles, log), "features")
+    pairs = stack_sources(read_input(spark, train_path, TRAIN_PAIRS), read_input(spark, test_path, TEST_PAIRS))
+    profiles, log = read_input(spark, profiles_path, USER_INFO), read_input(spark, log_path, LOG_RECORD)
+    features = materialize(pair_features(pairs, profiles, log), "features")
     for source, schema in _SCHEMAS.items():
         rows = features.where(F.col("source") == source)
         write_features(rows, schema, features_path(output_dir, source), overwrite=True)
-    return stack_sources(*load_features(log.sparkSession, output_dir))
+    return stack_sources(*load_features(spark, output_dir))
 
 
 def load_features(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -80,10 +80,11 @@ def _finished_in_order(spark: SparkSession, *paths: str) -> bool:
 
 
 def predict_repeat_buyers(
-    train_pairs: DataFrame,
-    test_pairs: DataFrame,
-    profiles: DataFrame,
-    log: DataFrame,
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    profiles_path: str,
+    log_path: str,
     output_dir: str,
     models: Mapping[str, Recipe] = MODELS,
     resume: bool = False,
@@ -93,17 +94,16 @@ def predict_repeat_buyers(
     With ``resume``, the feature tables and the undersampled set that an earlier run completed are reused, so
     the log is not read again. Otherwise all earlier output is replaced. Returns every model's predictions.
     """
-    spark = log.sparkSession
     saved_features = [features_path(output_dir, source) for source in ("train", "test")]
     if resume and _finished_in_order(spark, *saved_features):
         logger.info("Resuming from the features in %s", output_dir)
     else:
-        save_features(train_pairs, test_pairs, profiles, log, output_dir)
+        save_features(spark, train_path, test_path, profiles_path, log_path, output_dir)
     train, test = load_features(spark, output_dir)
 
-    undersampled = None
-    if resume and _finished_in_order(spark, *saved_features, f"{output_dir}/undersampled/rows", f"{output_dir}/undersampled/class_sizes"):
-        undersampled = load_undersampled(spark, f"{output_dir}/undersampled")
+    undersampled, sample_dir = None, f"{output_dir}/undersampled"
+    if resume and _finished_in_order(spark, *saved_features, f"{sample_dir}/rows", f"{sample_dir}/class_sizes"):
+        undersampled = load_undersampled(spark, sample_dir)
     fitted = train_models(materialize(train, "train"), output_dir, models, undersampled)
     return save_predictions(fitted, test, output_dir)
 

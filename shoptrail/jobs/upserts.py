@@ -14,46 +14,44 @@ ITEM_SCORES = schema_of(time_stamp=STRING, item_id=LONG, score=LONG, n_rows=LONG
 CURRENT_PROFILES = schema_of(user_id=LONG, line_no=LONG, age_range=INT, gender=INT, age_band=STRING)
 
 
-def item_scores_table(spark: SparkSession, table_dir: str) -> StoredTable:
-    """The table of daily item scores. It is bucketed by day, so a batch of a few days rewrites little of it."""
-    return StoredTable(spark, table_dir, ITEM_SCORES, bucket_by=["time_stamp"])
-
-
 def _add_scores(rows: DataFrame) -> DataFrame:
     return rows.groupBy("time_stamp", "item_id").agg(
         F.sum("score").alias("score"), F.sum("n_rows").alias("n_rows"), F.max("last_seq").alias("last_seq")
     )
 
 
-def upsert_item_scores(log: DataFrame, batch_id: int | str, table_dir: str) -> DataFrame:
-    """Add a batch of log rows, of any days, to the stored daily item scores. Returns the table."""
+def item_scores_table(spark: SparkSession, table_dir: str) -> StoredTable:
+    """The table of each day's score, row count and latest ``log_seq`` per item."""
+    return StoredTable(spark, table_dir, ITEM_SCORES, _add_scores)
+
+
+def upsert_item_scores(table: StoredTable, batch_id: int | str, log: DataFrame) -> bool:
+    """Add a batch of log rows, of any days, to the daily item scores. Returns False if the batch is a replay."""
     contributions = drop_null_rows(log, ["time_stamp", "item_id", "action_type"]).withColumns(
         {"score": F.col("action_type"), "n_rows": F.lit(1), "last_seq": F.col("log_seq")}
     )
-    table = item_scores_table(log.sparkSession, table_dir)
-    table.merge(batch_id, _add_scores(contributions), _add_scores)
-    return table.read()
+    return table.merge(batch_id, contributions)
 
 
-def profiles_table(spark: SparkSession, table_dir: str) -> StoredTable:
-    """The table of one current, cleaned profile per user."""
-    return StoredTable(spark, table_dir, CURRENT_PROFILES, bucket_by=["user_id"])
+def _with_age_band(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("age_band", age_band(F.col("age_range")))
 
 
 def _latest_profiles(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("user_id").agg(
-        F.max("line_no").alias("line_no"), *(F.max_by(name, "line_no").alias(name) for name in DEMOGRAPHICS)
-    )
-    return latest.withColumn("age_band", age_band(F.col("age_range")))
+    latest = [F.max_by(name, "line_no").alias(name) for name in ("line_no", *DEMOGRAPHICS)]
+    return _with_age_band(rows.groupBy("user_id").agg(*latest))
+
+
+def profiles_table(spark: SparkSession, table_dir: str) -> StoredTable:
+    """The table of one current, cleaned profile per user."""
+    return StoredTable(spark, table_dir, CURRENT_PROFILES, _latest_profiles)
 
 
-def upsert_profiles(lines: DataFrame, batch_id: int | str, table_dir: str) -> DataFrame:
-    """Merge a batch of raw profile lines into the stored profiles. Returns the table.
+def upsert_profiles(table: StoredTable, batch_id: int | str, lines: DataFrame) -> bool:
+    """Merge a batch of raw profile lines into the current profiles. Returns False if the batch is a replay.
 
     A user's line with the highest ``line_no`` wins whole, whichever batch brings it. Lines with too many fields
     or without an integer id, such as headers, are skipped.
     """
     profiles = parse_profile_lines(with_fields(lines).where(F.size("fields") <= len(USER_INFO)))
-    table = profiles_table(lines.sparkSession, table_dir)
-    table.merge(batch_id, _latest_profiles(normalize_unknowns(profiles)), _latest_profiles)
-    return table.read()
+    return table.merge(batch_id, _with_age_band(normalize_unknowns(profiles)))

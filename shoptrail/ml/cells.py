@@ -1,4 +1,4 @@
-"""Partitioning feature space into cells of about equal population, so that Spark can shuffle by cell."""
+"""Cutting feature space into cells of about equal population, and searching one cell inside a task."""
 
 import sys
 from dataclasses import dataclass, replace
@@ -9,6 +9,11 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A relative allowance for floating-point error, so that no bound rules out a point that belongs in the result.
+_SLACK = 1e-12
+# How many distances a task holds in memory at a time.
+_DISTANCES_PER_BLOCK = 2**16
+
 
 @dataclass(frozen=True)
 class CellTree:
@@ -64,11 +69,39 @@ class CellTree:
         index, nodes = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
         while index.size:
             outside = points[index] - np.clip(points[index], self.low[nodes], self.high[nodes])
-            # The slack keeps a box at exactly the radius from being lost to floating-point error.
-            near = np.square(outside).sum(axis=1) <= squared_radius[index] * (1 + 1e-9)
+            near = np.square(outside).sum(axis=1) <= squared_radius[index] * (1 + _SLACK)
             is_cell = self.child[nodes] == 0
             found.append((index[near & is_cell], nodes[near & is_cell]))
             index, children = index[near & ~is_cell], self.child[nodes[near & ~is_cell]]
             index, nodes = np.concatenate([index, index]), np.concatenate([children, children + 1])
         indexes, cells = zip(*found)
         return np.concatenate(indexes), np.concatenate(cells)
+
+
+def nearest_in_cell(
+    queries: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` nearest points within its squared ``reach``, as (query index, point index, squared distance).
+
+    The finds are sorted by query, distance and point. Matrix products bound all distances from both sides, and
+    only the few points that the bounds cannot rule out are measured exactly.
+    """
+    centre = np.median(points, axis=0)
+    shifted_queries, shifted_points = queries - centre, points - centre
+    left = np.column_stack([shifted_queries, np.square(shifted_queries).sum(axis=1), np.ones(len(queries))])
+    norms = np.stack([np.ones(len(points)), np.square(shifted_points).sum(axis=1)])
+    for_lower, for_upper = (np.vstack([-2 * shifted_points.T, norms * (1 + slack)]) for slack in (-_SLACK, _SLACK))
+
+    finds, block_size = [], max(_DISTANCES_PER_BLOCK // len(points), 1)
+    for start in range(0, len(queries), block_size):
+        block, limit = left[start : start + block_size], reach[start : start + block_size]
+        if len(points) > k:
+            limit = np.minimum(limit, np.partition(block @ for_upper, k - 1, axis=1)[:, k - 1])
+        query, point = np.divmod(np.flatnonzero(block @ for_lower <= limit[:, None]), len(points))
+        finds.append((query + start, point))
+
+    query, point = map(np.concatenate, zip(*finds))
+    squared = np.square(queries[query] - points[point]).sum(axis=1)
+    order = np.lexsort((point, squared, query))
+    best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+    return query[best], point[best], squared[best]

@@ -89,9 +89,11 @@ def score_pairs(model: Classifier | None, features: DataFrame) -> DataFrame:
     """
     if model is None:
         scored, score, threshold = features.limit(0), F.lit(0.0), 0.0
-    elif not isinstance(model, LinearModel):
-        scored, score, threshold = model.transform(_as_vectors(features)), vector_to_array("probability")[REPEAT_BUYER], 0.5
-    else:
+    elif isinstance(model, LinearModel):
         scored, score, threshold = assemble_features(features), model.score(F.col("features")), model.threshold
+    else:
+        scored = model.transform(_as_vectors(features))
+        score, threshold = vector_to_array("probability")[REPEAT_BUYER], 0.5
     kept = [name for name in features.columns if name not in FEATURES]
-    return scored.withColumn("score", score).select(*kept, (F.col("score") > threshold).cast("double").alias("prob"), "score")
+    predicted = (F.col("score") > threshold).cast("double")
+    return scored.withColumn("score", score).select(*kept, predicted.alias("prob"), "score")

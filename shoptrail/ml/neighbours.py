@@ -7,6 +7,7 @@
 4. Each query visits the cells whose bounding boxes come within its radius, and the best finds are merged.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.ml.cells import CellTree
+from shoptrail.ml.cells import CellTree, nearest_in_cell
 from shoptrail.ml.vectors import to_matrix
 from shoptrail.operators.reshape import union_all
 from shoptrail.operators.skew import lookup_join
@@ -30,63 +31,68 @@ CELL_SIZE = 2_048
 # Bounds the sample that the cuts come from, and the broadcast tree. Past this many cells, they grow instead.
 MAX_CELLS = 32_768
 _SAMPLE_PER_CELL = 32
-# How many distances a task holds in memory at a time.
-_DISTANCES_PER_BLOCK = 2**16
+_POINTS_PER_TASK = 250_000
 
-_VISITS = "features array<double>, cell long, reach double"
-_FINDS = "features array<double>, squared double, row_id long, label int, neighbour array<double>"
+# A 128-bit hash stands for a feature array wherever rows are sorted or joined, which is many times faster.
+_VECTOR = ["hash_a", "hash_b"]
+_VISITS = "hash_a long, hash_b long, features array<double>, cell long, reach double"
+_FINDS = "hash_a long, hash_b long, squared double, row_id long, label int, features array<double>"
 
 
-def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
-    """Add to each query its ``k`` nearest other points as ``neighbours``, nearest first.
+def nearest_neighbours(points: DataFrame, k: int, of_label: int, cell_size: int = CELL_SIZE) -> DataFrame:
+    """The points of one label, each with its ``k`` nearest other points as ``neighbours``, nearest first.
 
-    Both tables have ``row_id``, ``label`` and ``features``, and a query is not a neighbour of itself. Each
-    neighbour is a struct of its Euclidean ``distance`` and those three columns; ties go to the lower row id.
+    ``points`` has ``row_id``, ``label`` and ``features``. Each neighbour is a struct of its Euclidean ``distance``
+    and those three columns. Equal points count separately, and ties go to the lower row id.
     """
-    copy_number = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
-    first_copies = points.withColumn("copy", copy_number).where(F.col("copy") <= k + 1)
-    candidates = materialize(first_copies.select("row_id", "label", "features"), "candidates")
-    located, visits = _plan_visits(queries.select("features").distinct(), candidates, k + 1, cell_size)
-
-    finds = _by_cell(located, visits).mapInArrow(partial(_find_nearest, k + 1), _FINDS)
-    place = F.row_number().over(Window.partitionBy("features").orderBy("squared", "row_id"))
-    found = F.struct(F.sqrt("squared").alias("distance"), "row_id", "label", F.col("neighbour").alias("features"))
+    hashed = points.withColumns({name: F.xxhash64(F.lit(name), "features") for name in _VECTOR})
+    copy = F.row_number().over(Window.partitionBy(*_VECTOR, "label").orderBy("row_id"))
+    candidates = materialize(hashed.withColumn("copy", copy).where(F.col("copy") <= k + 1), "candidates")
+    is_query = F.col("label") == of_label
+    queries = candidates.where(is_query & (F.col("copy") == 1)).select(*_VECTOR, "features")
+
+    place = F.row_number().over(Window.partitionBy(*_VECTOR).orderBy("squared", "row_id"))
+    found = F.struct(F.sqrt("squared").alias("distance"), "row_id", "label", "features")
     nearest = (
-        finds.withColumn("place", place)
+        _search(queries, candidates.select("row_id", "label", "features"), k + 1, cell_size)
+        .withColumn("place", place)
         .where(F.col("place") <= k + 1)
-        .groupBy("features")
+        .groupBy(*_VECTOR)
         .agg(F.sort_array(F.collect_list(found)).alias("neighbours"))
     )
-    others = F.filter(F.coalesce("neighbours", F.array()), lambda point: point["row_id"] != F.col("row_id"))
-    answered = lookup_join(queries, materialize(nearest, "neighbours"), ["features"], "left")
-    return answered.select(*queries.columns, F.slice(others, 1, k).alias("neighbours"))
+    answered = lookup_join(hashed.where(is_query), materialize(nearest, "neighbours"), _VECTOR)
+    others = F.filter("neighbours", lambda point: point["row_id"] != F.col("row_id"))
+    return answered.select(*points.columns, F.slice(others, 1, k).alias("neighbours"))
 
 
-def _plan_visits(queries: DataFrame, candidates: DataFrame, k: int, cell_size: int) -> tuple[DataFrame, DataFrame]:
-    """The candidates with their ``cell``, and each query with every cell to search and its squared ``reach``."""
+def _search(queries: DataFrame, candidates: DataFrame, k: int, cell_size: int) -> DataFrame:
+    """Each query's ``k`` best finds in every cell that could hold one of its ``k`` nearest candidates."""
     n_candidates = candidates.count()
     if n_candidates <= cell_size:
-        only_cell = F.lit(0).cast("long")
-        return candidates.withColumn("cell", only_cell), queries.withColumns({"cell": only_cell, "reach": F.lit(np.inf)})
+        cell = F.lit(0).cast("long")
+        visits = queries.withColumns({"cell": cell, "reach": F.lit(math.inf)})
+        return _by_cell(candidates.withColumn("cell", cell), visits, 1).mapInArrow(partial(_find, k), _FINDS)
 
     context = candidates.sparkSession.sparkContext
-    per_cell = min(_SAMPLE_PER_CELL, cell_size)
-    sample = candidates.select("features").sample(per_cell / max(cell_size, n_candidates / MAX_CELLS), seed=0)
-    tree = CellTree.from_sample(to_matrix(sample.toArrow()["features"].combine_chunks()), per_cell)
-    shared_cuts = context.broadcast(tree)
+    n_cells, per_cell = min(math.ceil(n_candidates / cell_size), MAX_CELLS), min(_SAMPLE_PER_CELL, cell_size // 2)
+    sample = candidates.select("features").sample(n_cells * per_cell / n_candidates, seed=0).toArrow()
+    tree = CellTree.from_sample(to_matrix(sample["features"].combine_chunks()), per_cell)
+    cuts = context.broadcast(tree)
 
     @F.arrow_udf("long")
     def cell_of(features: pa.Array) -> pa.Array:
-        return pa.array(shared_cuts.value.locate(to_matrix(features)))
+        return pa.array(cuts.value.locate(to_matrix(features)))
 
     located = candidates.withColumn("cell", cell_of("features"))
-    shared_boxes = context.broadcast(tree.with_boxes(*_bounding_boxes(located)))
-    at_home = _by_cell(located, queries.withColumn("cell", cell_of("features")))
-    return located, at_home.mapInArrow(partial(_choose_cells, shared_boxes, k), _VISITS)
+    boxes = context.broadcast(tree.with_boxes(*_bounding_boxes(located)))
+    tasks = min(n_cells, max(context.defaultParallelism, n_candidates // _POINTS_PER_TASK))
+    at_home = _by_cell(located, queries.withColumn("cell", cell_of("features")), tasks)
+    visits = at_home.mapInArrow(partial(_choose_cells, boxes, k), _VISITS)
+    return _by_cell(located, visits, tasks).mapInArrow(partial(_find, k), _FINDS)
 
 
 def _bounding_boxes(located: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cells with the lowest and the highest coordinates of their points."""
+    """The cells, with the lowest and the highest coordinates of their points."""
     extents = (
         located.select("cell", F.posexplode("features").alias("axis", "value"))
         .groupBy("cell", "axis")
@@ -98,14 +104,14 @@ def _bounding_boxes(located: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
     return cells, *(extents[corner].to_numpy().reshape(len(cells), -1) for corner in ("low", "high"))
 
 
-def _by_cell(located: DataFrame, queries: DataFrame) -> DataFrame:
+def _by_cell(located: DataFrame, queries: DataFrame, tasks: int) -> DataFrame:
     """Each cell's points in order of row id, followed by its queries, which have no row id."""
-    rows = union_all(located, queries).repartition("cell")
+    rows = union_all(located, queries).repartition(tasks, "cell")
     return rows.sortWithinPartitions("cell", F.asc_nulls_last("row_id"))
 
 
-def _distance_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]]:
-    """From ``_by_cell`` rows, yield (some queries, their cell's points, the squared distances between them).
+def _queries_with_points(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """From ``_by_cell`` rows, yield runs of queries together with their cell's points.
 
     Only one cell's points are held at a time. Its queries stream past, however many there are.
     """
@@ -114,45 +120,30 @@ def _distance_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Rec
         cells, is_query = batch["cell"].to_numpy(), batch["row_id"].is_null().to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.r_[True, (cells[1:] != cells[:-1]) | (is_query[1:] != is_query[:-1])])
         for start, end in zip(starts, [*starts[1:], len(batch)]):
-            run = batch[start:end]
-            if not is_query[start]:
-                points = pa.concat_batches([points, run]) if cells[start] == current_cell else run
-                current_cell = cells[start]
-                continue
-            axes = np.ascontiguousarray(to_matrix(points["features"]).T)
-            block_size = max(_DISTANCES_PER_BLOCK // len(points), 1)
-            for offset in range(0, len(run), block_size):
-                queries = run.slice(offset, block_size)
-                gaps = (mine[:, None] - theirs for mine, theirs in zip(to_matrix(queries["features"]).T, axes))
-                yield queries, points, sum(np.square(gap, out=gap) for gap in gaps)
-
-
-def _kth_smallest(squared: np.ndarray, k: int) -> np.ndarray:
-    if squared.shape[1] < k:
-        return np.full(len(squared), np.inf)
-    return np.partition(squared, k - 1, axis=1)[:, k - 1]
+            if is_query[start]:
+                yield batch[start:end], points
+            elif cells[start] == current_cell:
+                points = pa.concat_batches([points, batch[start:end]])
+            else:
+                current_cell, points = cells[start], batch[start:end]
 
 
 def _choose_cells(tree: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for queries, _, squared in _distance_blocks(batches):
-        reach = _kth_smallest(squared, k)
-        query, cell = tree.value.cells_within(to_matrix(queries["features"]), reach)
-        yield pa.record_batch({"features": queries["features"].take(query), "cell": cell, "reach": reach[query]})
-
-
-def _find_nearest(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for queries, points, squared in _distance_blocks(batches):
-        limit = np.minimum(_kth_smallest(squared, k), queries["reach"].to_numpy())
-        query, point = np.nonzero(squared <= limit[:, None])
-        point = point[np.lexsort((point, squared[query, point], query))]
-        best = np.arange(len(query)) - np.searchsorted(query, query) < k
-        query, point = query[best], point[best]
-        yield pa.record_batch(
-            {
-                "features": queries["features"].take(query),
-                "squared": squared[query, point],
-                "row_id": points["row_id"].take(point),
-                "label": points["label"].take(point),
-                "neighbour": points["features"].take(point),
-            }
-        )
+    """Pair each query with the cells within its squared ``reach``: the distance of its k-th find at home."""
+    for queries, points in _queries_with_points(batches):
+        targets, reach = to_matrix(queries["features"]), np.full(len(queries), np.inf)
+        if len(points) >= k:
+            _, _, squared = nearest_in_cell(targets, to_matrix(points["features"]), k, reach)
+            reach = squared[k - 1 :: k]
+        query, cell = tree.value.cells_within(targets, reach)
+        visitors = {name: queries[name].take(query) for name in (*_VECTOR, "features")}
+        yield pa.record_batch(visitors | {"cell": cell, "reach": reach[query]})
+
+
+def _find(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for queries, points in _queries_with_points(batches):
+        targets, reach = to_matrix(queries["features"]), queries["reach"].to_numpy()
+        query, point, squared = nearest_in_cell(targets, to_matrix(points["features"]), k, reach)
+        finders = {name: queries[name].take(query) for name in _VECTOR}
+        finds = {name: points[name].take(point) for name in ("row_id", "label", "features")}
+        yield pa.record_batch(finders | {"squared": squared} | finds)

@@ -48,7 +48,7 @@ def undersample(features: DataFrame, seed: int = SEED) -> DataFrame:
 def minority_neighbours(points: DataFrame, k: int = SMOTE_NEIGHBOURS) -> DataFrame:
     """Each repeat buyer with the ``k`` nearest other repeat buyers as ``neighbours``."""
     minority, _ = split_by_label(points)
-    return nearest_neighbours(minority, minority, k)
+    return nearest_neighbours(minority, k, of_label=REPEAT_BUYER)
 
 
 def class_border(points: DataFrame, m: int = BORDER_NEIGHBOURS) -> DataFrame:
@@ -56,8 +56,7 @@ def class_border(points: DataFrame, m: int = BORDER_NEIGHBOURS) -> DataFrame:
 
     It is 'noise' if all are, 'border' if at least half are, and otherwise 'safe'.
     """
-    minority, _ = split_by_label(points)
-    counted = nearest_neighbours(minority, points, m).select(
+    counted = nearest_neighbours(points, m, of_label=REPEAT_BUYER).select(
         "row_id",
         F.size("neighbours").alias("n_neighbours"),
         F.size(F.array_remove("neighbours.label", REPEAT_BUYER)).alias("n_majority"),

@@ -1,7 +1,8 @@
 """The eight counts that describe how much shoppers did at a merchant.
 
-Distinct counts take two aggregations. The first groups by the key together with each value to be counted,
-which spreads even a huge key over all tasks; the second counts those groups. No set of values is ever built.
+Three of them are distinct counts, which are computed in one of two ways. A key with few rows is shuffled once
+and counted from small sets. A key that may be huge is first grouped together with each value to be counted,
+which spreads it over all tasks, and those groups are then counted; that shuffles three times as much.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,17 @@ from pyspark.sql import functions as F
 from shoptrail.codes import CART, CLICK, FAVOURITE, PURCHASE
 from shoptrail.functions.numbers import indicator_weight
 from shoptrail.operators.filters import drop_null_rows
+from shoptrail.operators.reshape import union_all
+from shoptrail.operators.skew import fits_broadcast, hot_key_test
 from shoptrail.schemas import ACTIVITY, PAIR
 
 # Counts of the distinct values of a log column.
 DISTINCT_COUNTS = {"unique_item_ids": "item_id", "categories": "cat_id", "browse_days": "time_stamp"}
 # Counts of the rows with one action. Like total_logs, they count only rows that name an item.
-ACTION_COUNTS = {
-    "one_clicks": CLICK,
-    "shopping_carts": CART,
-    "purchase_times": PURCHASE,
-    "favourite_times": FAVOURITE,
-}
+ACTION_COUNTS = {"one_clicks": CLICK, "shopping_carts": CART, "purchase_times": PURCHASE, "favourite_times": FAVOURITE}
+
+# A pair with more log rows than about this many is not counted from sets.
+MAX_ROWS_IN_SETS = 10_000
 
 
 def pair_actions(log: DataFrame) -> DataFrame:
@@ -30,6 +31,14 @@ def pair_actions(log: DataFrame) -> DataFrame:
     return drop_null_rows(log.withColumnRenamed("seller_id", "merchant_id"), PAIR)
 
 
+def _count_directly(count: str) -> Column:
+    if count in DISTINCT_COUNTS:
+        return F.size(F.collect_set(DISTINCT_COUNTS[count])).cast("long").alias(count)
+    if count in ACTION_COUNTS:
+        return F.count(F.when(F.col("action_type") == ACTION_COUNTS[count], F.col("item_id"))).alias(count)
+    return F.count("item_id").alias(count)
+
+
 def _value_tallies(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Rows per key and value of each column in turn, in all and by action. The other columns are null."""
     by_action = [F.count_if(F.col("action_type") == code).alias(name) for name, code in ACTION_COUNTS.items()]
@@ -37,16 +46,38 @@ def _value_tallies(log: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return grouped.agg(F.count("*").alias("total_logs"), *by_action)
 
 
-def _from_tallies(count: str) -> Column:
+def _count_from_tallies(count: str) -> Column:
     if count in DISTINCT_COUNTS:
         return F.count(DISTINCT_COUNTS[count]).alias(count)
     return F.sum(indicator_weight(F.col("item_id").isNotNull(), F.col(count))).alias(count)
 
 
-def pair_activity(log: DataFrame, counts: Sequence[str] = ACTIVITY) -> DataFrame:
-    """The chosen counts for every user and merchant that share a log row, from one scan of the log."""
-    columns = list(dict.fromkeys(DISTINCT_COUNTS.get(count, "item_id") for count in counts))
-    return _value_tallies(pair_actions(log), PAIR, columns).groupBy(*PAIR).agg(*map(_from_tallies, counts))
+def pair_activity(
+    log: DataFrame,
+    counts: Sequence[str] = ACTIVITY,
+    needed: DataFrame | None = None,
+    max_rows_in_sets: int = MAX_ROWS_IN_SETS,
+) -> DataFrame:
+    """The chosen counts for every user and merchant that share a log row.
+
+    If only the pairs in the table ``needed`` matter and it is small, other pairs are dropped before the shuffle.
+    """
+    actions = all_actions = pair_actions(log)
+    if needed is not None and fits_broadcast(wanted := needed.select(*PAIR).distinct()):
+        actions = actions.join(F.broadcast(wanted), list(PAIR), "left_semi")
+    direct_counts = [_count_directly(count) for count in counts]
+    if not DISTINCT_COUNTS.keys() & set(counts):
+        return actions.groupBy(*PAIR).agg(*direct_counts)
+
+    def count_small(rows: DataFrame) -> DataFrame:
+        # Shuffling a pair's few narrow rows is cheaper than building, serializing and merging partial sets.
+        return rows.repartition(*PAIR).groupBy(*PAIR).agg(*direct_counts)
+
+    is_hot = hot_key_test(all_actions, PAIR, max_rows_in_sets)
+    if is_hot is None:
+        return count_small(actions)
+    tallies = _value_tallies(actions.where(is_hot), PAIR, list(DISTINCT_COUNTS.values()))
+    return union_all(count_small(actions.where(~is_hot)), tallies.groupBy(*PAIR).agg(*map(_count_from_tallies, counts)))
 
 
 def merchant_activity(log: DataFrame) -> DataFrame:
@@ -54,7 +85,7 @@ def merchant_activity(log: DataFrame) -> DataFrame:
     columns = [*DISTINCT_COUNTS.values(), "user_id"]
     tallies = _value_tallies(drop_null_rows(log, ["seller_id"]), ["seller_id"], columns)
     return tallies.groupBy("seller_id").agg(
-        *map(_from_tallies, ACTIVITY),
+        *map(_count_from_tallies, ACTIVITY),
         F.count("user_id").alias("visitors"),
         F.count(F.when(F.col("purchase_times") > 0, F.col("user_id"))).alias("buyers"),
     )

@@ -21,7 +21,7 @@ def join_profiles(df: DataFrame, profiles: DataFrame) -> DataFrame:
 def semi_join_cohort(log: DataFrame, cohort: DataFrame, probe: str = "user_id") -> DataFrame:
     """Keep the rows whose ``probe`` column equals the ``user_id`` of some cohort row."""
     members = cohort.select(F.col("user_id").alias(probe)).distinct()
-    return lookup_join(log, members, [probe], "left_semi").select(log.columns)
+    return lookup_join(log, members, [probe], "left_semi")
 
 
 def attach_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

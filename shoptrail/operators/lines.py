@@ -28,7 +28,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
 
 
-def _field(schema: StructType, name: str) -> Column:
+def field(schema: StructType, name: str) -> Column:
+    """The text of the named column in ``fields``, or null if the line is too short."""
     return F.get("fields", schema.names.index(name))
 
 
@@ -60,8 +61,8 @@ def filter_integer_field(df: DataFrame, text: Column) -> DataFrame:
 
 
 def _typed(lines: DataFrame, schema: StructType, codes: tuple[str, ...], read_code: CodeReader) -> DataFrame:
-    columns = {field.name: parse_field(_field(schema, field.name), field.dataType) for field in schema}
-    columns |= {name: read_code(_field(schema, name)) for name in codes}
+    columns = {column.name: parse_field(field(schema, column.name), column.dataType) for column in schema}
+    columns |= {name: read_code(field(schema, name)) for name in codes}
     return lines.withColumns(columns).drop("line", "fields")
 
 
@@ -71,7 +72,7 @@ def parse_log_lines(lines: DataFrame, read_code: CodeReader = parse_int) -> Data
     Headers never pass. An id that is not an integer becomes null, and ``line_no`` becomes ``log_seq``.
     """
     complete = filter_field_count(lines, len(LOG_RECORD))
-    accepted = filter_integer_field(complete, _field(LOG_RECORD, "action_type"))
+    accepted = filter_integer_field(complete, field(LOG_RECORD, "action_type"))
     return _typed(accepted, LOG_RECORD, ("action_type",), read_code).withColumnRenamed("line_no", "log_seq")
 
 
@@ -87,7 +88,7 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     as_text = schema_of(**dict.fromkeys(schema.names, STRING))
     records = lines.withColumn("_record", F.explode(F.array(F.from_csv("line", as_text.toDDL(), _CSV_OPTIONS))))
-    columns = {field.name: parse_field(F.col("_record")[field.name], field.dataType) for field in schema}
+    columns = {column.name: parse_field(F.col("_record")[column.name], column.dataType) for column in schema}
     return records.withColumns(columns).drop("line", "_record")
 
 
@@ -99,6 +100,6 @@ def refused_lines(lines: DataFrame, schema: StructType, header: str | None) -> D
     n_fields = F.size("fields")
     reason = F.when(F.col("line") == F.lit(header), "header").when(n_fields != len(schema), "field_count")
     if "action_type" in schema.names:
-        reason = reason.when(parse_int(_field(schema, "action_type")).isNull(), "action")
+        reason = reason.when(parse_int(field(schema, "action_type")).isNull(), "action")
     checked = with_fields(lines).select("line_no", reason.alias("reason"), n_fields.alias("n_fields"), "line")
     return checked.where(F.col("reason").isNotNull())

@@ -5,8 +5,9 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from shoptrail.sources.workspace import checkpoint
+from shoptrail.sources.workspace import checkpoint, materialize
 
 # A forward fill works on blocks of 2**14 consecutive positions, so no window holds more rows than that.
 BLOCK_BITS = 14
@@ -21,12 +22,13 @@ def keep_first(df: DataFrame, keys: Sequence[str] = ("user_id", "item_id"), orde
     This is an aggregation rather than a window, so each task reduces a hot key to one row before the shuffle.
     """
     others = [name for name in df.columns if name not in (*keys, order)]
-    firsts = df.groupBy(*keys).agg(
-        F.min(order).alias(order),
-        *(F.min_by(name, order).alias(name) for name in others),
-        F.count("*").alias("n_rows"),
-    )
-    return firsts.select(*df.columns, "n_rows")
+    if all(isinstance(df.schema[name].dataType, NumericType) for name in others):
+        # Fixed-width buffers let Spark aggregate by hashing. With text it must sort, and one struct is cheaper.
+        first = F.struct(F.min(order).alias(order), *(F.min_by(name, order).alias(name) for name in others))
+    else:
+        first = F.min(F.struct(order, *others))
+    firsts = df.groupBy(*keys).agg(first.alias("_first"), F.count("*").alias("n_rows"))
+    return firsts.select(*(name if name in keys else f"_first.{name}" for name in df.columns), "n_rows")
 
 
 def position_range(df: DataFrame, position: str) -> tuple[int, int]:
@@ -40,7 +42,7 @@ def forward_fill(
     columns: Sequence[str],
     order: str = "row_id",
     within: Sequence[str] = (),
-    order_range: tuple[int, int] | None = None,
+    positions: DataFrame | None = None,
     block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Replace each null in ``columns`` with the nearest earlier value. Leading nulls stay.
@@ -48,7 +50,10 @@ def forward_fill(
     ``order`` is an integer position, unique within each group of the non-null ``within`` columns. Rows are
     filled inside blocks of consecutive positions. What a block inherits from earlier ones is the same problem
     on a table of one row per block, so the step repeats until one block is left: three levels cover four
-    trillion positions. Pass ``order_range`` if it can be had more cheaply than by evaluating ``df``.
+    trillion positions.
+
+    This reads ``df`` three times. If it is costly to compute, pass a stored table with the same ``order`` values
+    as ``positions``, and ``df`` is computed only once.
     """
 
     def with_earlier_values(rows: DataFrame, position: str, low: int, high: int, level: int) -> DataFrame:
@@ -71,7 +76,10 @@ def forward_fill(
             {f"_earlier_{c}": F.coalesce(f"_earlier_{c}", f"_inherited_{c}") for c in columns}
         )
 
-    annotated = with_earlier_values(df, order, *(order_range or position_range(df, order)), level=0)
+    lowest, highest = position_range(df if positions is None else positions, order)
+    if positions is not None and lowest >> block_bits != highest >> block_bits:
+        df = materialize(df, "unfilled")
+    annotated = with_earlier_values(df, order, lowest, highest, level=0)
     return annotated.withColumns({c: F.coalesce(c, f"_earlier_{c}") for c in columns}).select(df.columns)
 
 

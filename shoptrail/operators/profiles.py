@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.codes import UNDER_30, UNKNOWN, UNKNOWN_AGE, UNKNOWN_GENDER
 from shoptrail.functions.shoppers import recode_unknown
-from shoptrail.schemas import DEMOGRAPHICS
 
 
 def age_cohort(profiles: DataFrame, ages: Sequence[int] = UNDER_30) -> DataFrame:
@@ -37,9 +36,10 @@ def normalize_unknowns(profiles: DataFrame, fill: int = UNKNOWN) -> DataFrame:
 
 def one_profile_per_user(profiles: DataFrame) -> DataFrame:
     """One cleaned profile per user: the greatest (age, gender), so that known values beat unknown ones."""
+    # One number in place of a struct lets Spark aggregate by hashing rather than by sorting.
+    age_then_gender = F.col("age_range").cast("long") * 2**32 + (F.col("gender").cast("long") + 2**31)
     return (
         normalize_unknowns(profiles.where(F.col("user_id").isNotNull()))
         .groupBy("user_id")
-        .agg(F.max(F.struct(*DEMOGRAPHICS)).alias("profile"))
-        .select("user_id", "profile.*")
+        .agg(F.max("age_range").alias("age_range"), F.max_by("gender", age_then_gender).alias("gender"))
     )

@@ -44,5 +44,9 @@ def rank_all(df: DataFrame, score: str, tie: str) -> DataFrame:
 
 
 def preview(df: DataFrame, order: str, n: int = 5) -> DataFrame:
-    """The first ``n`` rows by a position column, with their ``place``."""
-    return _with_place(df.orderBy(order).limit(n), [order])
+    """The first ``n`` rows by a position column, with their ``place``.
+
+    The cut-off is found from that column alone. As a filter it then lets the scan skip nearly all of the table.
+    """
+    cut_off = df.select(order).orderBy(order).limit(n).agg(F.max(order)).first()[0]
+    return _with_place(df.where(F.col(order) <= F.lit(cut_off)).orderBy(order).limit(n), [order])

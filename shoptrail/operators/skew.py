@@ -1,17 +1,16 @@
-"""A many-to-one join that stays balanced when a few keys hold much of the larger side."""
+"""Finding hot keys, and a many-to-one join that stays balanced when a few keys hold much of the larger side."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot beyond this many rows, and is then split into pieces of about this size.
 ROWS_PER_PIECE = 100_000
-# Bounds the broadcast list of hot keys. A key left off it holds under a thousandth of the rows, and is
-# joined like any other.
-MAX_HOT_KEYS = 1_000
-# Key sizes are estimated from about this many rows per piece.
-_PROBES_PER_PIECE = 100
+# Bounds the lists of hot keys. A key left off one holds under a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
+# Rows are sampled at the rate that gives a key which is only just hot this many hits.
+_HITS_WHEN_HOT = 20
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -20,14 +19,29 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def hot_key_test(df: DataFrame, keys: Sequence[str], max_rows: int) -> Column | None:
+    """A condition that holds for the keys with more than about ``max_rows`` rows, or None if there are none.
+
+    Key sizes are estimated from a sample. If the hot keys are too many to list, the condition holds for all.
+    """
+    key_hash, hits = F.xxhash64(*keys), min(_HITS_WHEN_HOT, max_rows)
+    sampled = df.select(key_hash.alias("key")).sample(hits / max_rows, seed=0).groupBy("key").count()
+    hot = sampled.where(F.col("count") > hits).orderBy("key").limit(MAX_HOT_KEYS + 1).collect()
+    if len(hot) > MAX_HOT_KEYS:
+        return F.lit(True)
+    return key_hash.isin([row["key"] for row in hot]) if hot else None
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``lookup`` table that has few rows per key ('inner', 'left' or 'left_semi').
 
     Spark broadcasts a small lookup, and small facts cannot overload a task. Otherwise hot keys are salted.
     """
     if fits_broadcast(lookup) or fits_broadcast(facts):
-        return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+        joined = facts.join(lookup, list(keys), how)
+    else:
+        joined = salted_join(facts, lookup, keys, how)
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
 def salted_join(
@@ -44,7 +58,7 @@ def salted_join(
     """
     keys = list(keys)
     row_hash = F.xxhash64(*facts.columns)
-    stride = max(rows_per_piece // _PROBES_PER_PIECE, 1)
+    stride = max(rows_per_piece // _HITS_WHEN_HOT, 1)
     hot_keys = F.broadcast(
         facts.where(F.pmod(row_hash, F.lit(stride)) == 0)
         .groupBy(F.xxhash64(*keys).alias("_hot_key"))

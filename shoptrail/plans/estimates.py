@@ -16,8 +16,8 @@ HLL_BITS = 14
 
 # A frequent-items sketch tracking this many items per 1 / min_share errs by under a quarter of min_share.
 _TRACKED_PER_SHARE = 16
-# The tasks' frequent-items sketches are merged in this many groups, so that no one task merges them all.
-_MERGE_GROUPS = 64
+# Items are sketched in this many groups, so that merging the tasks' sketches is itself spread over tasks.
+_MERGE_GROUPS = 16
 
 
 def _user_sketches() -> list[Column]:
@@ -42,22 +42,23 @@ def approx_merchant_reach(log: DataFrame) -> DataFrame:
 
 def daily_user_sketches(log: DataFrame) -> DataFrame:
     """One summary per day: its row count, and sketches of its active users and of its buyers."""
-    dated = drop_null_rows(log, ["user_id"]).where(is_four_digits(F.col("time_stamp")))
-    return dated.groupBy("time_stamp").agg(*_user_sketches())
+    return drop_null_rows(log, ["user_id", "time_stamp"]).groupBy("time_stamp").agg(*_user_sketches())
 
 
 def active_users(daily_sketches: DataFrame) -> DataFrame:
     """Estimated distinct ``users`` and ``buyers`` per day, per month and overall, from the summaries alone.
 
-    A day may have several summaries, for example one more for rows that arrived late.
+    A day may have several summaries, for example one more for rows that arrived late. Days that are not four
+    digits belong to no month, and are left out.
     """
+    dated = daily_sketches.where(is_four_digits(F.col("time_stamp")))
     periods = [
         {"level": "day", "period": F.col("time_stamp")},
         {"level": "month", "period": F.substring("time_stamp", 1, 2)},
         {"level": "all", "period": "all"},
     ]
     return (
-        expand_rows(daily_sketches, periods, keep=["n_rows", "user_sketch", "buyer_sketch"])
+        expand_rows(dated, periods, keep=["n_rows", "user_sketch", "buyer_sketch"])
         .groupBy("level", "period")
         .agg(
             F.sum("n_rows").alias("n_rows"),

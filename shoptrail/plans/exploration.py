@@ -12,6 +12,7 @@ from shoptrail.operators.profiles import normalize_unknowns
 from shoptrail.operators.reshape import project_columns, union_all
 from shoptrail.operators.statistics import histogram, profile_columns
 from shoptrail.schemas import DEMOGRAPHICS
+from shoptrail.sources.workspace import checkpoint
 
 
 def code_frequencies(profiles: DataFrame, log: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def age_gender_crosstab(profiles: DataFrame) -> DataFrame:
 
 def day_histogram(log: DataFrame, bins: int = 9) -> DataFrame:
     """Log rows per equal-width bin of the day number. Each distinct day is parsed once, after counting."""
-    days = count_by(log, "time_stamp", name="rows").select(day_number(F.col("time_stamp")).alias("day"), "rows")
-    return histogram(days, "day", bins, weight="rows")
+    days = checkpoint(count_by(log, "time_stamp", name="rows"))
+    return histogram(days.withColumn("day", day_number(F.col("time_stamp"))), "day", bins, weight="rows")
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

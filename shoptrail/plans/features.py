@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import UNKNOWN
-from shoptrail.operators.activity import pair_actions, pair_activity
+from shoptrail.operators.activity import pair_activity
 from shoptrail.operators.joins import attach_features, attach_profiles
-from shoptrail.operators.ordering import forward_fill, position_range
+from shoptrail.operators.ordering import forward_fill
 from shoptrail.operators.reshape import union_all
-from shoptrail.operators.skew import fits_broadcast
-from shoptrail.schemas import ACTIVITY, DEMOGRAPHICS, FEATURES, PAIR
+from shoptrail.schemas import ACTIVITY, DEMOGRAPHICS, FEATURES
 
 Fill = Literal["forward", "constant"]
 
@@ -33,14 +32,6 @@ def split_sources(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test.drop("label")
 
 
-def _activity_of(pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """Activity counts that cover ``pairs``. If those are few, other log rows are dropped before the shuffle."""
-    wanted = pairs.select(*PAIR)
-    if fits_broadcast(wanted):
-        log = pair_actions(log).join(F.broadcast(wanted.distinct()), list(PAIR), "left_semi")
-    return pair_activity(log)
-
-
 def _joined_features(pairs: DataFrame, profiles: DataFrame, activity: DataFrame) -> DataFrame:
     return attach_features(attach_profiles(pairs, profiles), activity).select(*pairs.columns, *FEATURES)
 
@@ -59,9 +50,9 @@ def pair_features(pairs: DataFrame, profiles: DataFrame, log: DataFrame, fill: F
     """
     if fill not in ("forward", "constant"):
         raise ValueError(f"fill must be 'forward' or 'constant', not {fill!r}")
-    activity = _activity_of(pairs, log)
+    activity = pair_activity(log, needed=pairs)
     if fill == "constant":
         return constant_filled_features(pairs, profiles, activity)
     features = _joined_features(pairs, profiles, activity)
     within = ["source"] if "source" in pairs.columns else []
-    return forward_fill(features, FEATURES, "row_id", within, order_range=position_range(pairs, "row_id"))
+    return forward_fill(features, FEATURES, "row_id", within, positions=pairs)

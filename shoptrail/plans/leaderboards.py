@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.codes import AGES, CLICK, SALE_DAY, UNDER_30, UNDER_35
 from shoptrail.functions.numbers import ratio
 from shoptrail.functions.shoppers import age_band
+from shoptrail.functions.text import pair_key
 from shoptrail.operators.aggregates import action_score
 from shoptrail.operators.filters import drop_null_rows, filter_day, filter_non_clicks
 from shoptrail.operators.joins import join_profiles, semi_join_cohort
@@ -20,6 +21,7 @@ from shoptrail.operators.ordering import keep_first
 from shoptrail.operators.profiles import age_cohort
 from shoptrail.operators.ranking import BOARD_SIZE, rank_all, top_k, top_k_per_group
 from shoptrail.operators.reshape import union_all
+from shoptrail.operators.skew import fits_broadcast
 
 
 def hot_items(log: DataFrame, day: str = SALE_DAY, k: int = BOARD_SIZE) -> DataFrame:
@@ -27,19 +29,30 @@ def hot_items(log: DataFrame, day: str = SALE_DAY, k: int = BOARD_SIZE) -> DataF
     return top_k(action_score(filter_day(log, day), "item_id"), "score", "item_id", k)
 
 
-def first_actions(log: DataFrame) -> DataFrame:
-    """Each shopper's earliest log row for each item, with the number of rows it stands for."""
-    return keep_first(drop_null_rows(log, ["user_id", "item_id"]))
+def first_actions(log: DataFrame, legacy_key: bool = False) -> DataFrame:
+    """Each shopper's earliest log row for each item, with the number of rows it stands for.
+
+    With ``legacy_key``, shopper and item are identified by their ids written together, as in legacy boards. That
+    confuses (1, 23) with (12, 3) and loses the later of the two.
+    """
+    actions = drop_null_rows(log, ["user_id", "item_id"])
+    if not legacy_key:
+        return keep_first(actions, ["user_id", "item_id"])
+    keyed = actions.withColumn("legacy_key", pair_key(F.col("user_id"), F.col("item_id"), sep=""))
+    return keep_first(keyed, ["legacy_key"]).drop("legacy_key")
 
 
-def first_non_clicks(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
+def first_non_clicks(log: DataFrame, day: str = SALE_DAY, legacy_key: bool = False) -> DataFrame:
     """Each shopper's first action of the day on each item, clicks aside."""
-    return first_actions(filter_non_clicks(filter_day(log, day)).select("log_seq", "user_id", "item_id", "action_type"))
+    actions = filter_non_clicks(filter_day(log, day))
+    return first_actions(actions.select("log_seq", "user_id", "item_id", "action_type"), legacy_key)
 
 
-def hot_items_first_action(log: DataFrame, day: str = SALE_DAY, k: int = BOARD_SIZE) -> DataFrame:
+def hot_items_first_action(
+    log: DataFrame, day: str = SALE_DAY, k: int = BOARD_SIZE, legacy_key: bool = False
+) -> DataFrame:
     """The day's ``k`` most popular items, counting only each shopper's first non-click action on an item."""
-    return top_k(action_score(first_non_clicks(log, day), "item_id"), "score", "item_id", k)
+    return top_k(action_score(first_non_clicks(log, day, legacy_key), "item_id"), "score", "item_id", k)
 
 
 def _merchant_scores(log: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -73,6 +86,7 @@ def young_merchants_first_action(
     ages: Sequence[int] = UNDER_35,
     probe: str = "user_id",
     k: int = BOARD_SIZE,
+    legacy_key: bool = False,
 ) -> DataFrame:
     """The ``k`` most popular merchants among young shoppers over all days, by first actions.
 
@@ -81,8 +95,12 @@ def young_merchants_first_action(
     has no business meaning, but it reproduces legacy boards that were published that way.
     """
     actions = drop_null_rows(log, ["action_type"]).select("log_seq", "user_id", "item_id", "seller_id", "action_type")
-    firsts = first_actions(actions).drop("log_seq", "n_rows")
-    young = semi_join_cohort(firsts, age_cohort(profiles, ages), probe)
+    cohort = age_cohort(profiles, ages)
+    if legacy_key or fits_broadcast(cohort):
+        young = first_actions(semi_join_cohort(actions, cohort, probe), legacy_key)
+    else:
+        # The cohort keeps or drops a shopper and item whole, so the log can shrink before the shuffle join.
+        young = semi_join_cohort(first_actions(actions).drop("log_seq", "n_rows"), cohort, probe)
     return top_k(action_score(young, "seller_id"), "score", "seller_id", k)
 
 

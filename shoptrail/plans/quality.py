@@ -19,6 +19,10 @@ from shoptrail.schemas import LOG_RECORD, PAIR, USER_INFO
 FIELD_KINDS = ("blank", "integer", "decimal", "other")
 
 
+def _rows_where(condition: Column) -> Column:
+    return indicator_weight(condition, F.col("rows"))
+
+
 def rejected_lines(log_lines: DataFrame, profile_lines: DataFrame) -> DataFrame:
     """The lines of both exports that fail the header, field-count or action check, with the reason."""
     exports = {"user_log_lines": (log_lines, LOG_RECORD), "user_info_lines": (profile_lines, USER_INFO)}
@@ -36,15 +40,20 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     Every line with as many fields as the header is evidence, so one stray word makes a column 'string'.
     """
     header = first_line(lines) or ""
-    names = header.split(",")
+    width = header.count(",") + 1
+    line = F.col("line")
+    # Most lines hold only short integers. They are all the same evidence, so one line stands for them.
+    all_integers = line.rlike(rf"\A[0-9]{{1,18}}(?:,[0-9]{{1,18}}){{{width - 1}}}+\z")
+    shape = F.when(all_integers, ",".join("0" * width)).otherwise(line)
+    shapes = lines.groupBy((line != header).alias("is_record"), shape.alias("line")).agg(F.count("*").alias("rows"))
     # Header lines stay in without being counted, so that a column is listed even if there are no records.
     fields = (
-        lines.select((F.col("line") != header).alias("is_record"), F.split("line", ",").alias("fields"))
-        .where(F.size("fields") == len(names))
-        .select("is_record", F.posexplode("fields").alias("index", "text"))
-        .select("index", F.when(F.col("is_record"), field_kind(F.col("text"))).alias("kind"))
+        shapes.where(F.size(F.split(line, ",")) == width)
+        .select("is_record", "rows", F.posexplode(F.split(line, ",")).alias("index", "text"))
+        .select("index", "rows", F.when(F.col("is_record"), field_kind(F.col("text"))).alias("kind"))
     )
-    evidence = fields.groupBy("index").agg(*(F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in FIELD_KINDS))
+    tallies = [F.sum(_rows_where(F.col("kind") == kind)).alias(f"n_{kind}") for kind in FIELD_KINDS]
+    evidence = fields.groupBy("index").agg(*tallies)
     inferred_type = (
         F.when((F.col("n_other") > 0) | (F.col("n_integer") + F.col("n_decimal") == 0), "string")
         .when(F.col("n_decimal") > 0, "double")
@@ -104,10 +113,6 @@ def _audit_rows(table: str, tallies: DataFrame, checks: Mapping[str, Column | st
     return expand_rows(totals, report)
 
 
-def _rows_where(condition: Column) -> Column:
-    return indicator_weight(condition, F.col("rows"))
-
-
 def _audit_log(log: DataFrame, profiled_users: DataFrame) -> DataFrame:
     null_id = F.col("user_id").isNull() | F.col("item_id").isNull() | F.col("seller_id").isNull()
     per_user = log.groupBy("user_id").agg(

@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import aggregates, statistics
+from shoptrail.operators import aggregates, correlation
 from shoptrail.operators.ranking import preview
 from shoptrail.plans import exploration
-from shoptrail.queries.features import (
-    INPUTS,
-    PAIR_FEATURES_SQL,
-    TRAIN_FEATURES_SQL,
-    all_features,
-    stored_train_features,
-    train_features,
-)
+from shoptrail.queries.feature_tables import INPUTS, all_features, train_features
+from shoptrail.queries.features import PAIR_FEATURES_SQL, TRAIN_FEATURES_SQL
 from shoptrail.queries.sql_fragments import AGE_BANDS_SQL, CLEANED_PROFILES_SQL
 from shoptrail.schemas import FEATURES, PAIR
 from shoptrail.sources.readers import read_table, read_tables
@@ -146,4 +140,4 @@ CORRELATION_MATRIX_SQL = f"""
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the label, the ids and the features of the training pairs."""
-    return statistics.correlation_matrix(stored_train_features(spark, data_dir), ["label", *PAIR, *FEATURES])
+    return correlation.correlation_matrix(train_features(spark, data_dir), ["label", *PAIR, *FEATURES])

@@ -5,30 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs.features import save_features
 from shoptrail.ml import vectors
 from shoptrail.operators import activity
-from shoptrail.plans import conversion, features
+from shoptrail.plans import conversion
+from shoptrail.queries.feature_tables import INPUTS, all_features
 from shoptrail.queries.sql_fragments import ONE_PROFILE_PER_USER_SQL
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
-from shoptrail.sources.readers import read_table, read_tables
-from shoptrail.sources.workspace import materialize, new_folder
-
-INPUTS = ("train_pairs", "test_pairs", "user_info", "user_log")
-
-
-def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forward-filled features of the training pairs."""
-    return features.pair_features(*read_tables(spark, data_dir, "train_pairs", "user_info", "user_log"))
-
-
-def stored_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``train_features`` computed once, for steps that read them repeatedly."""
-    return materialize(train_features(spark, data_dir), "train-features")
-
-
-def all_features(spark: SparkSession, data_dir: str, fill: features.Fill = "forward") -> DataFrame:
-    """The features of the train and test pairs, stacked with their ``source``."""
-    train, test, profiles, log = read_tables(spark, data_dir, *INPUTS)
-    return features.pair_features(features.stack_sources(train, test), profiles, log, fill)
-
+from shoptrail.sources.readers import read_table, table_path
+from shoptrail.sources.workspace import new_folder
 
 _ACTIVITY_COUNTS_SQL = """
     count(item_id) AS total_logs, count(DISTINCT item_id) AS unique_item_ids,
@@ -96,7 +78,7 @@ TRAIN_FEATURES_SQL = f"SELECT * EXCLUDE (source) FROM ({PAIR_FEATURES_SQL}) WHER
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, save and reload the forward-filled features of the train and test pairs."""
-    return save_features(*read_tables(spark, data_dir, *INPUTS), new_folder(spark, "features"))
+    return save_features(spark, *(table_path(data_dir, table) for table in INPUTS), new_folder(spark, "features"))
 
 
 def _or_constant_sql(name: str) -> str:

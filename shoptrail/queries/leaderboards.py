@@ -11,16 +11,15 @@ from shoptrail.sources.workspace import new_folder
 _SALE_DAY_SQL = "SELECT * FROM user_log WHERE time_stamp = '1111'"
 
 
-def _firsts_sql(actions: str) -> str:
+def _firsts_sql(actions: str, key: str = "user_id, item_id") -> str:
     return f"""
         SELECT * FROM ({actions}) WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND action_type IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY log_seq) = 1
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY log_seq) = 1
     """
 
 
-def _young_firsts_sql(probe: str) -> str:
-    young = "SELECT user_id FROM user_info WHERE age_range IN (1, 2, 3, 4)"
-    return _firsts_sql(f"SELECT * FROM user_log WHERE {probe} IN ({young})")
+def _young_actions_sql(probe: str) -> str:
+    return f"SELECT * FROM user_log WHERE {probe} IN (SELECT user_id FROM user_info WHERE age_range IN (1, 2, 3, 4))"
 
 
 HOT_ITEMS_SQL = board_sql(_SALE_DAY_SQL, "item_id")
@@ -52,7 +51,7 @@ def young_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.young_merchants(*read_tables(spark, data_dir, "user_log", "user_info"))
 
 
-YOUNG_MERCHANTS_FIRST_ACTION_SQL = board_sql(_young_firsts_sql("user_id"), "seller_id")
+YOUNG_MERCHANTS_FIRST_ACTION_SQL = board_sql(_firsts_sql(_young_actions_sql("user_id")), "seller_id")
 
 
 def young_merchants_first_action(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def young_merchants_first_action(spark: SparkSession, data_dir: str) -> DataFram
     return leaderboards.young_merchants_first_action(*read_tables(spark, data_dir, "user_log", "user_info"))
 
 
-YOUNG_MERCHANTS_ITEM_PROBE_SQL = board_sql(_young_firsts_sql("item_id"), "seller_id")
+YOUNG_MERCHANTS_ITEM_PROBE_SQL = board_sql(_firsts_sql(_young_actions_sql("item_id")), "seller_id")
 
 
 def young_merchants_item_probe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +68,24 @@ def young_merchants_item_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.young_merchants_first_action(log, profiles, probe="item_id")
 
 
+_LEGACY_KEY_SQL = "concat(user_id, item_id)"
+HOT_ITEMS_LEGACY_SQL = board_sql(_firsts_sql(f"{_SALE_DAY_SQL} AND action_type <> 0", _LEGACY_KEY_SQL), "item_id")
+
+
+def hot_items_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-action item board as the legacy job published it, its key collisions included."""
+    return leaderboards.hot_items_first_action(read_table(spark, data_dir, "user_log"), legacy_key=True)
+
+
+YOUNG_MERCHANTS_LEGACY_SQL = board_sql(_firsts_sql(_young_actions_sql("item_id"), _LEGACY_KEY_SQL), "seller_id")
+
+
+def young_merchants_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant board as the legacy job published it, with both its item probe and its key collisions."""
+    log, profiles = read_tables(spark, data_dir, "user_log", "user_info")
+    return leaderboards.young_merchants_first_action(log, profiles, probe="item_id", legacy_key=True)
+
+
 AGE_BAND_MERCHANTS_SQL = board_sql(
     f"""SELECT * FROM ({_SALE_DAY_SQL}) JOIN user_info USING (user_id)
         JOIN ({AGE_BANDS_SQL}) ON list_contains(codes, age_range) WHERE gender IS NOT NULL""",

@@ -11,16 +11,16 @@ from shoptrail.ml.sampling import class_sizes
 from shoptrail.ml.vectors import labelled_points
 from shoptrail.operators.reshape import small_table
 from shoptrail.plans.features import split_sources
-from shoptrail.queries.features import INPUTS, all_features, stored_train_features, train_features
+from shoptrail.queries.feature_tables import INPUTS, all_features, stored_train_features, train_features
 from shoptrail.schemas import DOUBLE, MODEL_FEATURES, STRING, schema_of
-from shoptrail.sources.readers import read_table, read_tables
+from shoptrail.sources.readers import read_table, table_path
 from shoptrail.sources.workspace import materialize, new_folder
 
 
 def predict_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole prediction job, from the four inputs to the prediction files of all five models."""
-    inputs = read_tables(spark, data_dir, *INPUTS)
-    return repeat_buyers.predict_repeat_buyers(*inputs, new_folder(spark, "repeat-buyers"))
+    paths = [table_path(data_dir, table) for table in INPUTS]
+    return repeat_buyers.predict_repeat_buyers(spark, *paths, new_folder(spark, "repeat-buyers"))
 
 
 def _predict_with(spark: SparkSession, data_dir: str, model: str) -> DataFrame:

@@ -35,10 +35,10 @@ UPSERT_PROFILES_SQL = f"""
 
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the table of current profiles from the raw lines, batch by batch."""
-    table_dir = new_folder(spark, "profiles")
+    table = upserts.profiles_table(spark, new_folder(spark, "profiles"))
     for batch_id, lines in enumerate(position_slices(read_table(spark, data_dir, "user_info_lines"), "line_no")):
-        upserts.upsert_profiles(lines, batch_id, table_dir)
-    return upserts.profiles_table(spark, table_dir).read()
+        upserts.upsert_profiles(table, batch_id, lines)
+    return table.read()
 
 
 ITEM_SCORES_UPSERT_SQL = """
@@ -49,10 +49,10 @@ ITEM_SCORES_UPSERT_SQL = """
 
 def item_scores_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the table of daily item scores from the log, batch by batch."""
-    table_dir = new_folder(spark, "item-scores")
+    table = upserts.item_scores_table(spark, new_folder(spark, "item-scores"))
     for batch_id, log in enumerate(position_slices(read_table(spark, data_dir, "user_log"), "log_seq")):
-        upserts.upsert_item_scores(log, batch_id, table_dir)
-    return upserts.item_scores_table(spark, table_dir).read()
+        upserts.upsert_item_scores(table, batch_id, log)
+    return table.read()
 
 
 REJECTED_LINES_SQL = f"""

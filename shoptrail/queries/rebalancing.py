@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.rebalance import save_oversampled, save_undersampled
 from shoptrail.ml import sampling
 from shoptrail.ml.vectors import labelled_points, spread_features
-from shoptrail.operators.statistics import correlation_matrix
-from shoptrail.queries.features import TRAIN_FEATURES_SQL, feature_vector_sql, stored_train_features
+from shoptrail.operators.correlation import correlation_matrix
+from shoptrail.queries.feature_tables import stored_train_features
+from shoptrail.queries.features import TRAIN_FEATURES_SQL, feature_vector_sql
 from shoptrail.schemas import FEATURES
 from shoptrail.sources.workspace import new_folder
 
@@ -40,8 +41,7 @@ def svm_smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix_oversampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the label and the features after ``svm_smote``. Synthetic points have no ids."""
-    points = spread_features(svm_smote(spark, data_dir)).withColumn("label", F.col("label").cast("double"))
-    return correlation_matrix(points, ["label", *FEATURES])
+    return correlation_matrix(spread_features(svm_smote(spark, data_dir)), ["label", *FEATURES])
 
 
 def _nearest_points_sql(labels: str, k: int) -> str:

@@ -49,5 +49,8 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def remove(self, name: str) -> None:
+        self._file_system.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._path_class(self._path, name)

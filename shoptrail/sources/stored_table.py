@@ -1,95 +1,109 @@
 """A Parquet table that batches are merged into exactly once."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.reshape import conform_schema
 from shoptrail.sources.files import Folder
 
-DEFAULT_BUCKETS = 16
+# A merge rewrites a stored segment only if that holds at most this many times the batches being written.
+REWRITE_FACTOR = 4
+# A superseded segment stays for this many commits, for readers that are still using it.
+RETAINED_COMMITS = 10
 
 
 @dataclass
 class _Commit:
-    """The table's state: the batches applied so far, and the bucket folders that hold its current rows."""
+    """The table's state: the batches applied, and its segments, oldest first, with their numbers of batches."""
 
     batches: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
+    segments: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
-    """A table whose rows are hashed into buckets, of which a batch rewrites only those it touches.
+    """A table with one row per key. ``combine`` reduces any stack of such rows to that form, in any grouping.
 
-    A batch writes its buckets to a new folder and then adds a small commit file. Readers therefore never see
-    half a batch, a run that stops before the commit changes nothing, and a replayed batch is recognised by its
-    id. Superseded folders stay for readers that still use them. There must be one writer at a time, and
-    ``bucket_by`` and ``buckets`` must not change once the table exists.
+    A batch is written to a new folder and then named in a small commit file. Readers therefore never see half a
+    batch, a run that stops before the commit changes nothing, and a replayed batch is recognised by its id.
+
+    A young table is rewritten whole by each merge. As it grows, new batches are merged only into its recent
+    segments, and reach the older ones at ever longer intervals. A row is thus rewritten a logarithmic number of
+    times, and ``read`` combines the few segments. There must be only one writer at a time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        bucket_by: Sequence[str] = (),
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame] | None = None
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._bucket = F.pmod(F.hash(*bucket_by), F.lit(buckets)) if bucket_by else F.lit(0)
-        self._commits = Folder(spark, f"{path}/commits")
+        self._combine = combine or (lambda rows: rows)
+        self._commits, self._segments = Folder(spark, f"{path}/commits"), Folder(spark, f"{path}/segments")
+        self._own_commits: list[str] = []
+        # The segments that this object wrote, each with the number of the last commit that contained it.
+        self._own_segments: dict[str, int] = {}
 
     def read(self) -> DataFrame:
         """The rows as of the last commit."""
-        return self._read_folders(self._spark, self._last_commit().folders)
+        segments = self._last_commit().segments
+        rows = self._read_segments(self._spark, segments)
+        return conform_schema(self._combine(rows), self._schema) if len(segments) > 1 else rows
 
     def batches(self) -> list[str]:
         """The ids of the batches applied so far, in order."""
         return self._last_commit().batches
 
-    def merge(self, batch_id: int | str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``changes``: ``combine`` gets them stacked on the stored rows, and returns one row per key."""
-        changes = conform_schema(changes, self._schema).persist()
-        try:
-            touched = tuple(f"/bucket={bucket}" for (bucket,) in changes.select(self._bucket).distinct().collect())
-            last = self._last_commit()
-            if str(batch_id) not in last.batches:
-                outdated = [folder for folder in last.folders if folder.endswith(touched)]
-                kept = [folder for folder in last.folders if not folder.endswith(touched)]
-                merged = combine(self._read_folders(changes.sparkSession, outdated).unionByName(changes))
-                self._commit(last, batch_id, kept + self._write(merged))
-        finally:
-            changes.unpersist()
-
-    def append(self, batch_id: int | str, rows: DataFrame) -> None:
-        """Add ``rows`` without touching the stored ones."""
+    def merge(self, batch_id: int | str, changes: DataFrame) -> bool:
+        """Insert the new keys of ``changes`` and update the known ones. Returns False if the batch is a replay."""
         last = self._last_commit()
-        if str(batch_id) not in last.batches:
-            self._commit(last, batch_id, last.folders + self._write(rows))
-
-    def replace(self, batch_id: int | str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._commit(self._last_commit(), batch_id, self._write(rows))
+        if str(batch_id) in last.batches:
+            return False
+        kept, rewritten, n_batches = dict(last.segments), [], 1
+        while kept and next(reversed(kept.values())) <= REWRITE_FACTOR * n_batches:
+            segment, its_batches = kept.popitem()
+            rewritten.append(segment)
+            n_batches += its_batches
+        stored = self._read_segments(changes.sparkSession, rewritten)
+        merged = self._combine(stored.union(conform_schema(changes, self._schema)))
+        self._commit(_Commit([*last.batches, str(batch_id)], kept | {self._write(merged): n_batches}))
+        return True
+
+    def replace(self, batch_id: int | str, rows: DataFrame) -> bool:
+        """Make ``rows`` the table's whole content. Returns False if the batch is a replay."""
+        last = self._last_commit()
+        if str(batch_id) in last.batches:
+            return False
+        self._commit(_Commit([*last.batches, str(batch_id)], {self._write(rows): 1}))
+        return True
 
-    def _read_folders(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        return spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
+    def _read_segments(self, spark: SparkSession, segments: Iterable[str]) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(*(f"{self._path}/segments/{name}" for name in segments))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        version = f"data/{uuid4().hex}"
-        bucketed = conform_schema(rows, self._schema).withColumn("bucket", self._bucket)
-        bucketed.write.partitionBy("bucket").parquet(f"{self._path}/{version}")
-        written = Folder(self._spark, f"{self._path}/{version}").names()
-        return [f"{version}/{name}" for name in written if name.startswith("bucket=")]
+    def _write(self, rows: DataFrame) -> str:
+        segment = uuid4().hex
+        conform_schema(rows, self._schema).write.parquet(f"{self._path}/segments/{segment}")
+        self._own_segments[segment] = 0
+        return segment
 
     def _last_commit(self) -> _Commit:
         names = [name for name in self._commits.names() if name.endswith(".json")]
         return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else _Commit()
 
-    def _commit(self, last: _Commit, batch_id: int | str, folders: list[str]) -> None:
-        commit = _Commit([*last.batches, str(batch_id)], folders)
-        self._commits.add_text(f"{len(commit.batches):012d}.json", json.dumps(asdict(commit)))
+    def _commit(self, commit: _Commit) -> None:
+        """Publish the commit, then remove what this object wrote earlier and no reader should still need."""
+        number = len(commit.batches)
+        name = f"{number:012d}.json"
+        self._commits.add_text(name, json.dumps(asdict(commit)))
+
+        self._own_commits.append(name)
+        if len(self._own_commits) > RETAINED_COMMITS:
+            self._commits.remove(self._own_commits.pop(0))
+        for segment, last_used in list(self._own_segments.items()):
+            if segment in commit.segments:
+                self._own_segments[segment] = number
+            elif number - last_used >= RETAINED_COMMITS:
+                self._segments.remove(segment)
+                del self._own_segments[segment]

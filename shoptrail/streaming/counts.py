@@ -1,17 +1,20 @@
 """Live counts and activity features. There is no watermark, so no row is too late to count."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import CART, CLICK, FAVOURITE, PURCHASE, SALE_DAY
 from shoptrail.operators.activity import ACTION_COUNTS, DISTINCT_COUNTS, pair_actions
-from shoptrail.operators.aggregates import count_by
 from shoptrail.operators.filters import drop_null_rows, filter_day, filter_purchases
-from shoptrail.operators.reshape import expand_rows, union_all
+from shoptrail.operators.reshape import conform_schema, expand_rows, union_all
 from shoptrail.plans.demographics import count_known_users
 from shoptrail.schemas import ACTIVITY, DEMOGRAPHICS, INT, LONG, PAIR, PAIR_ACTIVITY, STRING, schema_of
 from shoptrail.sources.stored_table import StoredTable
-from shoptrail.streaming.runner import LiveResult, publish_totals, start
+from shoptrail.sources.workspace import checkpoint
+from shoptrail.streaming.runner import LiveResult, for_each_batch, publish_totals
 
 _DAILY_COUNTS = {"n_clicks": CLICK, "n_carts": CART, "n_purchases": PURCHASE, "n_favourites": FAVOURITE}
 
@@ -31,6 +34,10 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.where(F.col("first") == F.col("last")).select(*stream.columns)
 
 
+def _add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
 def stream_daily_actions(log: DataFrame, output_dir: str, interval: str | None = None) -> LiveResult:
     """Publish every day's number of rows, clicks, carts, purchases and favourites after each batch."""
     by_action = [F.count_if(F.col("action_type") == code).alias(name) for name, code in _DAILY_COUNTS.items()]
@@ -42,15 +49,13 @@ def stream_buyer_counts(
     log: DataFrame, profiles: DataFrame, output_dir: str, day: str = SALE_DAY, interval: str | None = None
 ) -> LiveResult:
     """Publish the day's distinct buyers by age code and gender after each batch, adding only the new ones."""
-    table = StoredTable(log.sparkSession, f"{output_dir}/table", BUYER_COUNTS)
+    table = StoredTable(log.sparkSession, f"{output_dir}/table", BUYER_COUNTS, partial(_add_up, DEMOGRAPHICS))
 
-    def add_batch(new_buyers: DataFrame, batch_id: int) -> None:
-        counts = count_known_users(new_buyers, profiles, *DEMOGRAPHICS, name="n")
-        table.merge(batch_id, counts, lambda rows: count_by(rows, *DEMOGRAPHICS, weight="n", name="n"))
+    def add_batch(batch_id: int, new_buyers: DataFrame) -> bool:
+        return table.merge(batch_id, count_known_users(checkpoint(new_buyers), profiles, *DEMOGRAPHICS, name="n"))
 
     buyers = first_sightings(drop_null_rows(filter_purchases(filter_day(log, day)).select("user_id")))
-    writer = buyers.writeStream.outputMode("update").foreachBatch(add_batch)
-    return LiveResult([start(writer, f"{output_dir}/checkpoint", interval)], table.read)
+    return LiveResult([for_each_batch(buyers, "update", add_batch, output_dir, interval)], table.read)
 
 
 def _activity_increments(log: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def _activity_increments(log: DataFrame) -> DataFrame:
     new_values = first_sightings(expand_rows(actions, one_value_each, keep=PAIR)).select(
         *PAIR, *(F.col(column).isNotNull().alias(name) for name, column in DISTINCT_COUNTS.items())
     )
-    return union_all(counted, new_values)
+    return conform_schema(union_all(counted, new_values), PAIR_ACTIVITY).fillna(0)
 
 
 def stream_pair_activity(log: DataFrame, output_dir: str, interval: str | None = None) -> LiveResult:
@@ -74,12 +79,6 @@ def stream_pair_activity(log: DataFrame, output_dir: str, interval: str | None =
 
     The state has one entry per pair and distinct value, so even a crawler's is spread over all partitions.
     """
-    table = StoredTable(log.sparkSession, f"{output_dir}/table", PAIR_ACTIVITY, bucket_by=PAIR)
-
-    def add_batch(increments: DataFrame, batch_id: int) -> None:
-        changes = increments.groupBy(*PAIR).agg(*(F.count_if(name).alias(name) for name in ACTIVITY))
-        sums = [F.sum(name).alias(name) for name in ACTIVITY]
-        table.merge(batch_id, changes, lambda rows: rows.groupBy(*PAIR).agg(*sums))
-
-    writer = _activity_increments(log).writeStream.outputMode("update").foreachBatch(add_batch)
-    return LiveResult([start(writer, f"{output_dir}/checkpoint", interval)], table.read)
+    table = StoredTable(log.sparkSession, f"{output_dir}/table", PAIR_ACTIVITY, partial(_add_up, PAIR))
+    query = for_each_batch(_activity_increments(log), "update", table.merge, output_dir, interval)
+    return LiveResult([query], table.read)

@@ -14,7 +14,7 @@ from shoptrail.operators.ranking import BOARD_SIZE, top_k
 from shoptrail.plans.leaderboards import cohort_merchant_scores, first_non_clicks
 from shoptrail.schemas import INT, LONG, schema_of, without
 from shoptrail.sources.stored_table import StoredTable
-from shoptrail.streaming.runner import LiveResult, publish_totals, start
+from shoptrail.streaming.runner import LiveResult, for_each_batch, publish_totals
 
 ITEM_BOARD = schema_of(place=INT, item_id=LONG, score=LONG)
 MERCHANT_BOARD = schema_of(place=INT, seller_id=LONG, score=LONG)
@@ -56,15 +56,16 @@ def stream_young_merchants(
     Each batch meets the stored profiles as an ordinary batch join, which unlike a stream join can aggregate
     and salt hot shoppers first. Its scores are then added to a stored total per merchant.
     """
-    spark = log.sparkSession
-    totals = StoredTable(spark, f"{output_dir}/totals", without(MERCHANT_BOARD, "place"))
-    board = StoredTable(spark, f"{output_dir}/table", MERCHANT_BOARD)
 
-    def add_batch(actions: DataFrame, batch_id: int) -> None:
-        scores = cohort_merchant_scores(actions, profiles, day=day)
-        totals.merge(batch_id, scores, lambda rows: rows.groupBy("seller_id").agg(F.sum("score").alias("score")))
-        board.replace(batch_id, top_k(totals.read(), "score", "seller_id", k))
+    def add_scores(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("seller_id").agg(F.sum("score").alias("score"))
+
+    totals = StoredTable(log.sparkSession, f"{output_dir}/totals", without(MERCHANT_BOARD, "place"), add_scores)
+    board = StoredTable(log.sparkSession, f"{output_dir}/table", MERCHANT_BOARD)
+
+    def add_batch(batch_id: int, actions: DataFrame) -> bool:
+        totals.merge(batch_id, cohort_merchant_scores(actions, profiles, day=day))
+        return board.replace(batch_id, top_k(totals.read(), "score", "seller_id", k))
 
     actions = filter_day(log, day).select("user_id", "seller_id", "time_stamp", "action_type")
-    query = start(actions.writeStream.foreachBatch(add_batch), f"{output_dir}/checkpoint", interval)
-    return LiveResult([query], board.read)
+    return LiveResult([for_each_batch(actions, "append", add_batch, output_dir, interval)], board.read)

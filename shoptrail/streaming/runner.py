@@ -34,6 +34,19 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -
     return triggered.option("checkpointLocation", checkpoint_dir).start()
 
 
+def for_each_batch(
+    stream: DataFrame, mode: str, apply: Callable[[int, DataFrame], bool], output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """Start handing each batch to ``apply``, which returns False if it skipped the batch as a replay."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not apply(batch_id, batch):
+            # Spark advances a query's state only by computing the batch.
+            batch.write.format("noop").mode("append").save()
+
+    return start(stream.writeStream.outputMode(mode).foreachBatch(handle), f"{output_dir}/checkpoint", interval)
+
+
 def publish_totals(
     totals: DataFrame,
     report: Callable[[DataFrame], DataFrame],
@@ -43,7 +56,8 @@ def publish_totals(
 ) -> LiveResult:
     """After each batch, replace the stored result with ``report`` of a streaming aggregation's running totals."""
     table = StoredTable(totals.sparkSession, f"{output_dir}/table", schema)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda current, batch_id: table.replace(batch_id, report(current))
-    )
-    return LiveResult([start(writer, f"{output_dir}/checkpoint", interval)], table.read)
+
+    def publish(batch_id: int, current: DataFrame) -> bool:
+        return table.replace(batch_id, report(current))
+
+    return LiveResult([for_each_batch(totals, "complete", publish, output_dir, interval)], table.read)

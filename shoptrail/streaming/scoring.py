@@ -7,7 +7,7 @@ from shoptrail.ml.linear import LinearModel
 from shoptrail.plans.features import constant_filled_features
 from shoptrail.schemas import DOUBLE, LONG, schema_of
 from shoptrail.sources.stored_table import StoredTable
-from shoptrail.streaming.runner import LiveResult, start
+from shoptrail.streaming.runner import LiveResult, for_each_batch
 
 PREDICTIONS = schema_of(row_id=LONG, user_id=LONG, merchant_id=LONG, prob=DOUBLE, score=DOUBLE)
 
@@ -29,8 +29,8 @@ def stream_score_pairs(
     model = LinearModel.load(spark, model_dir)
     table = StoredTable(spark, f"{output_dir}/table", PREDICTIONS)
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch_id, score_pairs(model, constant_filled_features(batch, profiles, activity)))
+    def score_batch(batch_id: int, batch: DataFrame) -> bool:
+        return table.merge(batch_id, score_pairs(model, constant_filled_features(batch, profiles, activity)))
 
-    writer = pairs.select("row_id", "user_id", "merchant_id").writeStream.foreachBatch(score_batch)
-    return LiveResult([start(writer, f"{output_dir}/checkpoint", interval)], table.read)
+    arrivals = pairs.select("row_id", "user_id", "merchant_id")
+    return LiveResult([for_each_batch(arrivals, "append", score_batch, output_dir, interval)], table.read)
