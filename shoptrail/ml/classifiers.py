@@ -18,7 +18,8 @@ from shoptrail.codes import REPEAT_BUYER
 from shoptrail.ml.linear import LinearModel, fit_svm
 from shoptrail.ml.sampling import SEED
 from shoptrail.ml.vectors import assemble_features
-from shoptrail.schemas import FEATURES
+from shoptrail.operators.aggregates import count_by
+from shoptrail.schemas import FEATURES, MODEL_FEATURES
 from shoptrail.sources.workspace import checkpoint
 
 Sampler = Literal["undersample", "svm_smote"]
@@ -33,30 +34,43 @@ def _as_vectors(features: DataFrame) -> DataFrame:
 
 
 def _fit(estimator: Estimator, train: DataFrame, min_rows_per_task: int) -> Model:
-    """Fit on an evenly partitioned checkpoint, so that no iteration recomputes or carries the sampler's plan."""
+    """Fit on a checkpoint, so that no iteration recomputes the training set.
+
+    The rows are laid out by their hash. Bagging goes by position, and would otherwise depend on storage.
+    """
     n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(n_rows / min_rows_per_task), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
-    return estimator.fit(checkpoint(_as_vectors(train).select("label", "features").repartition(tasks)))
+    needed = [name for name in train.columns if name in ("label", "count", *MODEL_FEATURES)]
+    hashed = train.select(F.xxhash64(*train.columns).alias("hash"), *needed)
+    laid_out = _as_vectors(hashed.repartition(tasks, "hash").sortWithinPartitions("hash"))
+    return estimator.fit(checkpoint(laid_out.drop("hash", *MODEL_FEATURES)))
 
 
 def random_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED) -> Model:
     """A random forest with Gini impurity, 32 bins, and three of the nine features tried at each split."""
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=32, impurity="gini", featureSubsetStrategy="sqrt", seed=seed
+        numTrees=trees,
+        maxDepth=depth,
+        maxBins=32,
+        impurity="gini",
+        featureSubsetStrategy="sqrt",
+        seed=seed,
+        # Rows remember their nodes, so the growing trees are not shipped to the executors at every level.
+        cacheNodeIds=True,
     )
-    return _fit(forest, train, min_rows_per_task=1_000)
+    return _fit(forest, train, min_rows_per_task=500)
 
 
 def gradient_boosted_trees(train: DataFrame, trees: int = 100, depth: int = 3, seed: int = SEED) -> Model:
     """Gradient-boosted trees with log loss, a learning rate of 0.1 and 32 bins."""
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, stepSize=0.1, lossType="logistic", seed=seed)
-    return _fit(boosting, train, min_rows_per_task=20_000)
+    return _fit(boosting, train, min_rows_per_task=10_000)
 
 
 def logistic_regression(train: DataFrame, iterations: int = 50) -> Model:
-    """Logistic regression by L-BFGS, without intercept or penalty."""
-    regression = LogisticRegression(maxIter=iterations, regParam=0.0, fitIntercept=False)
-    return _fit(regression, train, min_rows_per_task=100_000)
+    """Logistic regression by L-BFGS, without intercept or penalty. Equal rows are fitted as one weighted row."""
+    regression = LogisticRegression(maxIter=iterations, regParam=0.0, fitIntercept=False, weightCol="count")
+    return _fit(regression, checkpoint(count_by(train, "label", *MODEL_FEATURES)), min_rows_per_task=100_000)
 
 
 def linear_svm(train: DataFrame, iterations: int = 100) -> LinearModel:

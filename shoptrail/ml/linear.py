@@ -10,7 +10,7 @@ import logging
 import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -65,6 +65,11 @@ class LinearModel:
         """The score above which a pair is predicted to buy again."""
         return 0.5 if self.kind == "logistic" else 0.0
 
+    def in_single_precision(self) -> "LinearModel":
+        """The model without the last digits of its weights, which vary with the order in which sums were added."""
+        *weights, intercept = np.float32([*self.weights, self.intercept]).tolist()
+        return replace(self, weights=tuple(weights), intercept=intercept)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as JSON in the folder ``path``, which must not hold a model yet."""
         Folder(spark, path).add_text(_MODEL_FILE, json.dumps(asdict(self)))

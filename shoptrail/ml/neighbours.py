@@ -77,14 +77,15 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, cell_size: int) -
     n_cells, per_cell = min(math.ceil(n_candidates / cell_size), MAX_CELLS), min(_SAMPLE_PER_CELL, cell_size // 2)
     sample = candidates.select("features").sample(n_cells * per_cell / n_candidates, seed=0).toArrow()
     tree = CellTree.from_sample(to_matrix(sample["features"].combine_chunks()), per_cell)
-    cuts = context.broadcast(tree)
+    # Broadcasts carry only data, not the code of its class, so a tree travels as its arrays.
+    cuts = context.broadcast(vars(tree))
 
     @F.arrow_udf("long")
     def cell_of(features: pa.Array) -> pa.Array:
-        return pa.array(cuts.value.locate(to_matrix(features)))
+        return pa.array(CellTree(**cuts.value).locate(to_matrix(features)))
 
     located = candidates.withColumn("cell", cell_of("features"))
-    boxes = context.broadcast(tree.with_boxes(*_bounding_boxes(located)))
+    boxes = context.broadcast(vars(tree.with_boxes(*_bounding_boxes(located))))
     tasks = min(n_cells, max(context.defaultParallelism, n_candidates // _POINTS_PER_TASK))
     at_home = _by_cell(located, queries.withColumn("cell", cell_of("features")), tasks)
     visits = at_home.mapInArrow(partial(_choose_cells, boxes, k), _VISITS)
@@ -135,7 +136,7 @@ def _choose_cells(tree: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) ->
         if len(points) >= k:
             _, _, squared = nearest_in_cell(targets, to_matrix(points["features"]), k, reach)
             reach = squared[k - 1 :: k]
-        query, cell = tree.value.cells_within(targets, reach)
+        query, cell = CellTree(**tree.value).cells_within(targets, reach)
         visitors = {name: queries[name].take(query) for name in (*_VECTOR, "features")}
         yield pa.record_batch(visitors | {"cell": cell, "reach": reach[query]})
 

@@ -22,7 +22,7 @@ from shoptrail.operators.reshape import union_all
 SEED = 17
 # A synthetic point lies on the line from its base to one of this many nearest repeat buyers.
 SMOTE_NEIGHBOURS = 5
-# Whether a repeat buyer is at the class border is judged from this many nearest points of either label.
+# Whether a repeat buyer is at the class border follows from this many nearest points of either label.
 BORDER_NEIGHBOURS = 10
 
 
@@ -149,7 +149,7 @@ def svm_smote(points: DataFrame, k: int = SMOTE_NEIGHBOURS, m: int = BORDER_NEIG
         return _originals(points).withColumn("margin", F.lit(None).cast("double"))
 
     def fit_margin() -> Column:
-        return fit_svm(points, intercept=True).margin(F.col("features"))
+        return fit_svm(points, intercept=True).in_single_precision().margin(F.col("features"))
 
     n = _shortfall(*sizes)
     if n == 0:

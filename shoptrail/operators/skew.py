@@ -35,10 +35,14 @@ def hot_key_test(df: DataFrame, keys: Sequence[str], max_rows: int) -> Column |
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``lookup`` table that has few rows per key ('inner', 'left' or 'left_semi').
 
-    Spark broadcasts a small lookup, and small facts cannot overload a task. Otherwise hot keys are salted.
+    Spark broadcasts a small lookup. Small facts cannot overload a task, and their keys are broadcast to thin out
+    the lookup before it is shuffled. If both sides are large, hot keys are salted.
     """
-    if fits_broadcast(lookup) or fits_broadcast(facts):
-        joined = facts.join(lookup, list(keys), how)
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        joined = facts.join(lookup, keys, how)
+    elif fits_broadcast(facts):
+        joined = facts.join(lookup.join(F.broadcast(facts.select(keys).distinct()), keys, "left_semi"), keys, how)
     else:
         joined = salted_join(facts, lookup, keys, how)
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))

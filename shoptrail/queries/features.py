@@ -7,7 +7,7 @@ from shoptrail.ml import vectors
 from shoptrail.operators import activity
 from shoptrail.plans import conversion
 from shoptrail.queries.feature_tables import INPUTS, all_features
-from shoptrail.queries.sql_fragments import ONE_PROFILE_PER_USER_SQL
+from shoptrail.queries.sql_fragments import ONE_PROFILE_PER_USER_SQL, feature_vector_sql, or_constant_sql
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
 from shoptrail.sources.readers import read_table, table_path
 from shoptrail.sources.workspace import new_folder
@@ -81,18 +81,9 @@ def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_features(spark, *(table_path(data_dir, table) for table in INPUTS), new_folder(spark, "features"))
 
 
-def _or_constant_sql(name: str) -> str:
-    return f"coalesce({name}, {-1 if name in ('age_range', 'gender') else 0})"
-
-
-def feature_vector_sql(names: tuple[str, ...]) -> str:
-    """An expression for the list of the named features, with constants in place of nulls."""
-    return f"[{', '.join(map(_or_constant_sql, names))}]::DOUBLE[]"
-
-
 PAIR_FEATURES_CONSTANT_FILL_SQL = f"""
     SELECT source, row_id, user_id, merchant_id, label,
-           {", ".join(f"{_or_constant_sql(name)} AS {name}" for name in FEATURES)}
+           {", ".join(f"{or_constant_sql(name)} AS {name}" for name in FEATURES)}
     FROM ({_UNFILLED_FEATURES_SQL})
 """
 

@@ -1,6 +1,7 @@
 """The streaming jobs, run over a replay of the stored tables until they have caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoptrail.jobs.targeting import save_scoring_model
 from shoptrail.operators.activity import pair_activity
@@ -9,7 +10,7 @@ from shoptrail.queries.demographics import KNOWN_BUYERS_SQL
 from shoptrail.queries.features import PAIR_ACTIVITY_SQL
 from shoptrail.queries.leaderboards import HOT_ITEMS_FIRST_ACTION_SQL, HOT_ITEMS_SQL, YOUNG_MERCHANTS_SQL
 from shoptrail.queries.sql_fragments import PARSED_LOG_SQL
-from shoptrail.schemas import TABLES
+from shoptrail.schemas import TABLES, USER_LOG
 from shoptrail.sources.readers import read_table, read_tables, table_path
 from shoptrail.sources.workspace import materialize, new_folder
 from shoptrail.streaming import counts, ingest, leaderboards, scoring
@@ -20,6 +21,12 @@ def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay_table(spark, table_path(data_dir, table), TABLES[table])
 
 
+def _replay_log(spark: SparkSession, data_dir: str, *ids: str) -> DataFrame:
+    """The log's day and action with only the id columns that a job needs."""
+    schema = StructType([USER_LOG[name] for name in (*ids, "time_stamp", "action_type")])
+    return replay_table(spark, table_path(data_dir, "user_log"), schema)
+
+
 STREAM_INGEST_LOG_SQL = PARSED_LOG_SQL
 
 
@@ -33,7 +40,7 @@ STREAM_HOT_ITEMS_SQL = HOT_ITEMS_SQL
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live item board."""
-    return leaderboards.stream_hot_items(_replay(spark, data_dir, "user_log"), new_folder(spark, "live")).wait()
+    return leaderboards.stream_hot_items(_replay_log(spark, data_dir, "item_id"), new_folder(spark, "live")).wait()
 
 
 STREAM_HOT_ITEMS_FIRST_ACTION_SQL = HOT_ITEMS_FIRST_ACTION_SQL
@@ -41,7 +48,7 @@ STREAM_HOT_ITEMS_FIRST_ACTION_SQL = HOT_ITEMS_FIRST_ACTION_SQL
 
 def stream_hot_items_first_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live item board that counts each shopper once per item."""
-    log = _replay(spark, data_dir, "user_log")
+    log = _replay_log(spark, data_dir, "log_seq", "user_id", "item_id")
     return leaderboards.stream_hot_items_first_action(log, new_folder(spark, "live")).wait()
 
 
@@ -50,7 +57,7 @@ STREAM_YOUNG_MERCHANTS_SQL = YOUNG_MERCHANTS_SQL
 
 def stream_young_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live merchant board for shoppers under 30."""
-    log, profiles = _replay(spark, data_dir, "user_log"), read_table(spark, data_dir, "user_info")
+    log, profiles = _replay_log(spark, data_dir, "user_id", "seller_id"), read_table(spark, data_dir, "user_info")
     return leaderboards.stream_young_merchants(log, profiles, new_folder(spark, "live")).wait()
 
 
@@ -59,7 +66,7 @@ STREAM_BUYER_COUNTS_SQL = f"SELECT age_range, gender, count(*) AS n FROM ({KNOWN
 
 def stream_buyer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live counts of sale-day buyers by age code and gender."""
-    log, profiles = _replay(spark, data_dir, "user_log"), read_table(spark, data_dir, "user_info")
+    log, profiles = _replay_log(spark, data_dir, "user_id"), read_table(spark, data_dir, "user_info")
     return counts.stream_buyer_counts(log, profiles, new_folder(spark, "live")).wait()
 
 
@@ -68,7 +75,8 @@ STREAM_PAIR_ACTIVITY_SQL = PAIR_ACTIVITY_SQL
 
 def stream_pair_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored activity counts of users and merchants, kept current as actions arrive."""
-    return counts.stream_pair_activity(_replay(spark, data_dir, "user_log"), new_folder(spark, "live")).wait()
+    log = _replay_log(spark, data_dir, "user_id", "item_id", "cat_id", "seller_id")
+    return counts.stream_pair_activity(log, new_folder(spark, "live")).wait()
 
 
 STREAM_DAILY_ACTIONS_SQL = """
@@ -81,7 +89,7 @@ STREAM_DAILY_ACTIONS_SQL = """
 
 def stream_daily_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily totals of each action, corrected by late rows."""
-    return counts.stream_daily_actions(_replay(spark, data_dir, "user_log"), new_folder(spark, "live")).wait()
+    return counts.stream_daily_actions(_replay_log(spark, data_dir), new_folder(spark, "live")).wait()
 
 
 def stream_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

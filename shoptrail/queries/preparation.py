@@ -117,10 +117,10 @@ def _unmatched_sql(table: str, merchant: str = "") -> str:
     return f"count(*) FILTER (NOT EXISTS (FROM {table} o WHERE o.user_id = t.user_id {same_merchant}))"
 
 
-_HAS_PAIR_SQL = "user_id IS NOT NULL AND merchant_id IS NOT NULL"
+_PAIR_SQL = "user_id || ':' || merchant_id"
 _PAIR_CHECKS_SQL = {
-    "null_id": f"count(*) FILTER (NOT ({_HAS_PAIR_SQL}))",
-    "repeated_key": f"count(*) FILTER ({_HAS_PAIR_SQL}) - count(DISTINCT (user_id, merchant_id)) FILTER ({_HAS_PAIR_SQL})",
+    "null_id": f"count(*) - count({_PAIR_SQL})",
+    "repeated_key": f"count({_PAIR_SQL}) - count(DISTINCT {_PAIR_SQL})",
     "no_profile": _unmatched_sql("user_info"),
     "no_log": _unmatched_sql("user_log", "seller_id"),
 }
@@ -141,8 +141,10 @@ INPUT_AUDIT_SQL = " UNION ALL ".join(
             bad_code="count(*) FILTER (age_range NOT BETWEEN 0 AND 8 OR gender NOT BETWEEN 0 AND 2)",
             repeated_key="count(user_id) - count(DISTINCT user_id)",
         ),
-        _audit_sql("train_pairs", bad_code="count(*) FILTER (label IS NULL OR label NOT IN (0, 1))", **_PAIR_CHECKS_SQL),
-        _audit_sql("test_pairs", in_train=f"count(*) - {_unmatched_sql('train_pairs', 'merchant_id')}", **_PAIR_CHECKS_SQL),
+        _audit_sql("train_pairs", bad_code="count(*) - count(*) FILTER (label IN (0, 1))", **_PAIR_CHECKS_SQL),
+        _audit_sql(
+            "test_pairs", in_train=f"count(*) - {_unmatched_sql('train_pairs', 'merchant_id')}", **_PAIR_CHECKS_SQL
+        ),
     ]
 )
 

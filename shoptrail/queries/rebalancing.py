@@ -10,7 +10,8 @@ from shoptrail.ml import sampling
 from shoptrail.ml.vectors import labelled_points, spread_features
 from shoptrail.operators.correlation import correlation_matrix
 from shoptrail.queries.feature_tables import stored_train_features
-from shoptrail.queries.features import TRAIN_FEATURES_SQL, feature_vector_sql
+from shoptrail.queries.features import TRAIN_FEATURES_SQL
+from shoptrail.queries.sql_fragments import feature_vector_sql
 from shoptrail.schemas import FEATURES
 from shoptrail.sources.workspace import new_folder
 

@@ -35,6 +35,16 @@ def board_sql(actions: str, key: str, group: str = "", k: int = 100) -> str:
     """
 
 
+def or_constant_sql(feature: str) -> str:
+    """An expression for a feature, with its constant for missing values in place of null."""
+    return f"coalesce({feature}, {-1 if feature in ('age_range', 'gender') else 0})"
+
+
+def feature_vector_sql(features: tuple[str, ...]) -> str:
+    """An expression for the list of the named features, with constants in place of nulls."""
+    return f"[{', '.join(map(or_constant_sql, features))}]::DOUBLE[]"
+
+
 PARSED_LOG_SQL = f"""
     SELECT line_no AS log_seq, {integer_sql("f[1]")} AS user_id, {integer_sql("f[2]")} AS item_id,
            {integer_sql("f[3]")} AS cat_id, {integer_sql("f[4]")} AS seller_id, {integer_sql("f[5]")} AS brand_id,

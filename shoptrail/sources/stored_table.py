@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from shoptrail.operators.reshape import conform_schema
 from shoptrail.sources.files import Folder
 
+Combine = Callable[[DataFrame], DataFrame]
+
 # A merge rewrites a stored segment only if that holds at most this many times the batches being written.
 REWRITE_FACTOR = 4
 # A superseded segment stays for this many commits, for readers that are still using it.
@@ -36,11 +38,8 @@ class StoredTable:
     times, and ``read`` combines the few segments. There must be only one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame] | None = None
-    ):
-        self._spark, self._path, self._schema = spark, path, schema
-        self._combine = combine or (lambda rows: rows)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Combine = lambda rows: rows):
+        self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
         self._commits, self._segments = Folder(spark, f"{path}/commits"), Folder(spark, f"{path}/segments")
         self._own_commits: list[str] = []
         # The segments that this object wrote, each with the number of the last commit that contained it.

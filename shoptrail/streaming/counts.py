@@ -11,7 +11,7 @@ from shoptrail.operators.activity import ACTION_COUNTS, DISTINCT_COUNTS, pair_ac
 from shoptrail.operators.filters import drop_null_rows, filter_day, filter_purchases
 from shoptrail.operators.reshape import conform_schema, expand_rows, union_all
 from shoptrail.plans.demographics import count_known_users
-from shoptrail.schemas import ACTIVITY, DEMOGRAPHICS, INT, LONG, PAIR, PAIR_ACTIVITY, STRING, schema_of
+from shoptrail.schemas import DEMOGRAPHICS, INT, LONG, PAIR, PAIR_ACTIVITY, STRING, schema_of
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.workspace import checkpoint
 from shoptrail.streaming.runner import LiveResult, for_each_batch, publish_totals

@@ -15,6 +15,7 @@ def stream_ingest_log(lines: DataFrame, output_dir: str, interval: str | None =
     outputs = {"table": parse_log_lines(lines), "quarantine": refused_lines(lines, LOG_RECORD, LOG_HEADER)}
     queries = [
         start(
+            lines.sparkSession,
             rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}"),
             f"{output_dir}/checkpoint/{name}",
             interval,

@@ -24,8 +24,11 @@ def stream_hot_items(
     log: DataFrame, output_dir: str, day: str = SALE_DAY, k: int = BOARD_SIZE, interval: str | None = None
 ) -> LiveResult:
     """Publish the day's top items after each batch."""
-    scores = action_score(filter_day(log, day), "item_id")
-    return publish_totals(scores, lambda current: top_k(current, "score", "item_id", k), ITEM_BOARD, output_dir, interval)
+
+    def board(scores: DataFrame) -> DataFrame:
+        return top_k(scores, "score", "item_id", k)
+
+    return publish_totals(action_score(filter_day(log, day), "item_id"), board, ITEM_BOARD, output_dir, interval)
 
 
 def stream_hot_items_first_action(

@@ -1,14 +1,26 @@
 """Starting streaming jobs. Each keeps its checkpoint beside its output, and resumes from there when restarted."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.sources.stored_table import StoredTable
 
+# No row is ever too late to count, so state only grows and belongs on disk. A session's own choices come first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveResult:
@@ -28,10 +40,21 @@ class LiveResult:
         return self.read()
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs a batch every ``interval``, or without one, stops when it has caught up."""
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, interval: str | None) -> StreamingQuery:
+    """Start a query that runs a batch every ``interval``, or without one, stops when it has caught up.
+
+    The query copies the session's settings as it starts, so STATE_SETTINGS are lent to the session just for that.
+    """
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", checkpoint_dir).start()
+    with _start_lock:
+        lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            return triggered.option("checkpointLocation", checkpoint_dir).start()
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
 
 
 def for_each_batch(
@@ -44,7 +67,8 @@ def for_each_batch(
             # Spark advances a query's state only by computing the batch.
             batch.write.format("noop").mode("append").save()
 
-    return start(stream.writeStream.outputMode(mode).foreachBatch(handle), f"{output_dir}/checkpoint", interval)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    return start(stream.sparkSession, writer, f"{output_dir}/checkpoint", interval)
 
 
 def publish_totals(

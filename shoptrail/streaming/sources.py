@@ -19,16 +19,17 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_b
 
 
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of about that many batches.
+    """The columns ``schema`` of a stored Parquet table as a stream of that many batches.
 
-    A batch is made of whole files. The table is read in place if it has enough of them, and else from a copy.
+    A batch is made of whole files. The table is read in place if its files can be dealt out evenly enough, and
+    otherwise from a copy in smaller files.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) <= (batches - 1) ** 2:
         path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches**2)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
-    return watch_folder(spark, path, schema, max(round(len(table.inputFiles()) / batches), 1))
+    return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def position_slices(table: DataFrame, position: str, batches: int = REPLAY_BATCHES) -> list[DataFrame]:

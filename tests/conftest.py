@@ -1,5 +1,6 @@
 """The shared Spark session and input folders."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -12,15 +13,18 @@ from tests.helpers import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
     )
+    # Starting elsewhere keeps the package off the Python workers' path, as on a cluster where it is not installed.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

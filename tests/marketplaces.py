@@ -112,14 +112,18 @@ def learnable() -> dict[str, list[tuple]]:
     users = range(1, 801)
     actions = []
     for user in users:
-        clicks, purchases = (rng.randint(0, 4), rng.randint(2, 6)) if buys_again(user) else (rng.randint(2, 8), rng.randint(1, 3))
+        clicks = rng.randint(0, 4) if buys_again(user) else rng.randint(2, 8)
+        purchases = rng.randint(2, 6) if buys_again(user) else rng.randint(1, 3)
         for code in [0] * clicks + [2] * purchases:
-            actions.append((user, rng.randrange(6), rng.randrange(3), user % 7, None, f"11{rng.randint(8, 11):02d}", code))
+            item, category, day = rng.randrange(6), rng.randrange(3), f"11{rng.randint(8, 11):02d}"
+            actions.append((user, item, category, user % 7, None, day, code))
     train = [(user, user % 7, int(buys_again(user))) for user in users[:600]]
     test = [(user, user % 7, None) for user in users[600:]]
+    train = [(None, 1, 0), *train, train[3], (1, 1, None), (2, 2, -1)]
+    test = [(None, None, None), *test, test[3], (601, None, None)]
     return {
         "user_log": [(position, *row) for position, row in enumerate(actions)],
         "user_info": [(user, rng.choice([None, *range(9)]), rng.randrange(3)) for user in users if user % 50],
-        "train_pairs": [(3 * i, *row) for i, row in enumerate([(None, 1, 0), *train, train[3], (1, 1, None), (2, 2, -1)])],
-        "test_pairs": [(3 * i, *row) for i, row in enumerate([(None, None, None), *test, test[3], (601, None, None)])],
+        "train_pairs": [(3 * i, *row) for i, row in enumerate(train)],
+        "test_pairs": [(3 * i, *row) for i, row in enumerate(test)],
     }

@@ -37,7 +37,7 @@ def assert_estimates(estimate, exact):
 
 def test_merchant_reach(results, busy_dir):
     sizes = "SELECT seller_id, count(*) AS n_rows FROM user_log GROUP BY seller_id"
-    exact = f"SELECT seller_id, n_rows, visitors, buyers FROM ({MERCHANT_ACTIVITY_SQL}) JOIN ({sizes}) USING (seller_id)"
+    exact = f"SELECT seller_id, n_rows, visitors, buyers FROM ({MERCHANT_ACTIVITY_SQL}) NATURAL JOIN ({sizes})"
     reach = rows_of(results["approx_merchant_reach"].result())
     for estimated, counted in zip(reach, rows_of(run_sql(busy_dir, exact)), strict=True):
         assert estimated[:2] == counted[:2]
@@ -61,7 +61,10 @@ def test_active_users_count_once_per_period(results, busy_dir):
 
 @pytest.mark.parametrize("min_share", [0.001, 0.05])
 def test_hot_items_are_all_found_within_the_error_bound(spark, busy_dir, min_share):
-    exact = "SELECT item_id, sum(action_type)::BIGINT FROM user_log WHERE action_type > 0 AND item_id IS NOT NULL GROUP BY 1"
+    exact = """
+        SELECT item_id, sum(action_type)::BIGINT FROM user_log
+        WHERE action_type > 0 AND item_id IS NOT NULL GROUP BY item_id
+    """
     scores = dict(rows_of(run_sql(busy_dir, exact)))
     bar = min_share * sum(scores.values())
     reported = rows_of(estimates.approx_hot_items(read_table(spark, busy_dir, "user_log"), min_share))

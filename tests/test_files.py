@@ -27,7 +27,8 @@ def test_lines_are_numbered_in_file_order_across_files_and_splits(spark, tmp_pat
 def test_numbering_fails_rather_than_guess_if_the_splits_change(spark, tmp_path):
     (tmp_path / "a.csv").write_text("line\n" * 500)
     numbered = scan_numbered_lines(spark, str(tmp_path))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}), pytest.raises(Exception, match="split differently"):
+    smaller_splits = {"spark.sql.files.maxPartitionBytes": 700}
+    with settings(spark, smaller_splits), pytest.raises(Exception, match="split differently"):
         numbered.collect()
 
 

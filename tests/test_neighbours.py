@@ -39,5 +39,6 @@ def test_neighbours_are_exact_whatever_the_cell_size(spark, make_points, cell_si
 
 def test_with_few_points_all_others_are_neighbours(spark):
     points = points_frame(spark, [1, 2, 3], [1, 0, 0], [[0, 0], [3, 4], [0, 0]])
-    assert nearest_neighbours(points, 5, 1).select("neighbours.row_id", "neighbours.distance").first() == ([3, 2], [0, 5])
+    found = nearest_neighbours(points, 5, 1)
+    assert found.select("neighbours.row_id", "neighbours.distance").first() == ([3, 2], [0, 5])
     assert nearest_neighbours(points.where("label = 1"), 5, 1).first()["neighbours"] == []

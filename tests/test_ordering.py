@@ -3,7 +3,8 @@
 import random
 
 import pytest
-from hypothesis import given, settings as hypothesis_settings
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def test_forward_fill_carries_values_over_many_empty_blocks(spark, stored_positi
         for row_id in rng.sample(range(-2_000, 2_000), 800)
     ]
     table = frame(spark, rows, SERIES).repartition(5)
-    filled = forward_fill(table, ["a", "b"], within=["source"], positions=table if stored_positions else None, block_bits=4)
+    positions = table if stored_positions else None
+    filled = forward_fill(table, ["a", "b"], within=["source"], positions=positions, block_bits=4)
     assert rows_of(filled) == filled_by_loop(rows)
 
 
@@ -44,7 +46,8 @@ def test_forward_fill_takes_any_positions(spark, values):
 
 @pytest.mark.parametrize("value_type", ["int", "string"])
 def test_keep_first_keeps_the_nulls_of_the_first_row(spark, value_type):
-    log = frame(spark, [(9, 1, 23, 2), (4, 1, 23, None), (7, 12, 3, None)], "log_seq long, user_id long, item_id long, v int")
+    rows = [(9, 1, 23, 2), (4, 1, 23, None), (7, 12, 3, None)]
+    log = frame(spark, rows, "log_seq long, user_id long, item_id long, v int")
     firsts = keep_first(log.withColumn("v", F.col("v").cast(value_type)))
     assert rows_of(firsts) == [(4, 1, 23, None, 2), (7, 12, 3, None, 1)]
 

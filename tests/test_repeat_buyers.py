@@ -16,7 +16,8 @@ from tests import marketplaces
 from tests.helpers import area_under_roc, lines_in, rows_of, run_queries, run_sql, write_tables
 
 SINGLE_MODELS = [f"repeat_buyers_{name}" for name in MODELS]
-REPORTS = ["forest_feature_importance", "logistic_weights", "svm_weights", "merchant_target_lists", "stream_score_pairs"]
+WEIGHTS = ["logistic_weights", "svm_weights"]
+REPORTS = ["forest_feature_importance", *WEIGHTS, "merchant_target_lists", "stream_score_pairs"]
 QUICK_MODEL = {"svm": MODELS["svm"]}
 
 
@@ -88,7 +89,7 @@ def test_the_forest_leans_on_purchases_and_clicks(results):
     assert set(importance.feature[:2]) == {"purchase_times", "one_clicks"}
 
 
-@pytest.mark.parametrize("name", ["logistic_weights", "svm_weights"])
+@pytest.mark.parametrize("name", WEIGHTS)
 def test_reported_objectives_follow_from_the_reported_weights(results, learnable_dir, name):
     report = results(name).set_index("feature").loc[list(MODEL_FEATURES)]
     train = run_sql(learnable_dir, f"FROM ({ASSEMBLE_FEATURES_SQL}) WHERE label IN (0, 1)").to_pandas()
@@ -101,7 +102,8 @@ def test_reported_objectives_follow_from_the_reported_weights(results, learnable
 
 
 def test_live_scores_and_target_lists_come_from_one_logistic_model(results, learnable_dir):
-    test = run_sql(learnable_dir, f"FROM ({PAIR_FEATURES_CONSTANT_FILL_SQL}) WHERE source = 'test' ORDER BY row_id").to_pandas()
+    features = run_sql(learnable_dir, PAIR_FEATURES_CONSTANT_FILL_SQL).to_pandas()
+    test = features[features.source == "test"].sort_values("row_id")
     scores = results("stream_score_pairs").sort_values("row_id")
     assert list(scores.row_id) == list(test.row_id) and (scores.prob == (scores.score > 0.5)).all()
     matrix, logits = test[list(MODEL_FEATURES)].to_numpy(float), np.log(scores.score / (1 - scores.score)).to_numpy()

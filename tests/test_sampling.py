@@ -29,8 +29,10 @@ class Classes:
     def oversample(self, spark, oversampler):
         """The original and the synthetic rows, once the rules that all oversamplers share are checked."""
         rows = oversampler(self.points(spark)).toArrow().to_pandas().sort_values("row_no")
-        originals, synthetic = rows[~rows.is_synthetic], rows[rows.is_synthetic].astype({"base_id": int, "neighbour_id": int})
-        assert np.array_equal(np.stack(originals.features), self.matrix) and np.array_equal(originals.label, self.labels)
+        originals = rows[~rows.is_synthetic]
+        synthetic = rows[rows.is_synthetic].astype({"base_id": int, "neighbour_id": int})
+        assert np.array_equal(np.stack(originals.features), self.matrix)
+        assert np.array_equal(originals.label, self.labels)
         assert originals[["base_id", "neighbour_id", "step"]].isna().all(axis=None)
         assert list(synthetic.row_no) == list(range(1, 1_201)) and (synthetic.label == 1).all()
 
@@ -65,7 +67,8 @@ def test_svm_smote_starts_from_support_vectors_and_moves_safe_ones_outwards(spar
     originals, synthetic = classes.oversample(spark, sampling.svm_smote)
     margin = originals.margin.to_numpy()
     assert area_under_roc(classes.labels, margin) > max(area_under_roc(classes.labels, x) for x in classes.matrix.T)
-    assert set(synthetic.base_id) == set(np.flatnonzero((classes.labels == 1) & (margin <= 1) & (classes.n_majority < 10)))
+    support = (classes.labels == 1) & (margin <= 1) & (classes.n_majority < 10)
+    assert set(synthetic.base_id) == set(np.flatnonzero(support))
     safe = classes.n_majority[synthetic.base_id] < 5
     assert safe.any() and (synthetic.step[safe] <= 0).all() and (synthetic.step[~safe] >= 0).all()
     assert synthetic.margin.isna().all()

@@ -9,7 +9,7 @@ from shoptrail.operators.joins import join_profiles
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.queries.features import PAIR_ACTIVITY_SQL
 from shoptrail.sources.readers import read_table
-from tests.helpers import NO_BROADCAST, NO_COALESCING, assert_same_rows, plan_of, rows_of, run_sql, settings
+from tests.helpers import NO_BROADCAST, NO_COALESCING, assert_same_rows, frame, plan_of, rows_of, run_sql, settings
 
 
 @pytest.fixture
@@ -44,6 +44,15 @@ def test_a_side_is_broadcast_only_within_the_threshold(spark, facts, lookup):
         assert "_salt" in plan_of(skew.lookup_join(facts, lookup, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_few_facts_thin_out_a_large_lookup(spark, lookup, how):
+    few = frame(spark, [(1, 7), (2, 7), (3, None), (4, -1)], "id long, key long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000}):
+        joined = skew.lookup_join(few, lookup, ["key"], how)
+        assert "LeftSemi, BuildRight" in plan_of(joined)
+        assert rows_of(joined) == rows_of(few.join(lookup, "key", how).select(joined.columns))
+
+
 def test_a_user_frequent_on_both_sides_does_not_multiply_out(spark):
     actions = spark.range(1_000).withColumn("user_id", F.lit(1))
     profiles = spark.range(5_000).select(F.lit(1).alias("user_id"), F.lit(2).alias("age_range"))

@@ -39,8 +39,9 @@ def test_a_failed_merge_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table, batch = counts_table(spark, tmp_path), frame(spark, [(1, 1)], COUNTS)
     assert rows_of(table.read()) == []
     table.merge("monday", batch)
+    failing = spark.range(1).select(F.col("id").alias("key"), F.raise_error("executor lost").alias("n"))
     with pytest.raises(Exception, match="executor lost"):
-        table.merge("tuesday", spark.range(1).select(F.col("id").alias("key"), F.raise_error("executor lost").alias("n")))
+        table.merge("tuesday", failing)
     assert rows_of(table.read()) == [(1, 1)] and table.batches() == ["monday"]
     table.merge("tuesday", batch)
     assert rows_of(table.read()) == [(1, 2)]

@@ -14,6 +14,7 @@ from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.workspace import materialize
 from shoptrail.streaming import counts, leaderboards
 from shoptrail.streaming.ingest import stream_ingest_log
+from shoptrail.streaming.runner import STATE_SETTINGS
 from shoptrail.streaming.scoring import stream_score_pairs
 from shoptrail.streaming.sources import replay_table, watch_folder
 from tests.helpers import assert_same_rows, rows_of, run_sql
@@ -61,7 +62,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir, folder):
-    profiles, activity = read_table(spark, awkward_dir, "user_info"), materialize(pair_activity(spark, awkward_dir), "activity")
+    profiles = read_table(spark, awkward_dir, "user_info")
+    activity = materialize(pair_activity(spark, awkward_dir), "activity")
     model_dir = str(folder / "model")
     MODEL.save(spark, model_dir)
     jobs = {
@@ -75,7 +77,7 @@ def results(spark, awkward_dir, folder):
         "scores": ("test_pairs", lambda pairs, out: stream_score_pairs(pairs, profiles, activity, model_dir, out)),
     }
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        return {name: pool.submit(run_with_crash, spark, awkward_dir, *job, folder / name) for name, job in jobs.items()}
+        return {name: pool.submit(run_with_crash, spark, awkward_dir, *jobs[name], folder / name) for name in jobs}
 
 
 @pytest.mark.parametrize("job", EXPECTED)
@@ -94,3 +96,8 @@ def test_a_replay_publishes_after_each_of_its_batches(spark, awkward_dir, tmp_pa
     log = replay_table(spark, table_path(awkward_dir, "user_log"), USER_LOG, batches=3)
     leaderboards.stream_hot_items(log, str(tmp_path)).wait()
     assert StoredTable(spark, str(tmp_path / "table"), leaderboards.ITEM_BOARD).batches() == ["0", "1", "2"]
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, results, folder):
+    assert "RocksDBStateStoreProvider" in (folder / "activity/output/checkpoint/offsets/0").read_text()
+    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)

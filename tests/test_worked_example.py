@@ -83,7 +83,9 @@ def test_counts_drop_a_blank_age_and_keep_the_oldest_codes_apart(spark, exports)
     assert counts == [*(("age_range", code, 1) for code in (2, 3, 4, 6, 7, 8)), ("gender", 0, 4), ("gender", 1, 2)]
 
 
-@pytest.mark.parametrize(("command", "expected"), [("buyer-shares", "|gender|female|4|7|"), ("buyer-counts", "|gender|1|2|")])
+@pytest.mark.parametrize(
+    ("command", "expected"), [("buyer-shares", "|gender|female|4|7|"), ("buyer-counts", "|gender|1|2|")]
+)
 def test_reports_are_printed(spark, exports, capsys, command, expected):
     main([command, exports["log"], exports["profiles"]])
     assert expected in capsys.readouterr().out.replace(" ", "")
