@@ -1,3 +1 @@
 """Leaderboards, buyer demographics and repeat-buyer prediction from a marketplace's shopper log."""
-
-__version__ = "0.1.0"

@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +15,14 @@ from shoptrail.operators.ranking import BOARD_SIZE
 from shoptrail.plans.features import pair_features
 from shoptrail.queries.catalog import QUERIES
 from shoptrail.schemas import LINES, PAIR_ACTIVITY, TEST_PAIRS, TRAIN_PAIRS, USER_INFO, USER_LOG
-from shoptrail.session import build_session
 from shoptrail.sources.readers import read_input, read_lines, scan_csv
+from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.workspace import materialize
 from shoptrail.sources.writers import overwrite_output
 from shoptrail.streaming import counts as live_counts
 from shoptrail.streaming import leaderboards as live_boards
 from shoptrail.streaming.ingest import stream_ingest_log
-from shoptrail.streaming.scoring import stream_score_pairs
+from shoptrail.streaming.scoring import PREDICTIONS, stream_score_pairs
 from shoptrail.streaming.sources import watch_folder
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -34,6 +35,17 @@ _INPUT_SCHEMAS = {
     "activity": PAIR_ACTIVITY,
 }
 
+_STORED_TABLES = {
+    "profiles": upserts.profiles_table,
+    "item-scores": upserts.item_scores_table,
+    "items": partial(StoredTable, schema=live_boards.ITEM_BOARD),
+    "merchants": partial(StoredTable, schema=live_boards.MERCHANT_BOARD),
+    "buyers": live_counts.buyer_counts_table,
+    "daily-actions": partial(StoredTable, schema=live_counts.DAILY_ACTIONS),
+    "activity": live_counts.pair_activity_table,
+    "scores": partial(StoredTable, schema=PREDICTIONS),
+}
+
 _ARGUMENTS = {
     "log": {"help": "the shopper log"},
     "profiles": {"help": "the shopper profiles"},
@@ -48,6 +60,7 @@ _ARGUMENTS = {
     "table_dir": {"help": "the folder of the stored table"},
     "model_dir": {"help": "the folder of the scoring model"},
     "batch_id": {"help": "a name for this batch; merging the same name again changes nothing"},
+    "kind": {"choices": list(_STORED_TABLES), "help": "what the table holds"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of Parquet tables"},
     "--day": {"default": SALE_DAY, "help": "the day as MMDD (default %(default)s)"},
@@ -156,7 +169,7 @@ def compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
 def train_scorer(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the model behind target lists and live scoring."""
     train = pair_features(*_inputs(spark, args, "train", "profiles", "log"), fill="constant")
-    targeting.save_scoring_model(materialize(train, "train-features"), args.model_dir)
+    targeting.train_scoring_model(materialize(train, "train-features"), args.model_dir)
 
 
 @_command("test", "profiles", "log", "model_dir", "output_dir", "--overwrite")
@@ -229,16 +242,25 @@ def live_scores(spark: SparkSession, args: Namespace) -> None:
     stream_score_pairs(pairs, *stored, args.model_dir, args.output_dir, args.interval).wait()
 
 
-@_command("name", "data_dir", "--output", "--overwrite")
-def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Run a ready-made query over a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
+def _show_or_write(result: DataFrame, args: Namespace) -> DataFrame | None:
     if args.output is None:
         return result
     overwrite_output(result, args.overwrite).parquet(args.output)
     return None
 
 
+@_command("kind", "table_dir", "--output", "--overwrite")
+def read_stored(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Read the current rows of an upserted table, or of the 'table' folder in a live job's output."""
+    return _show_or_write(_STORED_TABLES[args.kind](spark, args.table_dir).read(), args)
+
+
+@_command("name", "data_dir", "--output", "--overwrite")
+def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    return _show_or_write(QUERIES[args.name](spark, args.data_dir), args)
+
+
 def build_parser() -> ArgumentParser:
     """The parser for all sub-commands."""
     parser = ArgumentParser(prog="shoptrail", description=__doc__)
@@ -258,6 +280,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    result = args.command(build_session(), args)
+    spark = SparkSession.builder.appName("shoptrail").config("spark.ui.enabled", "false").getOrCreate()
+    result = args.command(spark, args)
     if result is not None:
         result.show(args.show, truncate=False)

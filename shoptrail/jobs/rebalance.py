@@ -4,25 +4,27 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptrail.ml.sampling import SEED, undersample
+from shoptrail.codes import ONE_TIME_BUYER, REPEAT_BUYER
+from shoptrail.ml.sampling import SEED, class_sizes, undersample
 from shoptrail.ml.vectors import labelled_points
-from shoptrail.operators.aggregates import count_by
-from shoptrail.operators.filters import filter_labelled
-from shoptrail.operators.reshape import union_all
-from shoptrail.schemas import UNDERSAMPLED
+from shoptrail.operators.reshape import small_table
+from shoptrail.schemas import INT, LONG, STRING, UNDERSAMPLED, schema_of
 from shoptrail.sources.readers import scan_csv
 from shoptrail.sources.writers import overwrite_output, write_csv, write_features
 
 logger = logging.getLogger(__name__)
 
+CLASS_SIZES = schema_of(stage=STRING, label=INT, n=LONG)
+
 
 def _report_class_sizes(before: DataFrame, after: DataFrame, output_dir: str) -> None:
-    stages = {"before": filter_labelled(before), "after": after}
-    labels = union_all(*(rows.select(F.lit(stage).alias("stage"), "label") for stage, rows in stages.items()))
-    write_csv(count_by(labels, "stage", "label", name="n"), f"{output_dir}/class_sizes", overwrite=True)
-    logger.info("Class sizes before and after rebalancing are in %s/class_sizes", output_dir)
+    report = []
+    for stage, rows in (("before", before), ("after", after)):
+        repeat, one_time = class_sizes(rows)
+        logger.info("%d repeat and %d one-time buyers %s rebalancing into %s", repeat, one_time, stage, output_dir)
+        report += [(stage, REPEAT_BUYER, repeat), (stage, ONE_TIME_BUYER, one_time)]
+    write_csv(small_table(before.sparkSession, report, CLASS_SIZES), f"{output_dir}/class_sizes", overwrite=True)
 
 
 def save_undersampled(train_features: DataFrame, output_dir: str, seed: int = SEED) -> DataFrame:

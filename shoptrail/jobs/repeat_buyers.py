@@ -24,6 +24,7 @@ from shoptrail.sources.writers import write_csv, write_predictions
 logger = logging.getLogger(__name__)
 
 METRICS = schema_of(model=STRING, auc=DOUBLE, precision=DOUBLE, recall=DOUBLE)
+IMPORTANCES = schema_of(feature=STRING, importance=DOUBLE)
 
 
 def _rebalance(train: DataFrame, output_dir: str, sampler: Sampler) -> DataFrame:
@@ -131,6 +132,6 @@ def compare_models(features: DataFrame, output_dir: str, models: Mapping[str, Re
 def forest_feature_importance(features: DataFrame, output_dir: str) -> DataFrame:
     """Each feature's share of the impurity that the undersampled forest removes, with its ``place``."""
     forest = train_models(features, output_dir, {"forest": MODELS["forest"]})["forest"]
-    shares = [] if forest is None else list(zip(MODEL_FEATURES, forest.featureImportances.toArray().tolist()))
-    table = small_table(features.sparkSession, shares, schema_of(feature=STRING, importance=DOUBLE))
+    shares = [] if forest is None else forest.stages[-1].featureImportances.toArray().tolist()
+    table = small_table(features.sparkSession, list(zip(MODEL_FEATURES, shares)), IMPORTANCES)
     return top_k(table, "importance", "feature", len(MODEL_FEATURES))

@@ -3,7 +3,10 @@
 The model uses constant-filled features, so that a pair's score does not depend on which pairs come with it.
 """
 
-from pyspark.sql import DataFrame
+import json
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.ml.classifiers import score_pairs
 from shoptrail.ml.linear import LinearModel, fit_logistic
@@ -13,17 +16,35 @@ from shoptrail.operators.aggregates import count_by
 from shoptrail.operators.filters import drop_null_rows
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.schemas import MODEL_FEATURES, PAIR
+from shoptrail.sources.files import Folder
+
+_MODEL_FILE = "model.json"
+
+
+def save_model(spark: SparkSession, model: LinearModel | None, model_dir: str) -> None:
+    """Store a model, or the fact that none could be fitted, as JSON in a folder that holds none yet."""
+    Folder(spark, model_dir).add_text(_MODEL_FILE, json.dumps(model and asdict(model)))
+
+
+def load_model(spark: SparkSession, model_dir: str) -> LinearModel | None:
+    """What ``save_model`` stored in the folder."""
+    folder = Folder(spark, model_dir)
+    if _MODEL_FILE not in folder.names():
+        raise FileNotFoundError(f"No scoring model has been saved in {model_dir}")
+    saved = json.loads(folder.read_text(_MODEL_FILE))
+    return saved and LinearModel(**saved | {"weights": tuple(saved["weights"])})
 
 
-def save_scoring_model(train_features: DataFrame, model_dir: str) -> None:
+def train_scoring_model(train_features: DataFrame, model_dir: str) -> None:
     """Fit a class-balanced logistic model on all labelled pairs and save it. Without both labels there is none."""
-    if 0 not in class_sizes(train_features):
-        fit_logistic(labelled_points(train_features, MODEL_FEATURES)).save(train_features.sparkSession, model_dir)
+    has_both_labels = 0 not in class_sizes(train_features)
+    model = fit_logistic(labelled_points(train_features, MODEL_FEATURES)) if has_both_labels else None
+    save_model(train_features.sparkSession, model, model_dir)
 
 
 def merchant_target_lists(test_features: DataFrame, model_dir: str, k: int = 10) -> DataFrame:
     """Each merchant's ``k`` likeliest repeat buyers under the saved model, with its number of candidates."""
-    model = LinearModel.load(test_features.sparkSession, model_dir)
+    model = load_model(test_features.sparkSession, model_dir)
     candidates = drop_null_rows(test_features, PAIR)
     scores = score_pairs(model, candidates).select(*PAIR, "score").distinct()
     sizes = count_by(candidates.select(*PAIR).distinct(), "merchant_id", name="n_candidates")

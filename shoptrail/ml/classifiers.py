@@ -1,76 +1,78 @@
 """The five repeat-buyer models: how each is fitted, which rebalancing it trains on, and how it scores pairs.
 
-The fitting functions take a balanced feature table, that is ``label`` and the feature columns.
+The fitting functions take a stored, balanced feature table, that is ``label`` and the feature columns.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import REPEAT_BUYER
 from shoptrail.ml.linear import LinearModel, fit_svm
 from shoptrail.ml.sampling import SEED
+from shoptrail.ml.training_sets import BINNED_FEATURES, BINS, fit_bins, spread_evenly, weighted_rows
 from shoptrail.ml.vectors import assemble_features
-from shoptrail.operators.aggregates import count_by
+from shoptrail.operators.skew import lookup_join
+from shoptrail.plans.features import MISSING_FEATURES
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
 from shoptrail.sources.workspace import checkpoint
 
 Sampler = Literal["undersample", "svm_smote"]
-Classifier = Model | LinearModel
+# A tree ensemble is a pipeline of three stages: binning, vector assembly and the trees.
+Classifier = PipelineModel | LinearModel
 
-# A fit runs hundreds of short jobs, so its tasks should be neither tiny nor too large to cache.
-_MAX_ROWS_PER_TASK = 2_000_000
+_MISSING = {name: MISSING_FEATURES[name] for name in MODEL_FEATURES}
 
 
-def _as_vectors(features: DataFrame) -> DataFrame:
-    return assemble_features(features).withColumn("features", array_to_vector("features"))
+def _fit_weighted(estimator: Estimator, rows: DataFrame, assembler: VectorAssembler, min_rows_per_task: int) -> Model:
+    """Fit on a checkpoint, so that neither an iteration nor a lost executor recomputes the training set."""
+    vectors = assembler.transform(spread_evenly(rows, min_rows_per_task))
+    return estimator.setWeightCol("weight").fit(checkpoint(vectors.select("label", "weight", "features")))
 
 
-def _fit(estimator: Estimator, train: DataFrame, min_rows_per_task: int) -> Model:
-    """Fit on a checkpoint, so that no iteration recomputes the training set.
-
-    The rows are laid out by their hash. Bagging goes by position, and would otherwise depend on storage.
-    """
-    n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_rows / min_rows_per_task), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
-    needed = [name for name in train.columns if name in ("label", "count", *MODEL_FEATURES)]
-    hashed = train.select(F.xxhash64(*train.columns).alias("hash"), *needed)
-    laid_out = _as_vectors(hashed.repartition(tasks, "hash").sortWithinPartitions("hash"))
-    return estimator.fit(checkpoint(laid_out.drop("hash", *MODEL_FEATURES)))
+def _fit_trees(ensemble: Estimator, train: DataFrame, pieces: int, min_rows_per_task: int) -> PipelineModel:
+    train = train.fillna(_MISSING)
+    bins, assembler = fit_bins(train), VectorAssembler(inputCols=BINNED_FEATURES, outputCol="features")
+    rows = weighted_rows(bins.transform(train), BINNED_FEATURES, pieces)
+    return PipelineModel([bins, assembler, _fit_weighted(ensemble, rows, assembler, min_rows_per_task)])
 
 
-def random_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED) -> Model:
+def random_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED) -> PipelineModel:
     """A random forest with Gini impurity, 32 bins, and three of the nine features tried at each split."""
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=depth,
-        maxBins=32,
+        maxBins=BINS,
         impurity="gini",
         featureSubsetStrategy="sqrt",
         seed=seed,
         # Rows remember their nodes, so the growing trees are not shipped to the executors at every level.
         cacheNodeIds=True,
     )
-    return _fit(forest, train, min_rows_per_task=500)
+    return _fit_trees(forest, train, pieces=8, min_rows_per_task=500)
 
 
-def gradient_boosted_trees(train: DataFrame, trees: int = 100, depth: int = 3, seed: int = SEED) -> Model:
+def gradient_boosted_trees(train: DataFrame, trees: int = 100, depth: int = 3, seed: int = SEED) -> PipelineModel:
     """Gradient-boosted trees with log loss, a learning rate of 0.1 and 32 bins."""
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=32, stepSize=0.1, lossType="logistic", seed=seed)
-    return _fit(boosting, train, min_rows_per_task=10_000)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=BINS, stepSize=0.1, lossType="logistic", seed=seed)
+    return _fit_trees(boosting, train, pieces=1, min_rows_per_task=5_000)
 
 
-def logistic_regression(train: DataFrame, iterations: int = 50) -> Model:
-    """Logistic regression by L-BFGS, without intercept or penalty. Equal rows are fitted as one weighted row."""
-    regression = LogisticRegression(maxIter=iterations, regParam=0.0, fitIntercept=False, weightCol="count")
-    return _fit(regression, checkpoint(count_by(train, "label", *MODEL_FEATURES)), min_rows_per_task=100_000)
+def logistic_regression(train: DataFrame, iterations: int = 50) -> LinearModel:
+    """Logistic regression by L-BFGS, without intercept or penalty."""
+    regression = LogisticRegression(maxIter=iterations, regParam=0.0, fitIntercept=False)
+    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
+    rows = weighted_rows(train.fillna(_MISSING), list(MODEL_FEATURES))
+    fitted = _fit_weighted(regression, rows, assembler, min_rows_per_task=100_000)
+    weights = tuple(fitted.coefficients.toArray().tolist())
+    return LinearModel("logistic", weights, 0.0, fitted.summary.objectiveHistory[-1])
 
 
 def linear_svm(train: DataFrame, iterations: int = 100) -> LinearModel:
@@ -95,6 +97,16 @@ MODELS = {
 }
 
 
+def _with_tree_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Walking a hundred trees costs far more than a join, so each combination of bins is scored only once."""
+    bins, assembler, ensemble = model.stages
+    binned = bins.transform(features.fillna(_MISSING)).drop(*FEATURES)
+    combinations = spread_evenly(binned.select(BINNED_FEATURES).distinct(), min_rows_per_task=3_000)
+    predicted = ensemble.transform(assembler.transform(combinations))
+    scores = predicted.select(*BINNED_FEATURES, vector_to_array("probability")[REPEAT_BUYER].alias("score"))
+    return lookup_join(binned, scores, BINNED_FEATURES)
+
+
 def score_pairs(model: Classifier | None, features: DataFrame) -> DataFrame:
     """Replace the feature columns with the predicted class ``prob`` (0 or 1) and the ``score`` behind it.
 
@@ -102,12 +114,11 @@ def score_pairs(model: Classifier | None, features: DataFrame) -> DataFrame:
     are no rows.
     """
     if model is None:
-        scored, score, threshold = features.limit(0), F.lit(0.0), 0.0
+        scored, threshold = features.limit(0).withColumn("score", F.lit(0.0)), 0.0
     elif isinstance(model, LinearModel):
-        scored, score, threshold = assemble_features(features), model.score(F.col("features")), model.threshold
+        scored = assemble_features(features).withColumn("score", model.score(F.col("features")))
+        threshold = model.threshold
     else:
-        scored = model.transform(_as_vectors(features))
-        score, threshold = vector_to_array("probability")[REPEAT_BUYER], 0.5
+        scored, threshold = _with_tree_scores(model, features), 0.5
     kept = [name for name in features.columns if name not in FEATURES]
-    predicted = (F.col("score") > threshold).cast("double")
-    return scored.withColumn("score", score).select(*kept, predicted.alias("prob"), "score")
+    return scored.select(*kept, (F.col("score") > threshold).cast("double").alias("prob"), "score")

@@ -25,12 +25,23 @@ SMOTE_NEIGHBOURS = 5
 # Whether a repeat buyer is at the class border follows from this many nearest points of either label.
 BORDER_NEIGHBOURS = 10
 
+_MAX_BROADCAST_POOL = 20_000
+
 
 def class_sizes(rows: DataFrame) -> tuple[int, int]:
     """The numbers of repeat buyers and of one-time buyers."""
     return tuple(rows.agg(*(F.count_if(F.col("label") == label) for label in (REPEAT_BUYER, ONE_TIME_BUYER))).first())
 
 
+def _draw(numbered: DataFrame, first: int, size: int, n: int, seed: int) -> DataFrame:
+    """``n`` rows, counted by ``draw``, drawn with replacement from the ``size`` rows numbered from ``first`` on."""
+    pool = numbered.where(F.col("number").between(first, first + size - 1))
+    number = random_index(F.col("draw"), max(size, 1), seed, "row") + (first - 1)
+    draws = numbered.sparkSession.range(1, n + 1).toDF("draw").withColumn("number", number)
+    # The draws spread evenly over a large pool. In a small one every row would be a hot key.
+    return draws.join(F.broadcast(pool) if size <= _MAX_BROADCAST_POOL else pool, "number")
+
+
 def undersample(features: DataFrame, seed: int = SEED) -> DataFrame:
     """All repeat buyers, and exactly as many one-time buyers drawn uniformly with replacement.
 
@@ -38,9 +49,8 @@ def undersample(features: DataFrame, seed: int = SEED) -> DataFrame:
     """
     n_minority, n_majority = class_sizes(features)
     minority, majority = split_by_label(number_rows(filter_labelled(features), [F.desc("label"), "row_id"], "number"))
-    drawn = random_index(F.col("id"), max(n_majority, 1), seed, "undersample") + n_minority
-    draws = features.sparkSession.range(1, n_minority + 1).select(F.col("id").alias("draw"), drawn.alias("number"))
-    balanced = union_all(minority.withColumn("draw", F.col("number")), draws.join(majority, "number"))
+    drawn = _draw(majority, n_minority + 1, n_majority, n_minority, seed)
+    balanced = union_all(minority.withColumn("draw", F.col("number")), drawn)
     others = [name for name in features.columns if name != "label"]
     return balanced.where(F.lit(n_majority > 0)).select("label", "draw", *others)
 
@@ -92,9 +102,7 @@ def _synthetic(minority: DataFrame, eligible: Column, outwards: Column, n: int,
     bases = number_rows(flagged, [F.desc("eligible"), "row_id"], "number")
     n_eligible, n_all = bases.agg(F.count_if("eligible"), F.count("*")).first()
 
-    draw = F.col("id")
-    draws = minority.sparkSession.range(1, n + 1)
-    drawn = draws.withColumn("number", random_index(draw, n_eligible or n_all, seed, "base")).join(bases, "number")
+    drawn, draw = _draw(bases, 1, n_eligible or n_all, n, seed), F.col("draw")
     fraction = random_fraction(draw, seed, "step")
     neighbour = F.element_at("neighbours", random_index(draw, F.size("neighbours"), seed, "neighbour").cast("int"))
     step = F.when(F.col("outwards"), 0 - fraction).otherwise(fraction)

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot beyond this many rows, and is then split into pieces of about this size.
-ROWS_PER_PIECE = 100_000
+ROWS_PER_PIECE = 10_000
+# This many pieces reach every task of the largest shuffle, so beyond it the pieces grow instead.
+MAX_PIECES = 200_000
 # Bounds the lists of hot keys. A key left off one holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 # Rows are sampled at the rate that gives a key which is only just hot this many hits.
@@ -66,7 +68,7 @@ def salted_join(
     hot_keys = F.broadcast(
         facts.where(F.pmod(row_hash, F.lit(stride)) == 0)
         .groupBy(F.xxhash64(*keys).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") * stride / rows_per_piece).alias("_pieces"))
+        .agg(F.least(F.ceil(F.count("*") * stride / rows_per_piece), F.lit(MAX_PIECES)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), "_hot_key")
         .limit(MAX_HOT_KEYS)

@@ -88,5 +88,5 @@ def merchant_target_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a scoring model, and list each merchant's ten likeliest repeat buyers under it."""
     train, test = split_sources(materialize(all_features(spark, data_dir, fill="constant"), "features"))
     model_dir = new_folder(spark, "model")
-    targeting.save_scoring_model(train, model_dir)
+    targeting.train_scoring_model(train, model_dir)
     return targeting.merchant_target_lists(test, model_dir)

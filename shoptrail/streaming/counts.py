@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.codes import CART, CLICK, FAVOURITE, PURCHASE, SALE_DAY
@@ -13,7 +13,6 @@ from shoptrail.operators.reshape import conform_schema, expand_rows, union_all
 from shoptrail.plans.demographics import count_known_users
 from shoptrail.schemas import DEMOGRAPHICS, INT, LONG, PAIR, PAIR_ACTIVITY, STRING, schema_of
 from shoptrail.sources.stored_table import StoredTable
-from shoptrail.sources.workspace import checkpoint
 from shoptrail.streaming.runner import LiveResult, for_each_batch, publish_totals
 
 _DAILY_COUNTS = {"n_clicks": CLICK, "n_carts": CART, "n_purchases": PURCHASE, "n_favourites": FAVOURITE}
@@ -38,6 +37,16 @@ def _add_up(keys: Sequence[str], rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def buyer_counts_table(spark: SparkSession, table_dir: str) -> StoredTable:
+    """The table that ``stream_buyer_counts`` keeps."""
+    return StoredTable(spark, table_dir, BUYER_COUNTS, partial(_add_up, DEMOGRAPHICS))
+
+
+def pair_activity_table(spark: SparkSession, table_dir: str) -> StoredTable:
+    """The table that ``stream_pair_activity`` keeps."""
+    return StoredTable(spark, table_dir, PAIR_ACTIVITY, partial(_add_up, PAIR))
+
+
 def stream_daily_actions(log: DataFrame, output_dir: str, interval: str | None = None) -> LiveResult:
     """Publish every day's number of rows, clicks, carts, purchases and favourites after each batch."""
     by_action = [F.count_if(F.col("action_type") == code).alias(name) for name, code in _DAILY_COUNTS.items()]
@@ -49,10 +58,15 @@ def stream_buyer_counts(
     log: DataFrame, profiles: DataFrame, output_dir: str, day: str = SALE_DAY, interval: str | None = None
 ) -> LiveResult:
     """Publish the day's distinct buyers by age code and gender after each batch, adding only the new ones."""
-    table = StoredTable(log.sparkSession, f"{output_dir}/table", BUYER_COUNTS, partial(_add_up, DEMOGRAPHICS))
+    table = buyer_counts_table(log.sparkSession, f"{output_dir}/table")
 
     def add_batch(batch_id: int, new_buyers: DataFrame) -> bool:
-        return table.merge(batch_id, count_known_users(checkpoint(new_buyers), profiles, *DEMOGRAPHICS, name="n"))
+        # Computing the batch updates the state, so it must happen once, however often the join reads or skips it.
+        new_buyers.persist().count()
+        try:
+            return table.merge(batch_id, count_known_users(new_buyers, profiles, *DEMOGRAPHICS, name="n"))
+        finally:
+            new_buyers.unpersist()
 
     buyers = first_sightings(drop_null_rows(filter_purchases(filter_day(log, day)).select("user_id")))
     return LiveResult([for_each_batch(buyers, "update", add_batch, output_dir, interval)], table.read)
@@ -79,6 +93,6 @@ def stream_pair_activity(log: DataFrame, output_dir: str, interval: str | None =
 
     The state has one entry per pair and distinct value, so even a crawler's is spread over all partitions.
     """
-    table = StoredTable(log.sparkSession, f"{output_dir}/table", PAIR_ACTIVITY, partial(_add_up, PAIR))
+    table = pair_activity_table(log.sparkSession, f"{output_dir}/table")
     query = for_each_batch(_activity_increments(log), "update", table.merge, output_dir, interval)
     return LiveResult([query], table.read)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from shoptrail.jobs.targeting import load_model
 from shoptrail.ml.classifiers import score_pairs
-from shoptrail.ml.linear import LinearModel
 from shoptrail.plans.features import constant_filled_features
 from shoptrail.schemas import DOUBLE, LONG, schema_of
 from shoptrail.sources.stored_table import StoredTable
@@ -23,10 +23,10 @@ def stream_score_pairs(
     """Look up each arriving pair's features, score it with the saved model and append the prediction.
 
     ``activity`` is a stored table of ``pair_activity``, so no batch reads the log. A replayed batch is not
-    appended twice. Without a saved model nothing is predicted.
+    appended twice. If no model could be fitted, nothing is predicted.
     """
     spark = pairs.sparkSession
-    model = LinearModel.load(spark, model_dir)
+    model = load_model(spark, model_dir)
     table = StoredTable(spark, f"{output_dir}/table", PREDICTIONS)
 
     def score_batch(batch_id: int, batch: DataFrame) -> bool:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shoptrail.jobs.targeting import load_model, save_model
 from shoptrail.ml.linear import SVM_PENALTY, LinearModel, fit_logistic, fit_svm
 from tests.helpers import points_frame
 
@@ -87,8 +88,9 @@ def test_a_fit_needs_both_labels(spark):
         fit_on(spark, fit_svm, np.ones((2, 2)), [1, 1])
 
 
-def test_a_saved_model_loads_unchanged(spark, tmp_path):
-    model = LinearModel("logistic", (0.1, -1 / 3), 0.0, 0.5)
-    assert LinearModel.load(spark, str(tmp_path / "model")) is None
-    model.save(spark, str(tmp_path / "model"))
-    assert LinearModel.load(spark, str(tmp_path / "model")) == model
+@pytest.mark.parametrize("model", [LinearModel("logistic", (0.1, -1 / 3), 0.0, 0.5), None])
+def test_a_saved_model_loads_unchanged_and_is_not_overwritten(spark, tmp_path, model):
+    save_model(spark, model, str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == model
+    with pytest.raises(FileExistsError):
+        save_model(spark, model, str(tmp_path))

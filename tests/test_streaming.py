@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
+from shoptrail.jobs.targeting import save_model
 from shoptrail.ml.linear import LinearModel
 from shoptrail.queries import live
 from shoptrail.queries.features import PAIR_FEATURES_CONSTANT_FILL_SQL, pair_activity
@@ -65,7 +66,7 @@ def results(spark, awkward_dir, folder):
     profiles = read_table(spark, awkward_dir, "user_info")
     activity = materialize(pair_activity(spark, awkward_dir), "activity")
     model_dir = str(folder / "model")
-    MODEL.save(spark, model_dir)
+    save_model(spark, MODEL, model_dir)
     jobs = {
         "items": ("user_log", leaderboards.stream_hot_items),
         "first_action_items": ("user_log", leaderboards.stream_hot_items_first_action),
