@@ -66,6 +66,7 @@ _ARGUMENTS = {
     "--day": {"default": SALE_DAY, "help": "the day as MMDD (default %(default)s)"},
     "--top": {"type": int, "default": BOARD_SIZE, "help": "places on a board (default %(default)s)"},
     "--overwrite": {"action": "store_true", "help": "replace existing output"},
+    "--legacy": {"action": "store_true", "help": "reproduce the key collisions and item probe of legacy boards"},
     "--resume": {"action": "store_true", "help": "reuse the tables that an earlier run completed"},
     "--models": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "help": "default: all five"},
     "--offset": {"type": int, "default": 0, "help": "added to the batch's positions, to follow earlier exports"},
@@ -98,11 +99,11 @@ def sale_day_boards(spark: SparkSession, args: Namespace) -> DataFrame:
     return leaderboards.publish_sale_day_boards(spark, *paths, args.day, args.top, args.overwrite)
 
 
-@_command("log", "profiles", "items_dir", "merchants_dir", "--day", "--top")
+@_command("log", "profiles", "items_dir", "merchants_dir", "--day", "--top", "--legacy")
 def first_action_boards(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the boards that count one action per shopper and item, from raw exports."""
     paths = args.log, args.profiles, args.items_dir, args.merchants_dir
-    return leaderboards.publish_first_action_boards(spark, *paths, args.day, args.top)
+    return leaderboards.publish_first_action_boards(spark, *paths, args.day, args.top, args.legacy)
 
 
 @_command("log", "output_dir", "--day")
@@ -123,6 +124,13 @@ def buyer_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return demographics.report_buyer_counts(spark, args.log, args.profiles, args.day).orderBy("dimension", "code")
 
 
+@_command("train", "test", "profiles", "log", "data_dir", "--overwrite")
+def import_exports(spark: SparkSession, args: Namespace) -> None:
+    """Turn the four CSV exports into the folder of Parquet tables that the query command reads."""
+    exports = {"train_pairs": args.train, "test_pairs": args.test, "user_info": args.profiles, "user_log": args.log}
+    ingest.import_exports(spark, exports, args.data_dir, args.overwrite)
+
+
 @_command("log", "table_dir", "quarantine_dir")
 def ingest_log(spark: SparkSession, args: Namespace) -> None:
     """Load a raw log export into a typed table stored by day, and set bad lines aside."""
@@ -169,7 +177,7 @@ def compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
 def train_scorer(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the model behind target lists and live scoring."""
     train = pair_features(*_inputs(spark, args, "train", "profiles", "log"), fill="constant")
-    targeting.train_scoring_model(materialize(train, "train-features"), args.model_dir)
+    targeting.train_scoring_model(train, args.model_dir)
 
 
 @_command("test", "profiles", "log", "model_dir", "output_dir", "--overwrite")

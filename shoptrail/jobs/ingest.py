@@ -1,4 +1,6 @@
-"""Loading a raw log export into a typed table."""
+"""Loading raw exports into typed tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from pyspark.sql.types import StructType
 from shoptrail.concurrency import run_together
 from shoptrail.functions.days import is_calendar_day
 from shoptrail.operators.lines import LOG_HEADER, parse_log_lines, refused_lines
-from shoptrail.schemas import LOG_RECORD, STRING, USER_LOG, schema_of
+from shoptrail.schemas import LOG_RECORD, STRING, TABLES, USER_LOG, schema_of
+from shoptrail.sources.readers import read_input, read_lines, table_path
 from shoptrail.sources.writers import overwrite_output
 
 # The partition of rows whose day is missing or malformed. Such text is not safe to use as a folder name.
@@ -16,6 +19,17 @@ UNDATED = "undated"
 _STORED_LOG = StructType([*USER_LOG, *schema_of(day=STRING)])
 
 
+def import_exports(spark: SparkSession, exports: Mapping[str, str], data_dir: str, overwrite: bool = False) -> None:
+    """Turn CSV exports, given by table name, into the folder of Parquet tables that the queries read.
+
+    Every record is kept, with nulls for its unparsable fields. The log and the profiles are also stored as lines.
+    """
+    for table, path in exports.items():
+        overwrite_output(read_input(spark, path, TABLES[table]), overwrite).parquet(table_path(data_dir, table))
+        if (unparsed := f"{table}_lines") in TABLES:
+            overwrite_output(read_lines(spark, path, numbered=True), overwrite).parquet(table_path(data_dir, unparsed))
+
+
 def ingest_log(lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
     """Store the valid lines as typed rows partitioned by day, and the others in a quarantine with their reason.
 

@@ -63,19 +63,23 @@ def publish_first_action_boards(
     merchants_dir: str,
     day: str = SALE_DAY,
     k: int = BOARD_SIZE,
+    legacy: bool = False,
 ) -> DataFrame:
     """Write the first-action boards of items and of young shoppers' merchants as files of ``id<TAB>score`` lines.
 
     "First" follows the export's line order; headers and malformed lines are skipped. Existing output is
     replaced, so a rerun after a stop is safe, and the merchant board is written only once the item board has
-    succeeded. Returns both boards as read back from the files.
+    succeeded. ``legacy`` reproduces the key collisions and the item probe of boards published earlier. Returns
+    both boards as read back from the files.
     """
     lines = read_lines(spark, log_path, numbered=True)
-    items = leaderboards.hot_items_first_action(parse_log_lines(mentioning(lines, f",{day},")), day, k)
+    items = leaderboards.hot_items_first_action(parse_log_lines(mentioning(lines, f",{day},")), day, k, legacy)
     write_ranking_tsv(items, "item_id", items_dir, overwrite=True)
 
     profiles = parse_profile_lines(read_lines(spark, profiles_path), exact_code)
-    merchants = leaderboards.young_merchants_first_action(parse_log_lines(lines), profiles, k=k)
+    merchants = leaderboards.young_merchants_first_action(
+        parse_log_lines(lines), profiles, probe="item_id" if legacy else "user_id", k=k, legacy_key=legacy
+    )
     write_ranking_tsv(merchants, "seller_id", merchants_dir, overwrite=True)
     return _published_boards(spark, items_dir, merchants_dir, k)
 

@@ -93,7 +93,7 @@ def predict_repeat_buyers(
     """Build and save the features, rebalance the training side, fit the models and write their predictions.
 
     With ``resume``, the feature tables and the undersampled set that an earlier run completed are reused, so
-    the log is not read again. Otherwise all earlier output is replaced. Returns every model's predictions.
+    the log is not read again. Otherwise each output replaces its predecessor. Returns every model's predictions.
     """
     saved_features = [features_path(output_dir, source) for source in ("train", "test")]
     if resume and _finished_in_order(spark, *saved_features):

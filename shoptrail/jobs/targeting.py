@@ -9,8 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.ml.classifiers import score_pairs
-from shoptrail.ml.linear import LinearModel, fit_logistic
-from shoptrail.ml.sampling import class_sizes
+from shoptrail.ml.linear import LinearModel, MissingLabelError, fit_logistic
 from shoptrail.ml.vectors import labelled_points
 from shoptrail.operators.aggregates import count_by
 from shoptrail.operators.filters import drop_null_rows
@@ -37,8 +36,10 @@ def load_model(spark: SparkSession, model_dir: str) -> LinearModel | None:
 
 def train_scoring_model(train_features: DataFrame, model_dir: str) -> None:
     """Fit a class-balanced logistic model on all labelled pairs and save it. Without both labels there is none."""
-    has_both_labels = 0 not in class_sizes(train_features)
-    model = fit_logistic(labelled_points(train_features, MODEL_FEATURES)) if has_both_labels else None
+    try:
+        model = fit_logistic(labelled_points(train_features, MODEL_FEATURES))
+    except MissingLabelError:
+        model = None
     save_model(train_features.sparkSession, model, model_dir)
 
 

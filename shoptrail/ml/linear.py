@@ -33,12 +33,18 @@ MAX_PASSES = 100
 
 _STEP_LENGTHS = np.array([0, 16, 4, 2, 1, 1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 64, 1 / 1024])
 # Too small to move the logistic loss, but it keeps the weights finite where features are collinear.
-_NEGLIGIBLE_PENALTY = 1e-10
+_NEGLIGIBLE_PENALTY = 1e-15
+# Separable classes have no optimum, only ever larger weights. Their fit stops at this loss.
+_NEGLIGIBLE_LOSS = 1e-7
 
 # From margins and smoothing widths to each row's true loss, smoothed loss, duality gap, slope and curvature.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
+class MissingLabelError(ValueError):
+    """The training rows lack repeat buyers or one-time buyers."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """Fitted weights, and the value that they give the objective."""
@@ -163,7 +169,7 @@ def _balanced_rows(points: DataFrame) -> Iterator[tuple[DataFrame, np.ndarray]]:
             .collect()
         )
         if not summary or not summary[0]["positives"] or not summary[0]["negatives"]:
-            raise ValueError("A classifier needs training rows of both labels")
+            raise MissingLabelError("A classifier needs training rows of both labels")
         positive = F.col("label") == REPEAT_BUYER
         class_size = F.when(positive, summary[0]["positives"]).otherwise(summary[0]["negatives"])
         rows = distinct.select(
@@ -179,13 +185,16 @@ def _balanced_rows(points: DataFrame) -> Iterator[tuple[DataFrame, np.ndarray]]:
 def fit_logistic(points: DataFrame, tolerance: float = 1e-4, max_passes: int = MAX_PASSES) -> LinearModel:
     """Logistic regression without intercept or penalty on ``label`` and ``features``.
 
-    The objective is the average of the two labels' mean log losses, so the classes weigh the same.
+    The objective is the average of the two labels' mean log losses, so the classes weigh the same. The fit
+    stops within the relative ``tolerance`` of its minimum.
     """
     with _balanced_rows(points) as (rows, extents):
         search = _NewtonSearch(rows, extents > 0, _logistic_loss, _NEGLIGIBLE_PENALTY)
         for _ in range(max_passes):
+            if not search.advance() or search.objective <= _NEGLIGIBLE_LOSS:
+                break
             # One huge row can make the remaining gain look smaller than it is, by a factor up to its size.
-            if not search.advance() or min(search.decrement * extents.max(), search.objective) <= tolerance:
+            if search.decrement * extents.max() <= tolerance * search.objective:
                 break
         else:
             logger.warning("The logistic fit had not converged after %d passes", max_passes)

@@ -52,6 +52,18 @@ def _count_from_tallies(count: str) -> Column:
     return F.sum(indicator_weight(F.col("item_id").isNotNull(), F.col(count))).alias(count)
 
 
+def _shuffled_by_pair(actions: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Bring each pair's rows together in one shuffle, keeping only the ``wanted`` pairs if those are given.
+
+    Shuffling a pair's few narrow rows is cheaper than building, serializing and merging partial sets.
+    """
+    if wanted is None:
+        return actions.repartition(*PAIR)
+    if fits_broadcast(wanted):
+        return actions.join(F.broadcast(wanted), list(PAIR), "left_semi").repartition(*PAIR)
+    return actions.join(wanted, list(PAIR), "left_semi")
+
+
 def pair_activity(
     log: DataFrame,
     counts: Sequence[str] = ACTIVITY,
@@ -60,24 +72,21 @@ def pair_activity(
 ) -> DataFrame:
     """The chosen counts for every user and merchant that share a log row.
 
-    If only the pairs in the table ``needed`` matter and it is small, other pairs are dropped before the shuffle.
+    If a table of ``needed`` pairs is given, other pairs may be left out, which saves most of the work.
     """
-    actions = all_actions = pair_actions(log)
-    if needed is not None and fits_broadcast(wanted := needed.select(*PAIR).distinct()):
-        actions = actions.join(F.broadcast(wanted), list(PAIR), "left_semi")
+    actions = pair_actions(log)
     direct_counts = [_count_directly(count) for count in counts]
     if not DISTINCT_COUNTS.keys() & set(counts):
         return actions.groupBy(*PAIR).agg(*direct_counts)
 
-    def count_small(rows: DataFrame) -> DataFrame:
-        # Shuffling a pair's few narrow rows is cheaper than building, serializing and merging partial sets.
-        return rows.repartition(*PAIR).groupBy(*PAIR).agg(*direct_counts)
-
-    is_hot = hot_key_test(all_actions, PAIR, max_rows_in_sets)
+    is_hot = hot_key_test(actions, PAIR, max_rows_in_sets)
+    wanted = None if needed is None else needed.select(*PAIR).distinct()
+    small_pairs = _shuffled_by_pair(actions if is_hot is None else actions.where(~is_hot), wanted)
+    small_counts = small_pairs.groupBy(*PAIR).agg(*direct_counts)
     if is_hot is None:
-        return count_small(actions)
+        return small_counts
     tallies = _value_tallies(actions.where(is_hot), PAIR, list(DISTINCT_COUNTS.values()))
-    return union_all(count_small(actions.where(~is_hot)), tallies.groupBy(*PAIR).agg(*map(_count_from_tallies, counts)))
+    return union_all(small_counts, tallies.groupBy(*PAIR).agg(*map(_count_from_tallies, counts)))
 
 
 def merchant_activity(log: DataFrame) -> DataFrame:

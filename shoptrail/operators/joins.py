@@ -8,14 +8,15 @@ from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import PAIR
 
 
-def join_profiles(df: DataFrame, profiles: DataFrame) -> DataFrame:
+def join_profiles(df: DataFrame, profiles: DataFrame, distinct_users: bool = False) -> DataFrame:
     """Inner join on ``user_id``, adding the profile's other columns and ``n_profiles``.
 
     A row counts once for each profile row of its user. Equal profile rows are collapsed into the weight
-    ``n_profiles`` first, so a user who is frequent on both sides does not multiply out.
+    ``n_profiles`` first, so a user who is frequent on both sides does not multiply out. If ``df`` has
+    ``distinct_users``, there are no hot keys to look for.
     """
     weighted = profiles.groupBy(*profiles.columns).agg(F.count("*").alias("n_profiles"))
-    return lookup_join(df, weighted, ["user_id"])
+    return df.join(weighted, "user_id") if distinct_users else lookup_join(df, weighted, ["user_id"])
 
 
 def semi_join_cohort(log: DataFrame, cohort: DataFrame, probe: str = "user_id") -> DataFrame:

@@ -20,15 +20,19 @@ from shoptrail.operators.reshape import expand_rows
 from shoptrail.schemas import DEMOGRAPHICS
 
 
+def _buyer_profiles(log: DataFrame, profiles: DataFrame, day: str | None, by: Sequence[str] = ()) -> DataFrame:
+    return join_profiles(distinct_buyers(log, day, by), known_users_lenient(profiles), distinct_users=not by)
+
+
 def buyer_gender_share(log: DataFrame, profiles: DataFrame, day: str = SALE_DAY) -> DataFrame:
     """Female and male shares of the day's buyers."""
-    buyers = join_profiles(distinct_buyers(log, day), known_users_lenient(profiles))
+    buyers = _buyer_profiles(log, profiles, day)
     return share_by(buyers, "gender", (FEMALE, MALE), weight="n_profiles")
 
 
 def buyer_age_share(log: DataFrame, profiles: DataFrame, day: str = SALE_DAY) -> DataFrame:
     """Shares of the seven age bands among the day's buyers."""
-    buyers = join_profiles(distinct_buyers(log, day), known_users_lenient(profiles))
+    buyers = _buyer_profiles(log, profiles, day)
     return share_by(buyers, "age_range", AGE_BANDS, weight="n_profiles").withColumnRenamed("age_range", "age_band")
 
 
@@ -36,7 +40,7 @@ def buyer_shares(
     log: DataFrame, profiles: DataFrame, day: str | None = SALE_DAY, by: Sequence[str] = ()
 ) -> DataFrame:
     """Gender and age shares together: nine rows for each group of the log columns ``by``."""
-    buyers = join_profiles(distinct_buyers(log, day, by), known_users_lenient(profiles))
+    buyers = _buyer_profiles(log, profiles, day, by)
     domains = {"gender": GENDER_NAMES, "age": AGE_BANDS}
     return bucket_shares(buyers.withColumnRenamed("age_range", "age"), domains, by, weight="n_profiles")
 
@@ -53,7 +57,8 @@ def daily_buyer_shares(log: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def count_known_users(users: DataFrame, profiles: DataFrame, *columns: str, name: str = "count") -> DataFrame:
     """Count distinct users of known age and gender by the given profile columns."""
-    return count_by(join_profiles(users, known_users_strict(profiles)), *columns, weight="n_profiles", name=name)
+    known = join_profiles(users, known_users_strict(profiles), distinct_users=True)
+    return count_by(known, *columns, weight="n_profiles", name=name)
 
 
 def buyer_gender_counts(log: DataFrame, profiles: DataFrame, day: str = SALE_DAY) -> DataFrame:

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs import repeat_buyers, targeting
 from shoptrail.ml.classifiers import MODELS
-from shoptrail.ml.linear import LinearModel, fit_logistic, fit_svm
-from shoptrail.ml.sampling import class_sizes
+from shoptrail.ml.linear import LinearModel, MissingLabelError, fit_logistic, fit_svm
 from shoptrail.ml.vectors import labelled_points
 from shoptrail.operators.reshape import small_table
 from shoptrail.plans.features import split_sources
 from shoptrail.queries.feature_tables import INPUTS, all_features, stored_train_features, train_features
 from shoptrail.schemas import DOUBLE, MODEL_FEATURES, STRING, schema_of
-from shoptrail.sources.readers import read_table, table_path
+from shoptrail.sources.readers import table_path
 from shoptrail.sources.workspace import materialize, new_folder
 
 
@@ -67,10 +66,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weights(spark: SparkSession, data_dir: str, fit: Callable[[DataFrame], LinearModel]) -> DataFrame:
-    rows = []
-    if 0 not in class_sizes(read_table(spark, data_dir, "train_pairs")):
+    try:
         model = fit(labelled_points(train_features(spark, data_dir), MODEL_FEATURES))
         rows = [(name, weight, model.objective) for name, weight in zip(MODEL_FEATURES, model.weights)]
+    except MissingLabelError:
+        rows = []
     return small_table(spark, rows, schema_of(feature=STRING, weight=DOUBLE, objective=DOUBLE))
 
 

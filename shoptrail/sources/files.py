@@ -50,6 +50,7 @@ class Folder:
             raise FileExistsError(target.toString())
 
     def remove(self, name: str) -> None:
+        """Delete an entry. Only its writer should do so."""
         self._file_system.delete(self._entry(name), True)
 
     def _entry(self, name: str):

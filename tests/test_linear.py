@@ -77,6 +77,14 @@ def test_separable_classes_get_finite_weights_and_almost_no_loss(spark):
     assert np.isfinite(model.weights).all() and model.objective < 0.001
 
 
+def test_nearly_separable_classes_are_fitted_to_the_same_relative_accuracy(spark):
+    matrix = np.random.default_rng(10).integers(1, 200, (2_000, 2)) + [0.5, 0]
+    labels = matrix[:, 0] > matrix[:, 1]
+    matrix[0], labels[0] = 0, True
+    unavoidable = np.log(2) / labels.sum() / 2
+    assert fit_on(spark, fit_logistic, matrix, labels).objective == pytest.approx(unavoidable, rel=1e-4)
+
+
 def test_features_that_are_all_zero_give_zero_weights(spark):
     for fit, objective in ((fit_logistic, np.log(2)), (fit_svm, 1)):
         model = fit_on(spark, fit, np.zeros((3, 2)), [1, 0, 0])

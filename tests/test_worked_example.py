@@ -9,6 +9,7 @@ from shoptrail.jobs.demographics import report_buyer_counts, report_buyer_shares
 from shoptrail.jobs.features import load_features
 from shoptrail.jobs.ingest import read_ingested_log
 from shoptrail.plans import leaderboards
+from shoptrail.queries.catalog import QUERIES
 from shoptrail.schemas import USER_INFO, USER_LOG
 from shoptrail.sources.readers import read_input
 from tests import marketplaces
@@ -71,6 +72,21 @@ def test_legacy_options_reproduce_the_collision_and_the_item_probe(spark, export
     assert rows_of(leaderboards.young_merchants_first_action(log, profiles, probe="item_id")) == [(1, 200, 7)]
 
 
+def test_legacy_boards_can_be_published(board_arguments, tmp_path):
+    main(["first-action-boards", *board_arguments, "--legacy"])
+    assert lines_in(tmp_path / "items") == ["3\t5", "23\t4", "24\t4", "25\t4"]
+    assert lines_in(tmp_path / "merchants") == ["200\t7"]
+
+
+def test_imported_exports_serve_the_queries(spark, exports, tmp_path):
+    tables = str(tmp_path / "tables")
+    main(["import-exports", *exports.values(), tables])
+    assert rows_of(QUERIES["young_merchants"](spark, tables)) == [(1, 100, 5), (2, 200, 4), (3, 300, 0)]
+    assert rows_of(QUERIES["class_balance"](spark, tables)) == [(0, 4, 5, 0.8), (1, 1, 5, 0.2)]
+    refused = QUERIES["rejected_lines"](spark, tables).where("reason <> 'header'")
+    assert rows_of(refused.select("line_no", "line")) == [(6, "5,3,"), (17, "2,26,5,300,8,1111,")]
+
+
 def test_shares_keep_a_blank_age_in_the_total(spark, exports):
     shares = report_buyer_shares(spark, exports["log"], exports["profiles"]).collect()
     expected = {"female": 4, "male": 3, "<18": 0, "18-24": 1, "25-29": 1, "30-34": 1, "35-39": 0, "40-49": 1, ">=50": 2}
