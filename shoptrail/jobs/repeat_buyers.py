@@ -33,45 +33,53 @@ def _rebalance(train: DataFrame, output_dir: str, sampler: Sampler) -> DataFrame
     return spread_features(save_oversampled(train, svm_smote, f"{output_dir}/oversampled"))
 
 
-def train_models(
-    train: DataFrame, output_dir: str, models: Mapping[str, Recipe] = MODELS, undersampled: DataFrame | None = None
-) -> dict[str, Classifier | None]:
-    """Rebalance the stored feature table ``train`` once per sampler, and fit the models side by side.
+def _fit_and_apply(
+    train: DataFrame,
+    apply: Callable[[str, Classifier | None], DataFrame],
+    output_dir: str,
+    models: Mapping[str, Recipe],
+    undersampled: DataFrame | None = None,
+) -> DataFrame:
+    """Rebalance once per sampler, fit the models side by side, and hand each to ``apply`` as soon as it is ready.
 
-    Pass ``undersampled`` to reuse a saved set. Unless both labels occur, every model is None.
+    Unless both labels occur, every model is None. The results are stacked under a ``model`` column.
     """
     spark = train.sparkSession
 
-    def fit_on(sampler: Sampler) -> dict[str, Classifier | None]:
+    def run_sampler(sampler: Sampler) -> DataFrame:
         reusable = sampler == "undersample" and undersampled is not None
         balanced = undersampled if reusable else _rebalance(train, output_dir, sampler)
+        has_both_labels = 0 not in class_sizes(balanced)
+
+        def run_model(name: str) -> DataFrame:
+            model = models[name].fit(balanced) if has_both_labels else None
+            return apply(name, model).select(F.lit(name).alias("model"), "*")
+
         names = [name for name, recipe in models.items() if recipe.sampler == sampler]
-        if 0 in class_sizes(balanced):
-            return dict.fromkeys(names)
-        return dict(zip(names, run_together(spark, [partial(models[name].fit, balanced) for name in names])))
+        return union_all(*run_together(spark, [partial(run_model, name) for name in names]))
 
-    samplers = list(dict.fromkeys(recipe.sampler for recipe in models.values()))
-    fitted = dict(zip(samplers, run_together(spark, [partial(fit_on, sampler) for sampler in samplers])))
-    return {name: fitted[recipe.sampler][name] for name, recipe in models.items()}
+    samplers = dict.fromkeys(recipe.sampler for recipe in models.values())
+    return union_all(*run_together(spark, [partial(run_sampler, sampler) for sampler in samplers]))
 
 
-def _for_each_model(
-    spark: SparkSession, fitted: Mapping[str, Classifier | None], step: Callable[[str, Classifier | None], DataFrame]
+def train_and_predict(
+    train: DataFrame,
+    test: DataFrame,
+    output_dir: str,
+    models: Mapping[str, Recipe] = MODELS,
+    undersampled: DataFrame | None = None,
 ) -> DataFrame:
-    """Run ``step`` for all models side by side, and stack the results under a ``model`` column."""
-    results = run_together(spark, [partial(step, name, model) for name, model in fitted.items()])
-    return union_all(*(rows.select(F.lit(name).alias("model"), "*") for name, rows in zip(fitted, results)))
-
+    """From stored feature tables, train each model and write ``predictions/<model>``, replacing earlier output.
 
-def save_predictions(fitted: Mapping[str, Classifier | None], test: DataFrame, output_dir: str) -> DataFrame:
-    """Score the test features with each model and write ``predictions/<model>``, replacing earlier output."""
+    Only the training side is rebalanced; pass ``undersampled`` to reuse a saved set. Returns all predictions.
+    """
 
     def predict(name: str, model: Classifier | None) -> DataFrame:
         scored = materialize(score_pairs(model, test), "scores")
         write_predictions(scored, f"{output_dir}/predictions/{name}", overwrite=True)
         return scored
 
-    return _for_each_model(test.sparkSession, fitted, predict)
+    return _fit_and_apply(train, predict, output_dir, models, undersampled)
 
 
 def _finished_in_order(spark: SparkSession, *paths: str) -> bool:
@@ -100,13 +108,13 @@ def predict_repeat_buyers(
         logger.info("Resuming from the features in %s", output_dir)
     else:
         save_features(spark, train_path, test_path, profiles_path, log_path, output_dir)
-    train, test = load_features(spark, output_dir)
+    # Both tables are read many times from here on, which is far cheaper from Parquet than from CSV.
+    train, test = (materialize(saved, "features") for saved in load_features(spark, output_dir))
 
     undersampled, sample_dir = None, f"{output_dir}/undersampled"
     if resume and _finished_in_order(spark, *saved_features, f"{sample_dir}/rows", f"{sample_dir}/class_sizes"):
         undersampled = load_undersampled(spark, sample_dir)
-    fitted = train_models(materialize(train, "train"), output_dir, models, undersampled)
-    return save_predictions(fitted, test, output_dir)
+    return train_and_predict(train, test, output_dir, models, undersampled)
 
 
 def compare_models(features: DataFrame, output_dir: str, models: Mapping[str, Recipe] = MODELS) -> DataFrame:
@@ -114,7 +122,6 @@ def compare_models(features: DataFrame, output_dir: str, models: Mapping[str, Re
 
     Only the training side is rebalanced. Returns each held-out pair's scores beside its model's ``auc``.
     """
-    spark = features.sparkSession
     train, held_out = holdout_split(features)
     metrics = {}
 
@@ -123,15 +130,18 @@ def compare_models(features: DataFrame, output_dir: str, models: Mapping[str, Re
         metrics[name] = evaluate(scored)
         return scored.withColumn("auc", F.lit(metrics[name].auc).cast(DOUBLE))
 
-    scores = _for_each_model(spark, train_models(train, output_dir, models), assess)
-    report = small_table(spark, [(name, *metrics[name]) for name in models], METRICS)
+    scores = _fit_and_apply(train, assess, output_dir, models)
+    report = small_table(features.sparkSession, [(name, *metrics[name]) for name in models], METRICS)
     write_csv(report, f"{output_dir}/metrics", overwrite=True)
     return scores
 
 
 def forest_feature_importance(features: DataFrame, output_dir: str) -> DataFrame:
     """Each feature's share of the impurity that the undersampled forest removes, with its ``place``."""
-    forest = train_models(features, output_dir, {"forest": MODELS["forest"]})["forest"]
-    shares = [] if forest is None else forest.stages[-1].featureImportances.toArray().tolist()
-    table = small_table(features.sparkSession, list(zip(MODEL_FEATURES, shares)), IMPORTANCES)
-    return top_k(table, "importance", "feature", len(MODEL_FEATURES))
+
+    def importances(_name: str, forest: Classifier | None) -> DataFrame:
+        shares = [] if forest is None else forest.stages[-1].featureImportances.toArray().tolist()
+        return small_table(features.sparkSession, list(zip(MODEL_FEATURES, shares)), IMPORTANCES)
+
+    table = _fit_and_apply(features, importances, output_dir, {"forest": MODELS["forest"]})
+    return top_k(table.drop("model"), "importance", "feature", len(MODEL_FEATURES))

@@ -25,8 +25,7 @@ def predict_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predict_with(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     train, test = split_sources(materialize(all_features(spark, data_dir), "features"))
     output_dir = new_folder(spark, "repeat-buyers")
-    fitted = repeat_buyers.train_models(train, output_dir, {model: MODELS[model]})
-    return repeat_buyers.save_predictions(fitted, test, output_dir).drop("model")
+    return repeat_buyers.train_and_predict(train, test, output_dir, {model: MODELS[model]}).drop("model")
 
 
 def repeat_buyers_forest(spark: SparkSession, data_dir: str) -> DataFrame:
