@@ -33,7 +33,8 @@ _MISSING = {name: MISSING_FEATURES[name] for name in MODEL_FEATURES}
 
 def _fit_weighted(estimator: Estimator, rows: DataFrame, assembler: VectorAssembler, min_rows_per_task: int) -> Model:
     """Fit on a checkpoint, so that neither an iteration nor a lost executor recomputes the training set."""
-    vectors = assembler.transform(spread_evenly(rows, min_rows_per_task))
+    # Bucketizer marks its output as categorical. Without that mark, trees split the bins in their order.
+    vectors = assembler.transform(spread_evenly(rows, min_rows_per_task)).withMetadata("features", {})
     return estimator.setWeightCol("weight").fit(checkpoint(vectors.select("label", "weight", "features")))
 
 

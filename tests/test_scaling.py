@@ -72,6 +72,18 @@ def test_activity_is_the_same_whichever_pairs_count_as_hot(spark, awkward_dir, m
     assert_same_rows(activity.toArrow(), run_sql(awkward_dir, PAIR_ACTIVITY_SQL))
 
 
+@pytest.mark.parametrize("name", ["item_ranking", "assemble_features"])
+def test_results_survive_the_loss_of_all_shuffle_output_and_cached_blocks(spark, awkward_dir, name):
+    with settings(spark, NO_BROADCAST):
+        result = QUERIES[name](spark, awkward_dir)
+        before = rows_of(result)
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        assert rows_of(result) == before != []
+
+
 def test_the_item_board_reads_three_columns_of_one_day_and_never_sorts_them_all(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         plan = plan_of(QUERIES["hot_items"](spark, sample_dir))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.ml.classifiers import random_forest, score_pairs
+from shoptrail.ml.classifiers import gradient_boosted_trees, random_forest, score_pairs
 from shoptrail.ml.training_sets import BINS, fit_bins, weighted_rows
 from shoptrail.schemas import MODEL_FEATURES
 from tests.helpers import rows_of
@@ -33,3 +33,10 @@ def test_a_forest_does_not_depend_on_storage(train):
     scores = rows_of(score_pairs(first, train))
     assert len(scores) == 3_200 and len({score for *_, score in scores}) > 1
     assert [row[-1] for row in rows_of(score_pairs(second, train))] == pytest.approx([row[-1] for row in scores])
+
+
+@pytest.mark.parametrize("fit", [random_forest, gradient_boosted_trees])
+def test_trees_split_bins_by_threshold_even_with_fewer_rows_than_bins(train, fit):
+    model = fit(train.where("id < 2 OR id BETWEEN 99 AND 101"), trees=5, depth=2)
+    splits = [line for line in model.stages[-1].toDebugString.splitlines() if "If (" in line]
+    assert splits and all("<=" in split for split in splits)
