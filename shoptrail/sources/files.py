@@ -15,6 +15,10 @@ class Folder:
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme that Spark would assume for it."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
