@@ -44,3 +44,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct, in which their names cannot clash with an operator's own."""
     return F.struct(df["*"])
+
+
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """The two columns that tasks work on: ``doc_id`` as a long, and ``text`` as valid UTF-8 that is never null."""
+    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import exact_dedup, mixing, sharding, url_filter
+from shoptrail.llm import exact_dedup, language, mixing, near_dedup, packing, quality, sharding, token_files, url_filter
 from shoptrail.llm.columns import text_or_empty
+from shoptrail.llm.minhash import MinHash
+from shoptrail.llm.sampling import in_fold
+from shoptrail.llm.tokenizing import tokenize, tokenizer_file
 from shoptrail.llm.url_filter import ALLOW, BLOCK, Rule
 from shoptrail.sources.readers import table_path
 from shoptrail.sources.workspace import new_folder
 
+VOCABULARY = "word_bpe_49k.json"
 N_SHARDS = 64
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -29,6 +33,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cycling_weights(docs), max_epochs=3).report()
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, with id 1 ending each document, and list from them its place and checksum."""
+    path = new_folder(spark, "token-files")
+    token_files.write_token_files(tokenize(read_corpus(spark, data_dir), tokenizer_file(VOCABULARY), end_id=1), path)
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -41,6 +53,19 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_exact_duplicates(read_corpus(spark, data_dir), keep="largest")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, under a model that never saw the held-out quarter."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(2, n_folds=4)
+    predicted = language.identify_language(docs, language.fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with id 0 ending each document."""
+    pieces = packing.cut_pieces(tokenize(read_corpus(spark, data_dir), tokenizer_file(VOCABULARY), end_id=0))
+    return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as 64 shards, and list from the files each document's shard, size and checksum."""
     table = sharding.ShardTable.build(range(N_SHARDS))
@@ -51,7 +76,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity in three-word shingles. The smallest id stays."""
+    return near_dedup.find_near_duplicates(read_corpus(spark, data_dir), MinHash(shingle_words=3, threshold=0.85))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, or else by trees that learned the shape of spam hosts' URLs."""
     pages = read_corpus(spark, data_dir, "pages")
     return url_filter.judge_urls(pages, URL_RULES, url_filter.fit_url_model(url_filter.label_by_host_words(pages)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, good from 0.3 up, by neighbours that never come from the held-out fifth."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(0, n_folds=5)
+    model = quality.fit_quality_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
