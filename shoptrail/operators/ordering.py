@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from shoptrail.functions.arrays import constant
+from shoptrail.operators.ranges import Splitters, sample_splitters
+from shoptrail.operators.reshape import small_table
 from shoptrail.sources.workspace import checkpoint, materialize
 
-# A forward fill works on blocks of 2**14 consecutive positions, so no window holds more rows than that.
-BLOCK_BITS = 14
+# A forward fill does not cut a table into ranges of fewer rows than this.
+MIN_ROWS_PER_FILL = 2**14
 
 # monotonically_increasing_id keeps a row's index within its partition in the low 33 bits.
 _INDEX_BITS = 33
@@ -43,44 +46,50 @@ def forward_fill(
     order: str = "row_id",
     within: Sequence[str] = (),
     positions: DataFrame | None = None,
-    block_bits: int = BLOCK_BITS,
+    min_rows_per_range: int = MIN_ROWS_PER_FILL,
 ) -> DataFrame:
     """Replace each null in ``columns`` with the nearest earlier value. Leading nulls stay.
 
-    ``order`` is an integer position, unique within each group of the non-null ``within`` columns. Rows are
-    filled inside blocks of consecutive positions. What a block inherits from earlier ones is the same problem
-    on a table of one row per block, so the step repeats until one block is left: three levels cover four
-    trillion positions.
+    ``order`` is a position, unique within each group of the non-null ``within`` columns. Sampled splitters cut the
+    rows into ranges of equal size, however the positions are spaced. Each range is filled on its own, and starts from
+    one row of values that the ranges before it hand on.
 
-    This reads ``df`` three times. If it is costly to compute, pass a stored table with the same ``order`` values
-    as ``positions``, and ``df`` is computed only once.
+    This reads ``df`` several times. If it is costly to compute, pass a stored table with the same ``within`` and
+    ``order`` values as ``positions``, and ``df`` is computed only once.
     """
-
-    def with_earlier_values(rows: DataFrame, position: str, low: int, high: int, level: int) -> DataFrame:
-        block = f"_block{level}"
-        first_block = low >> block_bits
-        last_block = (high >> block_bits) - first_block
-        rows = rows.withColumn(block, F.shiftright(position, block_bits) - first_block)
-        before = Window.partitionBy(*within, block).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        local = rows.withColumns({f"_earlier_{c}": F.last(c, ignorenulls=True).over(before) for c in columns})
-        if last_block == 0:
-            return local
-
-        block_ends = rows.groupBy(*within, block).agg(
-            *(F.max_by(c, F.when(F.col(c).isNotNull(), F.col(position))).alias(c) for c in columns)
-        )
-        inherited = with_earlier_values(block_ends, block, 0, last_block, level + 1).select(
-            *within, block, *(F.col(f"_earlier_{c}").alias(f"_inherited_{c}") for c in columns)
-        )
-        return local.join(inherited, [*within, block], "left").withColumns(
-            {f"_earlier_{c}": F.coalesce(f"_earlier_{c}", f"_inherited_{c}") for c in columns}
-        )
-
-    lowest, highest = position_range(df if positions is None else positions, order)
-    if positions is not None and lowest >> block_bits != highest >> block_bits:
+    key = F.struct(*within, order)
+    splitters = sample_splitters(df if positions is None else positions, key, min_rows_per_range=min_rows_per_range)
+    if positions is not None and splitters.count:
         df = materialize(df, "unfilled")
-    annotated = with_earlier_values(df, order, lowest, highest, level=0)
-    return annotated.withColumns({c: F.coalesce(c, f"_earlier_{c}") for c in columns}).select(df.columns)
+    ranged = df.withColumn("_range", splitters.range_of(key))
+    so_far = Window.partitionBy("_range", *within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = ranged.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    if splitters.count:
+        inherited = F.broadcast(_inherited_values(ranged, columns, order, within, splitters))
+        joined = filled.join(inherited, ["_range", *within], "left")
+        filled = joined.withColumns({name: F.coalesce(name, f"_inherited_{name}") for name in columns})
+    return filled.select(df.columns)
+
+
+def _inherited_values(
+    ranged: DataFrame, columns: Sequence[str], order: str, within: Sequence[str], splitters: Splitters
+) -> DataFrame:
+    """One row for each range but the first: the last values before it, of the group that runs on into it."""
+    last_key = splitters.last_key(F.col("_range"))
+    last_group = ranged.where(last_key.isNotNull())
+    for name in within:
+        last_group = last_group.where(F.col(name) == last_key[name])
+    ends = last_group.groupBy((F.col("_range") + 1).alias("_range"), *within).agg(
+        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias(f"_inherited_{name}") for name in columns)
+    )
+
+    def hand_on(earlier: dict, later: dict) -> dict:
+        if any(earlier[name] != later[name] for name in within):
+            return later
+        return earlier | {name: value for name, value in later.items() if value is not None}
+
+    handed_on = accumulate(ends.toArrow().sort_by("_range").to_pylist(), hand_on)
+    return small_table(ranged.sparkSession, [tuple(row.values()) for row in handed_on], ends.schema)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -95,4 +104,4 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     sizes = dict(pinned.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     index_in_partition = F.col(name).bitwiseAND(2**_INDEX_BITS - 1)
-    return pinned.withColumn(name, F.get(F.lit(list(starts)), partition) + index_in_partition)
+    return pinned.withColumn(name, F.get(constant(list(starts), "array<bigint>"), partition) + index_in_partition)

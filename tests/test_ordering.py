@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ordering import forward_fill, keep_first, number_rows
 from shoptrail.operators.ranking import sort_descending
-from tests.helpers import NO_COALESCING, frame, rows_of, settings
+from tests.helpers import NO_COALESCING, frame, plan_of, rows_of, settings
 
 SERIES = "row_id long, source string, a long, b string"
 
@@ -25,7 +25,7 @@ def filled_by_loop(rows):
 
 
 @pytest.mark.parametrize("stored_positions", [False, True])
-def test_forward_fill_carries_values_over_many_empty_blocks(spark, stored_positions):
+def test_forward_fill_carries_values_over_many_empty_ranges(spark, stored_positions):
     rng = random.Random(3)
     rows = [
         (row_id, rng.choice("xy"), row_id if rng.random() < 0.02 else None, "b" * rng.randrange(3) or None)
@@ -33,10 +33,20 @@ def test_forward_fill_carries_values_over_many_empty_blocks(spark, stored_positi
     ]
     table = frame(spark, rows, SERIES).repartition(5)
     positions = table if stored_positions else None
-    filled = forward_fill(table, ["a", "b"], within=["source"], positions=positions, block_bits=4)
+    filled = forward_fill(table, ["a", "b"], within=["source"], positions=positions, min_rows_per_range=32)
     assert rows_of(filled) == filled_by_loop(rows)
 
 
+def test_forward_fill_costs_the_same_however_far_apart_the_positions_are(spark):
+    def filled(gap):
+        table = spark.range(3_000).selectExpr(f"id * {gap} AS row_id", "id", "IF(id % 700 = 5, id, NULL) AS a")
+        return forward_fill(table, ["a"], min_rows_per_range=100).drop("row_id")
+
+    dense, sparse = filled(1), filled(2**33)
+    assert plan_of(dense).count("Exchange hashpartitioning") == plan_of(sparse).count("Exchange hashpartitioning") == 1
+    assert rows_of(dense) == rows_of(sparse) == [(i, None if i < 5 else i - (i - 5) % 700) for i in range(3_000)]
+
+
 @hypothesis_settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(st.integers(-(2**63), 2**63 - 1), st.none() | st.integers(0, 9), max_size=30))
 def test_forward_fill_takes_any_positions(spark, values):
