@@ -1,15 +1,16 @@
 """Readers for the inputs, which come as Parquet tables or as headed CSV exports."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.arrays import constant
 from shoptrail.operators.lines import drop_header, parse_csv
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.ranges import Splitters
 from shoptrail.schemas import LINES, POSITIONS, TABLES, without
 from shoptrail.sources.workspace import materialize
 
-_SPLIT = ("file_path", "file_block_start", "file_block_length")
+_SPLIT = ("file_path", "file_block_start")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -35,23 +36,24 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``line_no`` and ``line``, numbered from 1 through the files in order of their paths.
 
-    A first pass counts the lines of each file split, and the running total over that table of one row per
-    split gives each its starting number. The lines themselves are neither sorted nor shuffled.
+    The files are read once, into a stored table that tags the lines of each file split with consecutive numbers. A
+    line's number is its tag plus one offset per split, so the lines are neither sorted nor shuffled.
     """
     tagged = spark.read.text(path).select(
         F.col("value").alias("line"),
         *(F.col(f"_metadata.{name}") for name in _SPLIT),
         F.monotonically_increasing_id().alias("tag"),
     )
-    splits = tagged.groupBy(*_SPLIT).agg(F.min("tag").alias("first_tag"), F.count("*").alias("size"))
-    starts = splits.withColumn("start", F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("size") + 1)
+    stored = materialize(tagged, "lines")
 
-    index = F.col("tag") - F.col("first_tag")
-    line_no = F.when(index.between(0, F.col("size") - 1), F.col("start") + index).otherwise(
-        F.raise_error(f"{path} changed, or was split differently, while its lines were being numbered")
-    )
-    located = lookup_join(tagged, materialize(starts, "line-starts"), _SPLIT, "left")
-    return located.select(line_no.alias("line_no"), "line")
+    offsets, n_lines = {}, 0
+    for *_, last_tag, size in sorted(stored.groupBy(*_SPLIT).agg(F.max("tag"), F.count("*")).collect()):
+        n_lines += size
+        offsets[last_tag] = n_lines - last_tag
+    last_tags = sorted(offsets)
+    split = Splitters(constant(last_tags, "array<bigint>"), len(last_tags)).range_of(F.col("tag"))
+    offset = F.get(constant([offsets[tag] for tag in last_tags], "array<bigint>"), split)
+    return stored.select((F.col("tag") + offset).alias("line_no"), "line")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -73,7 +75,7 @@ def _holds_parquet(spark: SparkSession, path: str) -> bool:
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read a raw export, kept either as text files or as a Parquet table of ``line_no`` and ``line``.
 
-    Numbering text costs one more pass, so ``line_no`` is there only if it is asked for.
+    Numbering text costs a stored copy, so ``line_no`` is there only if it is asked for.
     """
     if _holds_parquet(spark, path):
         lines = spark.read.schema(LINES).parquet(path)

@@ -11,7 +11,7 @@ from shoptrail.schemas import TEST_PAIRS, USER_INFO, USER_LOG
 from shoptrail.sources.readers import read_input, scan_csv, scan_csv_inferred, scan_numbered_lines
 from shoptrail.sources.workspace import materialize, shared_folder
 from shoptrail.sources.writers import write_predictions
-from tests.helpers import NO_COALESCING, frame, lines_in, rows_of, settings
+from tests.helpers import NO_BROADCAST, NO_COALESCING, frame, lines_in, plan_of, rows_of, settings
 
 
 def test_lines_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path):
@@ -24,12 +24,14 @@ def test_lines_are_numbered_in_file_order_across_files_and_splits(spark, tmp_pat
         assert rows_of(scan_numbered_lines(spark, str(tmp_path))) == list(enumerate(lines, start=1))
 
 
-def test_numbering_fails_rather_than_guess_if_the_splits_change(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("line\n" * 500)
-    numbered = scan_numbered_lines(spark, str(tmp_path))
-    smaller_splits = {"spark.sql.files.maxPartitionBytes": 700}
-    with settings(spark, smaller_splits), pytest.raises(Exception, match="split differently"):
-        numbered.collect()
+def test_numbers_stay_right_if_the_splits_change_and_lines_are_never_shuffled(spark, tmp_path):
+    lines = [f"line {index}" for index in range(500)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with settings(spark, NO_BROADCAST | {"spark.sql.files.maxPartitionBytes": 1_100}):
+        numbered = scan_numbered_lines(spark, str(tmp_path))
+    with settings(spark, NO_BROADCAST | {"spark.sql.files.maxPartitionBytes": 700}):
+        assert rows_of(numbered) == list(enumerate(lines, start=1))
+        assert "Exchange" not in plan_of(numbered) and plan_of(numbered).count("FileScan") == 1
 
 
 def test_declared_and_inferred_csv(spark, tmp_path):
