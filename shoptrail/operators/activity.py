@@ -1,8 +1,8 @@
 """The eight counts that describe how much shoppers did at a merchant.
 
-Three of them are distinct counts, which are computed in one of two ways. A key with few rows is shuffled once
-and counted from small sets. A key that may be huge is first grouped together with each value to be counted,
-which spreads it over all tasks, and those groups are then counted; that shuffles three times as much.
+Three of them are distinct counts. Rows are first grouped by key together with each value to be counted, which spreads
+even a crawler over all tasks, and those groups are then counted per key. Both steps combine rows before their shuffle,
+and the log is read once.
 """
 
 from collections.abc import Sequence
@@ -13,27 +13,22 @@ from pyspark.sql import functions as F
 from shoptrail.codes import CART, CLICK, FAVOURITE, PURCHASE
 from shoptrail.functions.numbers import indicator_weight
 from shoptrail.operators.filters import drop_null_rows
-from shoptrail.operators.reshape import union_all
-from shoptrail.operators.skew import fits_broadcast, hot_key_test
+from shoptrail.operators.skew import fits_broadcast
 from shoptrail.schemas import ACTIVITY, PAIR
+from shoptrail.sources.workspace import materialize
 
 # Counts of the distinct values of a log column.
 DISTINCT_COUNTS = {"unique_item_ids": "item_id", "categories": "cat_id", "browse_days": "time_stamp"}
 # Counts of the rows with one action. Like total_logs, they count only rows that name an item.
 ACTION_COUNTS = {"one_clicks": CLICK, "shopping_carts": CART, "purchase_times": PURCHASE, "favourite_times": FAVOURITE}
 
-# A pair with more log rows than about this many is not counted from sets.
-MAX_ROWS_IN_SETS = 10_000
-
 
 def pair_actions(log: DataFrame) -> DataFrame:
     """The log rows that belong to a pair, with the seller under its name in the pair tables."""
     return drop_null_rows(log.withColumnRenamed("seller_id", "merchant_id"), PAIR)
 
 
-def _count_directly(count: str) -> Column:
-    if count in DISTINCT_COUNTS:
-        return F.size(F.collect_set(DISTINCT_COUNTS[count])).cast("long").alias(count)
+def _count_rows(count: str) -> Column:
     if count in ACTION_COUNTS:
         return F.count(F.when(F.col("action_type") == ACTION_COUNTS[count], F.col("item_id"))).alias(count)
     return F.count("item_id").alias(count)
@@ -52,41 +47,24 @@ def _count_from_tallies(count: str) -> Column:
     return F.sum(indicator_weight(F.col("item_id").isNotNull(), F.col(count))).alias(count)
 
 
-def _shuffled_by_pair(actions: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """Bring each pair's rows together in one shuffle, keeping only the ``wanted`` pairs if those are given.
+def _of_pairs(actions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The actions of the given pairs.
 
-    Shuffling a pair's few narrow rows is cheaper than building, serializing and merging partial sets.
+    Pairs too many to broadcast are stored first. Both sides of the join are then plain shuffles, which is what lets
+    adaptive execution split a hot pair's actions over many tasks.
     """
-    if wanted is None:
-        return actions.repartition(*PAIR)
-    if fits_broadcast(wanted):
-        return actions.join(F.broadcast(wanted), list(PAIR), "left_semi").repartition(*PAIR)
+    keys = pairs.select(*PAIR).distinct()
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else materialize(keys, "needed-pairs")
     return actions.join(wanted, list(PAIR), "left_semi")
 
 
-def pair_activity(
-    log: DataFrame,
-    counts: Sequence[str] = ACTIVITY,
-    needed: DataFrame | None = None,
-    max_rows_in_sets: int = MAX_ROWS_IN_SETS,
-) -> DataFrame:
-    """The chosen counts for every user and merchant that share a log row.
-
-    If a table of ``needed`` pairs is given, other pairs may be left out, which saves most of the work.
-    """
-    actions = pair_actions(log)
-    direct_counts = [_count_directly(count) for count in counts]
+def pair_activity(log: DataFrame, counts: Sequence[str] = ACTIVITY, needed: DataFrame | None = None) -> DataFrame:
+    """The chosen counts for every user and merchant that share a log row, or only for the ``needed`` pairs."""
+    actions = pair_actions(log) if needed is None else _of_pairs(pair_actions(log), needed)
     if not DISTINCT_COUNTS.keys() & set(counts):
-        return actions.groupBy(*PAIR).agg(*direct_counts)
-
-    is_hot = hot_key_test(actions, PAIR, max_rows_in_sets)
-    wanted = None if needed is None else needed.select(*PAIR).distinct()
-    small_pairs = _shuffled_by_pair(actions if is_hot is None else actions.where(~is_hot), wanted)
-    small_counts = small_pairs.groupBy(*PAIR).agg(*direct_counts)
-    if is_hot is None:
-        return small_counts
-    tallies = _value_tallies(actions.where(is_hot), PAIR, list(DISTINCT_COUNTS.values()))
-    return union_all(small_counts, tallies.groupBy(*PAIR).agg(*map(_count_from_tallies, counts)))
+        return actions.groupBy(*PAIR).agg(*map(_count_rows, counts))
+    columns = list(dict.fromkeys(DISTINCT_COUNTS.get(count, "item_id") for count in counts))
+    return _value_tallies(actions, PAIR, columns).groupBy(*PAIR).agg(*map(_count_from_tallies, counts))
 
 
 def merchant_activity(log: DataFrame) -> DataFrame:

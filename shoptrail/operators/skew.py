@@ -1,16 +1,17 @@
-"""Finding hot keys, and a many-to-one join that stays balanced when a few keys hold much of the larger side."""
+"""A many-to-one join that stays balanced when a few keys hold much of the larger side."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot beyond this many rows, and is then split into pieces of about this size.
 ROWS_PER_PIECE = 10_000
 # This many pieces reach every task of the largest shuffle, so beyond it the pieces grow instead.
 MAX_PIECES = 200_000
-# Bounds the lists of hot keys. A key left off one holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Bounds the broadcast list of salted keys. Any other holds under a ten-thousandth of the rows, and is left to
+# adaptive execution.
+MAX_SALTED_KEYS = 10_000
 # Rows are sampled at the rate that gives a key which is only just hot this many hits.
 _HITS_WHEN_HOT = 20
 
@@ -21,19 +22,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str], max_rows: int) -> Column | None:
-    """A condition that holds for the keys with more than about ``max_rows`` rows, or None if there are none.
-
-    Key sizes are estimated from a sample. If the hot keys are too many to list, the condition holds for all.
-    """
-    key_hash, hits = F.xxhash64(*keys), min(_HITS_WHEN_HOT, max_rows)
-    sampled = df.select(key_hash.alias("key")).sample(hits / max_rows, seed=0).groupBy("key").count()
-    hot = sampled.where(F.col("count") > hits).orderBy("key").limit(MAX_HOT_KEYS + 1).collect()
-    if len(hot) > MAX_HOT_KEYS:
-        return F.lit(True)
-    return key_hash.isin([row["key"] for row in hot]) if hot else None
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a ``lookup`` table that has few rows per key ('inner', 'left' or 'left_semi').
 
@@ -71,7 +59,7 @@ def salted_join(
         .agg(F.least(F.ceil(F.count("*") * stride / rows_per_piece), F.lit(MAX_PIECES)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
         .orderBy(F.desc("_pieces"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_SALTED_KEYS)
     )
 
     def with_pieces(side: DataFrame) -> DataFrame:

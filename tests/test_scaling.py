@@ -59,17 +59,29 @@ def test_a_user_frequent_on_both_sides_does_not_multiply_out(spark):
     assert rows_of(join_profiles(actions, profiles).groupBy("n_profiles").count()) == [(5_000, 1_000)]
 
 
-def test_hot_keys_are_found_and_others_are_not(facts):
-    assert rows_of(facts.where(skew.hot_key_test(facts, ["key"], 500)).select("key").distinct()) == [(None,), (7,)]
-    assert skew.hot_key_test(facts, ["key"], 50_000) is None
-
-
-@pytest.mark.parametrize("max_hot_keys", [skew.MAX_HOT_KEYS, 0])
-def test_activity_is_the_same_whichever_pairs_count_as_hot(spark, awkward_dir, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
-    activity = pair_activity(read_table(spark, awkward_dir, "user_log"), max_rows_in_sets=10)
-    assert "Expand" in plan_of(activity)
-    assert_same_rows(activity.toArrow(), run_sql(awkward_dir, PAIR_ACTIVITY_SQL))
+@pytest.mark.parametrize("broadcasts", [{}, NO_BROADCAST], ids=["few_pairs", "many_pairs"])
+def test_activity_reads_the_log_once_and_counts_only_the_needed_pairs(spark, awkward_dir, broadcasts):
+    log, pairs = (read_table(spark, awkward_dir, table) for table in ("user_log", "train_pairs"))
+    with settings(spark, broadcasts | {"spark.sql.maxMetadataStringLength": 1_000}):
+        activity = pair_activity(log, needed=pairs)
+        plan = plan_of(activity)
+        assert plan.count("user_log.parquet") == 1 and plan.index("Expand") < plan.index("LeftSemi")
+        expected = f"FROM ({PAIR_ACTIVITY_SQL}) SEMI JOIN train_pairs USING (user_id, merchant_id)"
+        assert_same_rows(activity.toArrow(), run_sql(awkward_dir, expected))
+
+
+def test_a_hot_pair_is_split_over_tasks_when_the_needed_pairs_are_shuffled(spark):
+    ids = ["IF(id % 3 = 0, 0, id) AS user_id", "1L AS seller_id", "xxhash64(id) AS item_id", "id % 5 AS cat_id"]
+    log = spark.range(30_000, numPartitions=8).selectExpr(*ids, "'1111' AS time_stamp", "0 AS action_type")
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with settings(spark, NO_BROADCAST | small_tasks):
+        activity = pair_activity(log, needed=spark.range(2).selectExpr("id AS user_id", "1L AS merchant_id"))
+        assert [row[:5] for row in rows_of(activity)] == [(0, 1, 10_000, 10_000, 5), (1, 1, 1, 1, 1)]
+        assert "skew=true" in plan_of(activity)
 
 
 @pytest.mark.parametrize("name", ["item_ranking", "assemble_features"])
