@@ -10,6 +10,8 @@ from shoptrail.schemas import DOUBLE, INT, LONG, STRING
 # The patterns end in \z because $ would also match before a final line separator.
 INTEGER = r"\A[+-]?[0-9]+\z"
 DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+# A comma and the field after it. The quantifiers are possessive, so that a long line cannot overflow the stack.
+_CSV_FIELD = r',((?:[^,"]++|"[^"]*+"|")*+)'
 
 
 def split_fields(line: Column) -> Column:
@@ -21,6 +23,22 @@ def split_fields(line: Column) -> Column:
     return F.when(content == "", F.array()).otherwise(F.split(content, ","))
 
 
+def csv_fields(line: Column) -> Column:
+    """Split at the commas outside double quotes, without trimming.
+
+    A field loses its quotes only if it both starts and ends with one, and a doubled quote inside it is then a single
+    one. A quote that is never closed is an ordinary character.
+    """
+
+    def unquoted(field: Column) -> Column:
+        enclosed = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+        inside = F.substring(field, 2, F.length(field) - 2)
+        return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
 def parse_int(text: Column, data_type: DataType = INT) -> Column:
     """Read an optional sign and ASCII digits. Anything else, or a number too large for the type, is null.
 

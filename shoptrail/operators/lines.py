@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.text import parse_field, parse_int, split_fields
-from shoptrail.schemas import DEMOGRAPHICS, LOG_RECORD, STRING, USER_INFO, schema_of
+from shoptrail.functions.text import csv_fields, parse_field, parse_int, split_fields
+from shoptrail.schemas import DEMOGRAPHICS, LOG_RECORD, USER_INFO
 
 CodeReader = Callable[[Column], Column]
 
 LOG_HEADER = ",".join(LOG_RECORD.names)
 
-# The CSV parser fails the whole job on a line with more fields than maxColumns, which junk can reach.
-_CSV_OPTIONS = {"escape": '"', "maxColumns": str(2**20)}
-
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the array ``fields``, as given by ``split_fields``."""
@@ -86,10 +83,8 @@ def parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Missing, blank and unparsable fields are null while the rest of the record stays; surplus ones are ignored.
     """
-    as_text = schema_of(**dict.fromkeys(schema.names, STRING))
-    records = lines.withColumn("_record", F.explode(F.array(F.from_csv("line", as_text.toDDL(), _CSV_OPTIONS))))
-    columns = {column.name: parse_field(F.col("_record")[column.name], column.dataType) for column in schema}
-    return records.withColumns(columns).drop("line", "_record")
+    records = lines.withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
+    return _typed(records, schema, (), parse_int)
 
 
 def refused_lines(lines: DataFrame, schema: StructType, header: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from shoptrail.functions.days import day_number, is_calendar_day
-from shoptrail.functions.text import exact_code, field_kind, parse_int, split_fields
+from shoptrail.functions.text import csv_fields, exact_code, field_kind, parse_int, split_fields
 from shoptrail.operators.lines import filter_field_count, parse_csv
 from shoptrail.schemas import LINES, USER_INFO
 from tests.helpers import frame, rows_of
@@ -55,3 +55,9 @@ def test_csv_records_keep_their_good_fields(spark):
     lines = frame(spark, enumerate(['"1",2,0', '2,"3,0",1', "3,3.0", "4,1,1" + ",x" * 30_000, ""]), LINES)
     expected = [(0, 1, 2, 0), (1, 2, None, 1), (2, 3, None, None), (3, 4, 1, 1), (4, None, None, None)]
     assert rows_of(parse_csv(lines, USER_INFO)) == expected
+
+
+def test_csv_fields_lose_their_quotes_only_if_enclosed_in_them(spark):
+    lines = frame(spark, enumerate(['1,"3" ,1', '1,3,"1', '1,"3"4,"0"', '"' + "x" * 60_000 + ",3,1"]), LINES)
+    assert rows_of(parse_csv(lines, USER_INFO)) == [(0, 1, None, 1), (1, 1, 3, None), (2, 1, None, 0), (3, None, 3, 1)]
+    assert_maps(spark, csv_fields, {'"a ""b"", c",': ['a "b", c', ""], '"",",': ["", '"', ""], "": [""], None: None})
