@@ -1,6 +1,8 @@
 """A Parquet table that batches are merged into exactly once."""
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -18,13 +20,38 @@ REWRITE_FACTOR = 4
 # A superseded segment stays for this many commits, for readers that are still using it.
 RETAINED_COMMITS = 10
 
+_NUMBER = re.compile("0|[1-9][0-9]*")
+# What this process has written and not yet removed, by table. Nothing else is ever removed.
+_own_entries: dict[str, set[str]] = defaultdict(set)
 
-@dataclass
+
+@dataclass(frozen=True)
 class _Commit:
-    """The table's state: the batches applied, and its segments, oldest first, with their numbers of batches."""
+    """The table's state: the batches applied, and its segments, oldest first, with their numbers of batches.
+
+    Named batches are listed. Numbered ones are kept as ``ranges`` of first and last, so a stream needs only one.
+    """
 
     batches: list[str] = field(default_factory=list)
     segments: dict[str, int] = field(default_factory=dict)
+    ranges: list[list[int]] = field(default_factory=list)
+
+    @property
+    def number(self) -> int:
+        return len(self.batches) + sum(last - first + 1 for first, last in self.ranges)
+
+    def includes(self, batch_id: str) -> bool:
+        in_range = _NUMBER.fullmatch(batch_id) and any(first <= int(batch_id) <= last for first, last in self.ranges)
+        return bool(in_range) or batch_id in self.batches
+
+    def followed_by(self, batch_id: str, segments: dict[str, int]) -> "_Commit":
+        if not _NUMBER.fullmatch(batch_id):
+            return _Commit([*self.batches, batch_id], segments, self.ranges)
+        ranges = []
+        for first, last in sorted([*self.ranges, [int(batch_id)] * 2]):
+            adjoins = ranges and ranges[-1][1] + 1 == first
+            ranges.append([ranges.pop()[0] if adjoins else first, last])
+        return _Commit(self.batches, segments, ranges)
 
 
 class StoredTable:
@@ -36,14 +63,14 @@ class StoredTable:
     A young table is rewritten whole by each merge. As it grows, new batches are merged only into its recent
     segments, and reach the older ones at ever longer intervals. A row is thus rewritten a logarithmic number of
     times, and ``read`` combines the few segments. There must be only one writer at a time.
+
+    A process removes the superseded files that it wrote itself. Those of earlier processes stay, and ``superseded``
+    lists them for whoever looks after the storage.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Combine = lambda rows: rows):
         self._spark, self._path, self._schema, self._combine = spark, path, schema, combine
-        self._commits, self._segments = Folder(spark, f"{path}/commits"), Folder(spark, f"{path}/segments")
-        self._own_commits: list[str] = []
-        # The segments that this object wrote, each with the number of the last commit that contained it.
-        self._own_segments: dict[str, int] = {}
+        self._folder, self._commits = Folder(spark, path), Folder(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """The rows as of the last commit."""
@@ -52,13 +79,18 @@ class StoredTable:
         return conform_schema(self._combine(rows), self._schema) if len(segments) > 1 else rows
 
     def batches(self) -> list[str]:
-        """The ids of the batches applied so far, in order."""
-        return self._last_commit().batches
+        """The ids of the batches applied so far: the numbers ascending, then the names in their order."""
+        commit = self._last_commit()
+        return [str(number) for first, last in commit.ranges for number in range(first, last + 1)] + commit.batches
+
+    def superseded(self) -> list[str]:
+        """The paths of the segments and commit files that no reader needs any more."""
+        return [f"{self._path}/{entry}" for entry in self._superseded(self._commit_names()[:-RETAINED_COMMITS])]
 
     def merge(self, batch_id: int | str, changes: DataFrame) -> bool:
         """Insert the new keys of ``changes`` and update the known ones. Returns False if the batch is a replay."""
         last = self._last_commit()
-        if str(batch_id) in last.batches:
+        if last.includes(str(batch_id)):
             return False
         kept, rewritten, n_batches = dict(last.segments), [], 1
         while kept and next(reversed(kept.values())) <= REWRITE_FACTOR * n_batches:
@@ -67,15 +99,15 @@ class StoredTable:
             n_batches += its_batches
         stored = self._read_segments(changes.sparkSession, rewritten)
         merged = self._combine(stored.union(conform_schema(changes, self._schema)))
-        self._commit(_Commit([*last.batches, str(batch_id)], kept | {self._write(merged): n_batches}))
+        self._commit(last.followed_by(str(batch_id), kept | {self._write(merged): n_batches}))
         return True
 
     def replace(self, batch_id: int | str, rows: DataFrame) -> bool:
         """Make ``rows`` the table's whole content. Returns False if the batch is a replay."""
         last = self._last_commit()
-        if str(batch_id) in last.batches:
+        if last.includes(str(batch_id)):
             return False
-        self._commit(_Commit([*last.batches, str(batch_id)], {self._write(rows): 1}))
+        self._commit(last.followed_by(str(batch_id), {self._write(rows): 1}))
         return True
 
     def _read_segments(self, spark: SparkSession, segments: Iterable[str]) -> DataFrame:
@@ -84,25 +116,39 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> str:
         segment = uuid4().hex
         conform_schema(rows, self._schema).write.parquet(f"{self._path}/segments/{segment}")
-        self._own_segments[segment] = 0
+        _own_entries[self._folder.uri()].add(f"segments/{segment}")
         return segment
 
+    def _commit_names(self) -> list[str]:
+        return [name for name in self._commits.names() if name.endswith(".json")]
+
+    def _read_commit(self, name: str) -> _Commit:
+        return _Commit(**json.loads(self._commits.read_text(name)))
+
     def _last_commit(self) -> _Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else _Commit()
+        names = self._commit_names()
+        return self._read_commit(names[-1]) if names else _Commit()
+
+    def _superseded(self, expired: list[str]) -> list[str]:
+        """The segments that only expired commits name, then those commits. A dropped segment never comes back."""
+        if not expired:
+            return []
+        oldest_retained = self._read_commit(self._commit_names()[-RETAINED_COMMITS])
+        segments = {segment for name in expired for segment in self._read_commit(name).segments}
+        unused = sorted(segments - oldest_retained.segments.keys())
+        return [f"segments/{segment}" for segment in unused] + [f"commits/{name}" for name in expired]
 
     def _commit(self, commit: _Commit) -> None:
-        """Publish the commit, then remove what this object wrote earlier and no reader should still need."""
-        number = len(commit.batches)
-        name = f"{number:012d}.json"
+        """Publish the commit, then remove what this process wrote earlier and no reader should still need."""
+        own, name = _own_entries[self._folder.uri()], f"{commit.number:012d}.json"
         self._commits.add_text(name, json.dumps(asdict(commit)))
-
-        self._own_commits.append(name)
-        if len(self._own_commits) > RETAINED_COMMITS:
-            self._commits.remove(self._own_commits.pop(0))
-        for segment, last_used in list(self._own_segments.items()):
-            if segment in commit.segments:
-                self._own_segments[segment] = number
-            elif number - last_used >= RETAINED_COMMITS:
-                self._segments.remove(segment)
-                del self._own_segments[segment]
+        own.add(f"commits/{name}")
+
+        for expired in self._commit_names()[:-RETAINED_COMMITS]:
+            if f"commits/{expired}" in own:
+                *segments, commit_file = self._superseded([expired])
+                # A commit that names another process's segment stays, as the record that it is superseded.
+                removable = [*segments, commit_file] if own.issuperset(segments) else own.intersection(segments)
+                for entry in removable:
+                    self._folder.remove(entry)
+                own.difference_update([*segments, commit_file])

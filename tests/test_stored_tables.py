@@ -1,5 +1,7 @@
 """Stored tables apply every batch exactly once, in any order."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,8 @@ def test_a_grown_table_keeps_its_old_segment_and_removes_only_its_own_files(spar
     monkeypatch.setattr(stored_table, "RETAINED_COMMITS", 1)
     counts_table(spark, tmp_path).merge(0, frame(spark, [(0, 1)], COUNTS))
     (from_earlier_run,) = (tmp_path / "segments").iterdir()
+    # A new process remembers nothing of what the last one wrote.
+    monkeypatch.setattr(stored_table, "_own_entries", defaultdict(set))
 
     table, files = counts_table(spark, tmp_path), {}
     for batch in range(1, 8):
@@ -60,6 +64,17 @@ def test_a_grown_table_keeps_its_old_segment_and_removes_only_its_own_files(spar
     # The old segment is left alone while it holds over four times the newer batches: 5 to 1, and 7 to 1.
     assert [batch for batch in range(2, 8) if files[batch - 1] < files[batch]] == [5, 7]
     assert from_earlier_run.exists() and len(list((tmp_path / "segments").iterdir())) == 3
+    assert table.superseded() == [str(from_earlier_run), str(min((tmp_path / "commits").glob("*.json")))]
+
+
+def test_many_upserts_through_fresh_objects_leave_few_segments_and_small_commits(spark, tmp_path):
+    for batch in range(30):
+        counts_table(spark, tmp_path).merge(batch, frame(spark, [(0, 1)], COUNTS))
+    table = counts_table(spark, tmp_path)
+    assert rows_of(table.read()) == [(0, 30)] and not table.merge("3", frame(spark, [(0, 1)], COUNTS))
+    assert len(list((tmp_path / "segments").iterdir())) <= stored_table.RETAINED_COMMITS + 2
+    commits = list((tmp_path / "commits").glob("*.json"))
+    assert len(commits) == stored_table.RETAINED_COMMITS and max(commit.stat().st_size for commit in commits) < 200
 
 
 def test_a_later_profile_export_wins_given_its_offset(spark, tmp_path):
