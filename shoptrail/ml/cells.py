@@ -1,6 +1,7 @@
 """Cutting feature space into cells of about equal population, and searching one cell inside a task."""
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -78,6 +79,38 @@ class CellTree:
         return np.concatenate(indexes), np.concatenate(cells)
 
 
+class PointBlock:
+    """The points that a task holds at one time, cut again so that no search compares more than ``cell_size``."""
+
+    def __init__(self, points: np.ndarray, cell_size: int):
+        tree = CellTree.from_sample(points, cell_size)
+        self._points, self._members = points, _grouped(np.arange(len(points)), tree.locate(points))
+        corners = (np.array([end(points[own], axis=0) for own in self._members.values()]) for end in (np.min, np.max))
+        self._tree = tree.with_boxes(np.array(list(self._members)), *corners)
+
+    def reach(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, a squared distance within which it has ``k`` points: infinite if the block has fewer."""
+        reach = np.full(len(queries), np.inf)
+        if len(self._points) >= k:
+            for cell, asking in _grouped(np.arange(len(queries)), self._tree.locate(queries)).items():
+                around = np.union1d(self._members[cell], np.arange(k))
+                reach[asking] = nearest_in_cell(queries[asking], self._points[around], k, reach[asking])[2][k - 1 :: k]
+        return reach
+
+    def search(self, queries: np.ndarray, k: int, reach: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The result of ``nearest_in_cell`` for each cell that some query's ``reach`` touches."""
+        for cell, asking in _grouped(*self._tree.cells_within(queries, reach)).items():
+            members = self._members[cell]
+            query, point, squared = nearest_in_cell(queries[asking], self._points[members], k, reach[asking])
+            yield asking[query], members[point], squared
+
+
+def _grouped(values: np.ndarray, keys: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
+
+
 def nearest_in_cell(
     queries: np.ndarray, points: np.ndarray, k: int, reach: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

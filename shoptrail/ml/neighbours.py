@@ -5,6 +5,9 @@
 2. Feature space is cut into cells of a few thousand points, and Spark shuffles the points by cell.
 3. Each query searches its own cell. That gives a radius within which its true neighbours must lie.
 4. Each query visits the cells whose bounding boxes come within its radius, and the best finds are merged.
+
+The broadcast tree of cuts is bounded, so on a huge table its cells grow. Spark then deals each out in blocks of bounded
+size, and a task cuts its block into small cells again.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.ml.cells import CellTree, nearest_in_cell
+from shoptrail.ml.cells import CellTree, PointBlock
 from shoptrail.ml.vectors import to_matrix
 from shoptrail.operators.reshape import union_all
 from shoptrail.operators.skew import lookup_join
@@ -28,14 +31,15 @@ from shoptrail.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SIZE = 2_048
-# Bounds the sample that the cuts come from, and the broadcast tree. Past this many cells, they grow instead.
+# Bounds the sample that the cuts come from, and the broadcast tree.
 MAX_CELLS = 32_768
+# A task holds about this many points at most.
+POINTS_PER_BLOCK = 250_000
 _SAMPLE_PER_CELL = 32
-_POINTS_PER_TASK = 250_000
 
 # A 128-bit hash stands for a feature array wherever rows are sorted or joined, which is many times faster.
 _VECTOR = ["hash_a", "hash_b"]
-_VISITS = "hash_a long, hash_b long, features array<double>, cell long, reach double"
+_VISITS = "hash_a long, hash_b long, features array<double>, block long, reach double"
 _FINDS = "hash_a long, hash_b long, squared double, row_id long, label int, features array<double>"
 
 
@@ -54,7 +58,7 @@ def nearest_neighbours(points: DataFrame, k: int, of_label: int, cell_size: int
     place = F.row_number().over(Window.partitionBy(*_VECTOR).orderBy("squared", "row_id"))
     found = F.struct(F.sqrt("squared").alias("distance"), "row_id", "label", "features")
     nearest = (
-        _search(queries, candidates.select("row_id", "label", "features"), k + 1, cell_size)
+        _search(queries, candidates.select("row_id", "label", "features", "hash_a"), k + 1, cell_size)
         .withColumn("place", place)
         .where(F.col("place") <= k + 1)
         .groupBy(*_VECTOR)
@@ -68,10 +72,12 @@ def nearest_neighbours(points: DataFrame, k: int, of_label: int, cell_size: int
 def _search(queries: DataFrame, candidates: DataFrame, k: int, cell_size: int) -> DataFrame:
     """Each query's ``k`` best finds in every cell that could hold one of its ``k`` nearest candidates."""
     n_candidates = candidates.count()
+    # The sampled cuts give cells of uneven size, and only those well above the mark are worth cutting again.
+    find = partial(_find, k, 2 * cell_size)
     if n_candidates <= cell_size:
-        cell = F.lit(0).cast("long")
-        visits = queries.withColumns({"cell": cell, "reach": F.lit(math.inf)})
-        return _by_cell(candidates.withColumn("cell", cell), visits, 1).mapInArrow(partial(_find, k), _FINDS)
+        block = F.lit(0).cast("long")
+        visits = queries.withColumns({"block": block, "reach": F.lit(math.inf)})
+        return _by_block(candidates.withColumn("block", block), visits, 1).mapInArrow(find, _FINDS)
 
     context = candidates.sparkSession.sparkContext
     n_cells, per_cell = min(math.ceil(n_candidates / cell_size), MAX_CELLS), min(_SAMPLE_PER_CELL, cell_size // 2)
@@ -86,10 +92,13 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int, cell_size: int) -
 
     located = candidates.withColumn("cell", cell_of("features"))
     boxes = context.broadcast(vars(tree.with_boxes(*_bounding_boxes(located))))
-    tasks = min(n_cells, max(context.defaultParallelism, n_candidates // _POINTS_PER_TASK))
-    at_home = _by_cell(located, queries.withColumn("cell", cell_of("features")), tasks)
-    visits = at_home.mapInArrow(partial(_choose_cells, boxes, k), _VISITS)
-    return _by_cell(located, visits, tasks).mapInArrow(partial(_find, k), _FINDS)
+    blocks_per_cell = math.ceil(n_candidates / n_cells / POINTS_PER_BLOCK)
+    block = cell_of("features") * blocks_per_cell + F.pmod("hash_a", F.lit(blocks_per_cell))
+    tasks = min(n_cells * blocks_per_cell, max(context.defaultParallelism, n_candidates // POINTS_PER_BLOCK))
+    points = candidates.withColumn("block", block)
+    at_home = _by_block(points, queries.withColumn("block", block), tasks)
+    visits = at_home.mapInArrow(partial(_choose_blocks, boxes, blocks_per_cell, k, 2 * cell_size), _VISITS)
+    return _by_block(points, visits, tasks).mapInArrow(find, _FINDS)
 
 
 def _bounding_boxes(located: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,46 +114,51 @@ def _bounding_boxes(located: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
     return cells, *(extents[corner].to_numpy().reshape(len(cells), -1) for corner in ("low", "high"))
 
 
-def _by_cell(located: DataFrame, queries: DataFrame, tasks: int) -> DataFrame:
-    """Each cell's points in order of row id, followed by its queries, which have no row id."""
-    rows = union_all(located, queries).repartition(tasks, "cell")
-    return rows.sortWithinPartitions("cell", F.asc_nulls_last("row_id"))
+def _by_block(points: DataFrame, queries: DataFrame, tasks: int) -> DataFrame:
+    """Each block's points in order of row id, followed by its queries, which have no row id."""
+    rows = union_all(points, queries).repartition(tasks, "block")
+    return rows.sortWithinPartitions("block", F.asc_nulls_last("row_id"))
 
 
-def _queries_with_points(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
-    """From ``_by_cell`` rows, yield runs of queries together with their cell's points.
+def _queries_with_points(
+    batches: Iterator[pa.RecordBatch], cell_size: int
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch, PointBlock]]:
+    """From ``_by_block`` rows, yield runs of queries together with their block's points, as rows and cut into cells.
 
-    Only one cell's points are held at a time. Its queries stream past, however many there are.
+    Only one block's points are held at a time. Its queries stream past, however many there are.
     """
-    current_cell, points = None, None
+    current, parts, held = None, [], None
     for batch in batches:
-        cells, is_query = batch["cell"].to_numpy(), batch["row_id"].is_null().to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.r_[True, (cells[1:] != cells[:-1]) | (is_query[1:] != is_query[:-1])])
+        blocks, is_query = batch["block"].to_numpy(), batch["row_id"].is_null().to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.r_[True, (blocks[1:] != blocks[:-1]) | (is_query[1:] != is_query[:-1])])
         for start, end in zip(starts, [*starts[1:], len(batch)]):
-            if is_query[start]:
-                yield batch[start:end], points
-            elif cells[start] == current_cell:
-                points = pa.concat_batches([points, batch[start:end]])
-            else:
-                current_cell, points = cells[start], batch[start:end]
-
-
-def _choose_cells(tree: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each query with the cells within its squared ``reach``: the distance of its k-th find at home."""
-    for queries, points in _queries_with_points(batches):
-        targets, reach = to_matrix(queries["features"]), np.full(len(queries), np.inf)
-        if len(points) >= k:
-            _, _, squared = nearest_in_cell(targets, to_matrix(points["features"]), k, reach)
-            reach = squared[k - 1 :: k]
+            if blocks[start] != current:
+                current, parts, held = blocks[start], [], None
+            if not is_query[start]:
+                parts.append(batch[start:end])
+            elif parts:
+                if held is None:
+                    points = pa.concat_batches(parts)
+                    held = points, PointBlock(to_matrix(points["features"]), cell_size)
+                yield batch[start:end], *held
+
+
+def _choose_blocks(
+    tree: Broadcast, blocks_per_cell: int, k: int, cell_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pair each query with the blocks of the cells within its squared ``reach``: that of its k-th find at home."""
+    for queries, _, home in _queries_with_points(batches, cell_size):
+        targets = to_matrix(queries["features"])
+        reach = home.reach(targets, k)
         query, cell = CellTree(**tree.value).cells_within(targets, reach)
         visitors = {name: queries[name].take(query) for name in (*_VECTOR, "features")}
-        yield pa.record_batch(visitors | {"cell": cell, "reach": reach[query]})
+        for block in range(blocks_per_cell):
+            yield pa.record_batch(visitors | {"block": cell * blocks_per_cell + block, "reach": reach[query]})
 
 
-def _find(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for queries, points in _queries_with_points(batches):
-        targets, reach = to_matrix(queries["features"]), queries["reach"].to_numpy()
-        query, point, squared = nearest_in_cell(targets, to_matrix(points["features"]), k, reach)
-        finders = {name: queries[name].take(query) for name in _VECTOR}
-        finds = {name: points[name].take(point) for name in ("row_id", "label", "features")}
-        yield pa.record_batch(finders | {"squared": squared} | finds)
+def _find(k: int, cell_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for queries, points, block in _queries_with_points(batches, cell_size):
+        for query, point, squared in block.search(to_matrix(queries["features"]), k, queries["reach"].to_numpy()):
+            finders = {name: queries[name].take(query) for name in _VECTOR}
+            finds = {name: points[name].take(point) for name in ("row_id", "label", "features")}
+            yield pa.record_batch(finders | {"squared": squared} | finds)

@@ -1,5 +1,7 @@
 """Estimates from mergeable sketches, whose size does not grow with the log."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from shoptrail.sources.workspace import materialize
 HLL_BITS = 14
 
 # A frequent-items sketch tracking this many items per 1 / min_share errs by under a quarter of min_share.
-_TRACKED_PER_SHARE = 16
-# Items are sketched in this many groups, so that merging the tasks' sketches is itself spread over tasks.
-_MERGE_GROUPS = 16
+_TRACKED_PER_SHARE = 21
+# The sketches of this many tasks are merged first, so that no task has to merge them all.
+_TASKS_PER_MERGE = 512
 
 
 def _user_sketches() -> list[Column]:
@@ -72,24 +74,34 @@ def approx_hot_items(log: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The items that hold at least ``min_share`` of all popularity, from one pass in bounded memory.
 
     Every such item is reported and none below half that share; ``score`` is off by at most a quarter of it,
-    and ``total`` is exact. Spark's frequent-items sketch counts rows, so there is one per action code, and its
-    counts are weighted by that code.
+    and ``total`` is exact. Spark's frequent-items sketch counts rows, so an action code is split into its powers of
+    two, and each ``weight`` has one sketch: two for the listed codes, and 31 at most.
     """
-    tracked = F.lit(round(_TRACKED_PER_SHARE / min_share))
+    tracked = F.lit(math.ceil(_TRACKED_PER_SHARE / min_share))
+    code = F.col("action_type")
+    bits = F.sequence(F.lit(0), F.length(F.bin(code)) - 1)
+    weights = F.array_remove(F.transform(bits, lambda bit: code.bitwiseAND(F.pow(2, bit).cast("long"))), 0)
     sketches = (
-        log.where(F.col("item_id").isNotNull() & (F.col("action_type") > CLICK))
-        .groupBy("action_type", F.pmod(F.xxhash64("item_id"), F.lit(_MERGE_GROUPS)))
+        log.where(F.col("item_id").isNotNull() & (code > CLICK))
+        .withColumn("merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .withColumn("weight", F.explode(weights))
+        .groupBy("weight", "merge_group")
+        .agg(
+            F.sum("weight").alias("popularity"),
+            F.call_function("approx_top_k_accumulate", F.col("item_id"), tracked).alias("sketch"),
+        )
+        .groupBy("weight")
         .agg(
-            F.sum("action_type").alias("popularity"),
-            F.call_function("approx_top_k", F.col("item_id"), tracked, tracked).alias("frequent"),
+            F.sum("popularity").alias("popularity"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         )
-        .select("action_type", "popularity", "frequent")
+        .withColumn("frequent", F.call_function("approx_top_k_estimate", F.col("sketch"), tracked))
     )
-    sketches = materialize(sketches, "item-sketches")
+    sketches = materialize(sketches.drop("sketch"), "item-sketches")
     return (
-        sketches.select("action_type", F.inline("frequent"))
+        sketches.select("weight", F.inline("frequent"))
         .groupBy(F.col("item").alias("item_id"))
-        .agg(F.sum(F.col("count") * F.col("action_type")).alias("score"))
+        .agg(F.sum(F.col("count") * F.col("weight")).alias("score"))
         .withColumn("total", sketches.agg(F.sum("popularity")).scalar())
         .where(F.col("score") >= 0.75 * min_share * F.col("total"))
     )

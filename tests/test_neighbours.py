@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shoptrail.ml import cells
 from shoptrail.ml.neighbours import nearest_neighbours
 from tests.helpers import points_frame, settings
 
@@ -19,8 +20,7 @@ def clusters(rng):
     return rng.normal(size=(1_200, 4)) * rng.choice([0.01, 1, 50], (1_200, 1)) + rng.choice([0, 1e6], (1_200, 1))
 
 
-@pytest.mark.parametrize(("make_points", "cell_size"), [(lattice, 64), (lattice, 8), (lattice, 5_000), (clusters, 100)])
-def test_neighbours_are_exact_whatever_the_cell_size(spark, make_points, cell_size):
+def assert_exact(spark, make_points, cell_size):
     rng = np.random.default_rng(6)
     matrix = make_points(rng)
     row_ids, labels = rng.permutation(len(matrix)) * 2**40 - 2**45, rng.random(len(matrix)) < 0.3
@@ -37,6 +37,33 @@ def test_neighbours_are_exact_whatever_the_cell_size(spark, make_points, cell_si
         assert [tuple(point.values()) for point in neighbours[row_ids[index]]] == expected
 
 
+@pytest.mark.parametrize(("make_points", "cell_size"), [(lattice, 64), (lattice, 8), (lattice, 5_000), (clusters, 100)])
+def test_neighbours_are_exact_whatever_the_cell_size(spark, make_points, cell_size):
+    assert_exact(spark, make_points, cell_size)
+
+
+@pytest.mark.parametrize(("make_points", "points_per_block"), [(lattice, 150), (clusters, 5_000)])
+def test_neighbours_stay_exact_once_the_cells_outgrow_the_tree(spark, monkeypatch, make_points, points_per_block):
+    monkeypatch.setattr("shoptrail.ml.neighbours.MAX_CELLS", 2)
+    monkeypatch.setattr("shoptrail.ml.neighbours.POINTS_PER_BLOCK", points_per_block)
+    assert_exact(spark, make_points, cell_size=16)
+
+
+def test_a_large_block_is_searched_in_small_cells_and_mostly_skipped(monkeypatch):
+    compared, search_cell = [], cells.nearest_in_cell
+
+    def recording(queries, points, *limits):
+        compared.append((len(queries), len(points)))
+        return search_cell(queries, points, *limits)
+
+    points = np.random.default_rng(7).random((5_000, 2))
+    block = cells.PointBlock(points, cell_size=50)
+    reach = block.reach(points, 3)
+    monkeypatch.setattr(cells, "nearest_in_cell", recording)
+    assert sum(len(query) for query, _, _ in block.search(points, 3, reach)) >= 3 * len(points)
+    assert max(size for _, size in compared) <= 50 and np.prod(compared, axis=1).sum() < len(points) ** 2 / 50
+
+
 def test_with_few_points_all_others_are_neighbours(spark):
     points = points_frame(spark, [1, 2, 3], [1, 0, 0], [[0, 0], [3, 4], [0, 0]])
     found = nearest_neighbours(points, 5, 1)
