@@ -1,8 +1,6 @@
 """Column expressions that the corpus operators share."""
 
-import json
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +29,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """An array or map literal, sent to Spark in one call rather than element by element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, even if ``body`` uses it for each element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct, in which their names cannot clash with an operator's own."""
     return F.struct(df["*"])

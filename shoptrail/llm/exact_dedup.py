@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import text_or_empty, whole_row, words
-from shoptrail.llm.ranges import sample_splitters
+from shoptrail.operators.ranges import sample_splitters
 from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.workspace import materialize
 

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.columns import let, words
+from shoptrail.functions.arrays import let
+from shoptrail.llm.columns import words
 from shoptrail.operators.skew import lookup_join
 
 SHINGLE_WORDS = 5

@@ -15,18 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.arrays import constant
 from shoptrail.functions.numbers import random_fraction
-from shoptrail.llm.batches import (
-    CHUNK_BYTES,
-    Words,
-    bounded_slices,
-    chunks,
-    hash_strings,
-    offsets_of,
-    scramble,
-    spans,
-)
-from shoptrail.llm.columns import constant, text_or_empty, whole_row
+from shoptrail.llm.batches import CHUNK_BYTES, Words, bounded_slices, chunks, hash_strings, offsets_of, scramble, spans
+from shoptrail.llm.columns import text_or_empty, whole_row
 from shoptrail.sources.workspace import materialize
 
 UNDETERMINED = "und"

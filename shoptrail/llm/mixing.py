@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.llm.columns import text_or_empty, whole_row, word_count
-from shoptrail.llm.ranges import sum_before
+from shoptrail.operators.ranges import sum_before
 from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.workspace import materialize
 

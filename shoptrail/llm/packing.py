@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.columns import constant, let, whole_row
-from shoptrail.llm.ranges import sum_before
+from shoptrail.functions.arrays import constant, let
+from shoptrail.llm.columns import whole_row
 from shoptrail.llm.tokenizing import ID_BYTES, token_count
+from shoptrail.operators.ranges import sum_before
 from shoptrail.sources.workspace import materialize
 
 CAPACITY = 2048

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.columns import constant, whole_row
+from shoptrail.functions.arrays import constant
+from shoptrail.llm.columns import whole_row
 
 DEFAULT_SLOTS = 65_537
 # Bounds the broadcast. A hundred slots a shard give a balance of 1%, so this serves about 40,000 shards.

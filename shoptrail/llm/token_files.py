@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import bounded_slices, chunks, from_binary, offsets_of, runs, spans, to_binary
-from shoptrail.llm.ranges import range_starts, sample_splitters, shuffle_partitions
 from shoptrail.llm.stream_vbyte import DATA_BYTES, GROUP, decode, encode
 from shoptrail.llm.tokenizing import ID_TYPE, token_count
+from shoptrail.operators.ranges import range_starts, sample_splitters, shuffle_partitions
 from shoptrail.sources.files import Folder
 from shoptrail.sources.workspace import materialize
 

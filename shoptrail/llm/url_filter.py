@@ -13,7 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.columns import ascii_lower, constant, text_or_empty
+from shoptrail.functions.arrays import constant
+from shoptrail.llm.columns import ascii_lower, text_or_empty
 from shoptrail.llm.sampling import bounded_sample
 from shoptrail.sources.workspace import checkpoint
 
@@ -114,7 +115,8 @@ def lexical_features(suffixes: SuffixStatistics) -> dict[str, Column]:
 def label_by_host_words(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
     """Seed labels for a crawl that has none: each ``url``, ``blocked`` if a word of its host is listed."""
     host_words = F.split(url_parts(text_or_empty("url"))["host"], "[^a-z]+")
-    return pages.select("url", F.arrays_overlap(host_words, constant(list(spam_words), "array<string>")).alias("blocked"))
+    listed = constant(list(spam_words), "array<string>")
+    return pages.select("url", F.arrays_overlap(host_words, listed).alias("blocked"))
 
 
 def fit_url_model(
