@@ -9,12 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.codes import SALE_DAY
-from shoptrail.jobs import demographics, features, ingest, leaderboards, repeat_buyers, targeting, upserts
-from shoptrail.ml.classifiers import MODELS
+from shoptrail.jobs import (
+    demographics,
+    features,
+    ingest,
+    leaderboards,
+    model_studies,
+    repeat_buyers,
+    targeting,
+    upserts,
+)
+from shoptrail.ml.classifiers import MODELS, choose_models
+from shoptrail.ml.sampling import OVERSAMPLERS, SAMPLERS
 from shoptrail.operators.ranking import BOARD_SIZE
-from shoptrail.plans.features import pair_features
+from shoptrail.plans.features import pair_features, split_sources
 from shoptrail.queries.catalog import QUERIES
-from shoptrail.schemas import LINES, PAIR_ACTIVITY, TEST_PAIRS, TRAIN_PAIRS, USER_INFO, USER_LOG
+from shoptrail.schemas import (
+    FEATURES,
+    LINES,
+    MODEL_FEATURES,
+    PAIR_ACTIVITY,
+    TEST_PAIRS,
+    TRAIN_PAIRS,
+    USER_INFO,
+    USER_LOG,
+)
 from shoptrail.sources.readers import read_input, read_lines, scan_csv
 from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.workspace import materialize
@@ -22,7 +41,7 @@ from shoptrail.sources.writers import overwrite_output
 from shoptrail.streaming import counts as live_counts
 from shoptrail.streaming import leaderboards as live_boards
 from shoptrail.streaming.ingest import stream_ingest_log
-from shoptrail.streaming.scoring import PREDICTIONS, stream_score_pairs
+from shoptrail.streaming.scoring import stream_score_pairs
 from shoptrail.streaming.sources import watch_folder
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -43,7 +62,6 @@ _STORED_TABLES = {
     "buyers": live_counts.buyer_counts_table,
     "daily-actions": partial(StoredTable, schema=live_counts.DAILY_ACTIONS),
     "activity": live_counts.pair_activity_table,
-    "scores": partial(StoredTable, schema=PREDICTIONS),
 }
 
 _ARGUMENTS = {
@@ -67,8 +85,12 @@ _ARGUMENTS = {
     "--top": {"type": int, "default": BOARD_SIZE, "help": "places on a board (default %(default)s)"},
     "--overwrite": {"action": "store_true", "help": "replace existing output"},
     "--legacy": {"action": "store_true", "help": "reproduce the key collisions and item probe of legacy boards"},
-    "--resume": {"action": "store_true", "help": "reuse the tables that an earlier run completed"},
+    "--resume": {"action": "store_true", "help": "go on with the last run in the folder, if it had the same inputs"},
     "--models": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "help": "default: all five"},
+    "--features": {"nargs": "+", "choices": FEATURES, "default": MODEL_FEATURES, "help": "default: all but the last"},
+    "--oversampler": {"choices": list(OVERSAMPLERS), "default": "svm_smote", "help": "default: %(default)s"},
+    "--samplers": {"nargs": "+", "choices": SAMPLERS, "default": SAMPLERS, "help": "default: all four"},
+    "--among": {"nargs": "+", "choices": FEATURES, "default": FEATURES, "help": "the features (default: all ten)"},
     "--offset": {"type": int, "default": 0, "help": "added to the batch's positions, to follow earlier exports"},
     "--interval": {"help": "keep running, with a batch every INTERVAL such as '1 minute'; default: catch up and stop"},
     "--files-per-batch": {"type": int, "help": "default: all new files"},
@@ -157,22 +179,51 @@ def save_features(spark: SparkSession, args: Namespace) -> None:
     features.save_features(spark, args.train, args.test, args.profiles, args.log, args.output_dir)
 
 
-@_command("train", "test", "profiles", "log", "output_dir", "--models", "--resume")
+_MODEL_OPTIONS = ("--models", "--features", "--oversampler")
+
+
+def _train_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    return materialize(pair_features(*_inputs(spark, args, "train", "profiles", "log")), "train-features")
+
+
+@_command("train", "test", "profiles", "log", "output_dir", *_MODEL_OPTIONS, "--resume")
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Build features, rebalance, train the models and write their repeat-buyer predictions."""
-    models = {name: MODELS[name] for name in args.models}
+    models = choose_models(args.models, args.features, args.oversampler)
     paths = args.train, args.test, args.profiles, args.log
     repeat_buyers.predict_repeat_buyers(spark, *paths, args.output_dir, models, args.resume)
 
 
-@_command("train", "profiles", "log", "output_dir", "--models")
+@_command("train", "profiles", "log", "output_dir", *_MODEL_OPTIONS)
 def compare_models(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report each model's AUC, precision and recall on held-out users."""
-    train = materialize(pair_features(*_inputs(spark, args, "train", "profiles", "log")), "train-features")
-    repeat_buyers.compare_models(train, args.output_dir, {name: MODELS[name] for name in args.models})
+    models = choose_models(args.models, args.features, args.oversampler)
+    repeat_buyers.compare_models(_train_features(spark, args), args.output_dir, models)
     return scan_csv(spark, f"{args.output_dir}/metrics", repeat_buyers.METRICS)
 
 
+@_command("train", "test", "profiles", "log", "output_dir", "--samplers", "--resume")
+def compare_samplers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a forest's predictions under each sampler, and report its AUC on held-out users."""
+    paths = args.train, args.test, args.profiles, args.log
+    scores = model_studies.compare_samplers(spark, *paths, args.output_dir, args.samplers, args.resume)
+    return scores.select("sampler", "n_train", "auc").distinct().orderBy(F.desc("auc"))
+
+
+@_command("train", "profiles", "log", "--among")
+def compare_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report what leaving out each feature costs a logistic model on held-out users."""
+    report = model_studies.compare_features(_train_features(spark, args), args.among)
+    return report.drop("feature", "weight").distinct().orderBy(F.desc("loss_increase"))
+
+
+@_command("train", "test", "profiles", "log", "output_dir")
+def calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Write each test pair's real chance of a repeat purchase, calibrated on held-out users."""
+    saved = features.save_features(spark, args.train, args.test, args.profiles, args.log, args.output_dir)
+    model_studies.calibrate_scores(*split_sources(materialize(saved, "features")), args.output_dir)
+
+
 @_command("train", "profiles", "log", "model_dir")
 def train_scorer(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the model behind target lists and live scoring."""
@@ -263,6 +314,13 @@ def read_stored(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return _show_or_write(_STORED_TABLES[args.kind](spark, args.table_dir).read(), args)
 
 
+@_command("kind", "table_dir")
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths in a stored table that earlier runs left behind and no reader needs."""
+    for path in _STORED_TABLES[args.kind](spark, args.table_dir).superseded():
+        print(path)
+
+
 @_command("name", "data_dir", "--output", "--overwrite")
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query over a folder of Parquet tables."""

@@ -19,6 +19,11 @@ def is_calendar_day(day: Column) -> Column:
     return day.rlike(CALENDAR_DAY)
 
 
+def calendar_date(day: Column) -> Column:
+    """A real MMDD as a date in a leap year, or null for any other text."""
+    return F.when(is_calendar_day(day), F.make_date(F.lit(2000), F.substring(day, 1, 2), F.substring(day, 3, 2)))
+
+
 def day_number(day: Column) -> Column:
     """The day's digits as a plain integer (``0511`` is 511), or null unless it is one to nine digits."""
     return F.when(day.rlike(r"\A[0-9]{1,9}\z"), day.try_cast(LONG))

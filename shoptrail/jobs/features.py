@@ -1,8 +1,11 @@
 """Building the train and test feature tables and saving them for the models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.jobs.runs import Run
 from shoptrail.plans.features import pair_features, stack_sources
 from shoptrail.schemas import LOG_RECORD, TEST_FEATURES, TEST_PAIRS, TRAIN_FEATURES, TRAIN_PAIRS, USER_INFO
 from shoptrail.sources.readers import read_input, scan_csv
@@ -37,3 +40,12 @@ def load_features(spark: SparkSession, output_dir: str) -> tuple[DataFrame, Data
     """The saved train and test features, with their declared types."""
     train, test = (scan_csv(spark, features_path(output_dir, source), schema) for source, schema in _SCHEMAS.items())
     return train, test
+
+
+def resumable_features(run: Run, inputs: Sequence[str], output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The train and test features of the four ``inputs``, which are built and saved unless the run already has."""
+    tables = [features_path(output_dir, source) for source in _SCHEMAS]
+    run.once(tables, lambda: save_features(run.spark, *inputs, output_dir))
+    # Both tables are read many times from here on, which is far cheaper from Parquet than from CSV.
+    train, test = (materialize(saved, "features") for saved in load_features(run.spark, output_dir))
+    return train, test

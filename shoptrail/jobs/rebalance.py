@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.codes import ONE_TIME_BUYER, REPEAT_BUYER
-from shoptrail.ml.sampling import SEED, class_sizes, undersample
-from shoptrail.ml.vectors import labelled_points
+from shoptrail.jobs.runs import Run
+from shoptrail.ml.sampling import OVERSAMPLERS, SEED, class_sizes, undersample
+from shoptrail.ml.vectors import labelled_points, spread_features
 from shoptrail.operators.reshape import small_table
 from shoptrail.schemas import INT, LONG, STRING, UNDERSAMPLED, schema_of
 from shoptrail.sources.readers import scan_csv
@@ -49,3 +51,27 @@ def save_oversampled(
     balanced = train_features.sparkSession.read.schema(points.schema).parquet(f"{output_dir}/rows")
     _report_class_sizes(train_features, balanced, output_dir)
     return balanced
+
+
+def load_oversampled(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The saved oversampled points as a feature table."""
+    points = spark.read.parquet(f"{output_dir}/rows")
+    return spread_features(points.select("is_synthetic", "row_no", "label", "features"))
+
+
+def rebalance(train: DataFrame, sampler: str, output_dir: str, run: Run | None = None, seed: int = SEED) -> DataFrame:
+    """The named sampler's balanced feature table, saved under ``undersampled`` or ``oversampled/<sampler>``.
+
+    A set that ``run`` has already finished with this seed is reused.
+    """
+    if sampler == "undersample":
+        folder = f"{output_dir}/undersampled"
+        save, load = partial(save_undersampled, train, folder, seed), load_undersampled
+    else:
+        folder = f"{output_dir}/oversampled/{sampler}"
+        save, load = partial(save_oversampled, train, OVERSAMPLERS[sampler], folder, seed), load_oversampled
+    if run is None:
+        save()
+    else:
+        run.once([f"{folder}/rows", f"{folder}/class_sizes"], save, seed=seed)
+    return load(train.sparkSession, folder)

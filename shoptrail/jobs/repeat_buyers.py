@@ -1,6 +1,5 @@
 """Predicting which of a merchant's sale-day buyers will buy there again."""
 
-import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,52 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.concurrency import run_together
-from shoptrail.jobs.features import features_path, load_features, save_features
-from shoptrail.jobs.rebalance import load_undersampled, save_oversampled, save_undersampled
-from shoptrail.ml.classifiers import MODELS, Classifier, Recipe, Sampler, score_pairs
+from shoptrail.jobs.features import resumable_features
+from shoptrail.jobs.rebalance import rebalance
+from shoptrail.jobs.runs import Run
+from shoptrail.ml.classifiers import MODELS, Classifier, Recipe, score_pairs
 from shoptrail.ml.evaluation import evaluate, holdout_split
-from shoptrail.ml.sampling import class_sizes, svm_smote
-from shoptrail.ml.vectors import spread_features
+from shoptrail.ml.sampling import SEED, class_sizes
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.reshape import small_table, union_all
 from shoptrail.schemas import DOUBLE, MODEL_FEATURES, STRING, schema_of
-from shoptrail.sources.files import Folder
 from shoptrail.sources.workspace import materialize
 from shoptrail.sources.writers import write_csv, write_predictions
 
-logger = logging.getLogger(__name__)
-
 METRICS = schema_of(model=STRING, auc=DOUBLE, precision=DOUBLE, recall=DOUBLE)
 IMPORTANCES = schema_of(feature=STRING, importance=DOUBLE)
 
 
-def _rebalance(train: DataFrame, output_dir: str, sampler: Sampler) -> DataFrame:
-    if sampler == "undersample":
-        return save_undersampled(train, f"{output_dir}/undersampled")
-    return spread_features(save_oversampled(train, svm_smote, f"{output_dir}/oversampled"))
-
-
-def _fit_and_apply(
+def fit_and_apply(
     train: DataFrame,
-    apply: Callable[[str, Classifier | None], DataFrame],
+    apply: Callable[[str, Classifier | None, int], DataFrame],
     output_dir: str,
     models: Mapping[str, Recipe],
-    undersampled: DataFrame | None = None,
+    run: Run | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Rebalance once per sampler, fit the models side by side, and hand each to ``apply`` as soon as it is ready.
+    """Rebalance once per sampler with ``seed``, and fit the models side by side.
 
-    Unless both labels occur, every model is None. The results are stacked under a ``model`` column.
+    As soon as a model is ready, ``apply`` gets its name, the model and its number of training rows. Unless both labels
+    occur, every model is None. The results are stacked under a ``model`` column.
     """
     spark = train.sparkSession
 
-    def run_sampler(sampler: Sampler) -> DataFrame:
-        reusable = sampler == "undersample" and undersampled is not None
-        balanced = undersampled if reusable else _rebalance(train, output_dir, sampler)
-        has_both_labels = 0 not in class_sizes(balanced)
+    def run_sampler(sampler: str) -> DataFrame:
+        balanced = rebalance(train, sampler, output_dir, run, seed)
+        sizes = class_sizes(balanced)
 
         def run_model(name: str) -> DataFrame:
-            model = models[name].fit(balanced) if has_both_labels else None
-            return apply(name, model).select(F.lit(name).alias("model"), "*")
+            model = models[name].fit(balanced, models[name].columns) if all(sizes) else None
+            return apply(name, model, sum(sizes)).select(F.lit(name).alias("model"), "*")
 
         names = [name for name, recipe in models.items() if recipe.sampler == sampler]
         return union_all(*run_together(spark, [partial(run_model, name) for name in names]))
@@ -67,25 +58,19 @@ def train_and_predict(
     test: DataFrame,
     output_dir: str,
     models: Mapping[str, Recipe] = MODELS,
-    undersampled: DataFrame | None = None,
+    run: Run | None = None,
 ) -> DataFrame:
     """From stored feature tables, train each model and write ``predictions/<model>``, replacing earlier output.
 
-    Only the training side is rebalanced; pass ``undersampled`` to reuse a saved set. Returns all predictions.
+    Only the training side is rebalanced, and the sets that ``run`` has finished are reused. Returns all predictions.
     """
 
-    def predict(name: str, model: Classifier | None) -> DataFrame:
+    def predict(name: str, model: Classifier | None, _n_train: int) -> DataFrame:
         scored = materialize(score_pairs(model, test), "scores")
         write_predictions(scored, f"{output_dir}/predictions/{name}", overwrite=True)
         return scored
 
-    return _fit_and_apply(train, predict, output_dir, models, undersampled)
-
-
-def _finished_in_order(spark: SparkSession, *paths: str) -> bool:
-    """Whether all folders are complete, and none is left over from before its predecessor was rewritten."""
-    times = [Folder(spark, path).completed_at() for path in paths]
-    return None not in times and times == sorted(times)
+    return fit_and_apply(train, predict, output_dir, models, run)
 
 
 def predict_repeat_buyers(
@@ -100,21 +85,13 @@ def predict_repeat_buyers(
 ) -> DataFrame:
     """Build and save the features, rebalance the training side, fit the models and write their predictions.
 
-    With ``resume``, the feature tables and the undersampled set that an earlier run completed are reused, so
-    the log is not read again. Otherwise each output replaces its predecessor. Returns every model's predictions.
+    With ``resume``, the folder's last run goes on if it had the same inputs. The feature tables and training sets
+    that it finished are reused, so the log is not read again. Otherwise each output replaces its predecessor.
+    Returns every model's predictions.
     """
-    saved_features = [features_path(output_dir, source) for source in ("train", "test")]
-    if resume and _finished_in_order(spark, *saved_features):
-        logger.info("Resuming from the features in %s", output_dir)
-    else:
-        save_features(spark, train_path, test_path, profiles_path, log_path, output_dir)
-    # Both tables are read many times from here on, which is far cheaper from Parquet than from CSV.
-    train, test = (materialize(saved, "features") for saved in load_features(spark, output_dir))
-
-    undersampled, sample_dir = None, f"{output_dir}/undersampled"
-    if resume and _finished_in_order(spark, *saved_features, f"{sample_dir}/rows", f"{sample_dir}/class_sizes"):
-        undersampled = load_undersampled(spark, sample_dir)
-    return train_and_predict(train, test, output_dir, models, undersampled)
+    inputs = train_path, test_path, profiles_path, log_path
+    run = Run.begin(spark, "predict_repeat_buyers", inputs, output_dir, resume)
+    return train_and_predict(*resumable_features(run, inputs, output_dir), output_dir, models, run)
 
 
 def compare_models(features: DataFrame, output_dir: str, models: Mapping[str, Recipe] = MODELS) -> DataFrame:
@@ -125,12 +102,12 @@ def compare_models(features: DataFrame, output_dir: str, models: Mapping[str, Re
     train, held_out = holdout_split(features)
     metrics = {}
 
-    def assess(name: str, model: Classifier | None) -> DataFrame:
+    def assess(name: str, model: Classifier | None, _n_train: int) -> DataFrame:
         scored = materialize(score_pairs(model, held_out).select("row_id", "label", "prob", "score"), "scores")
         metrics[name] = evaluate(scored)
         return scored.withColumn("auc", F.lit(metrics[name].auc).cast(DOUBLE))
 
-    scores = _fit_and_apply(train, assess, output_dir, models)
+    scores = fit_and_apply(train, assess, output_dir, models)
     report = small_table(features.sparkSession, [(name, *metrics[name]) for name in models], METRICS)
     write_csv(report, f"{output_dir}/metrics", overwrite=True)
     return scores
@@ -139,9 +116,9 @@ def compare_models(features: DataFrame, output_dir: str, models: Mapping[str, Re
 def forest_feature_importance(features: DataFrame, output_dir: str) -> DataFrame:
     """Each feature's share of the impurity that the undersampled forest removes, with its ``place``."""
 
-    def importances(_name: str, forest: Classifier | None) -> DataFrame:
-        shares = [] if forest is None else forest.stages[-1].featureImportances.toArray().tolist()
+    def importances(_name: str, forest: Classifier | None, _n_train: int) -> DataFrame:
+        shares = [] if forest is None else forest.ensemble.featureImportances.toArray().tolist()
         return small_table(features.sparkSession, list(zip(MODEL_FEATURES, shares)), IMPORTANCES)
 
-    table = _fit_and_apply(features, importances, output_dir, {"forest": MODELS["forest"]})
+    table = fit_and_apply(features, importances, output_dir, {"forest": MODELS["forest"]})
     return top_k(table.drop("model"), "importance", "feature", len(MODEL_FEATURES))

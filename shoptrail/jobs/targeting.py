@@ -31,7 +31,7 @@ def load_model(spark: SparkSession, model_dir: str) -> LinearModel | None:
     if _MODEL_FILE not in folder.names():
         raise FileNotFoundError(f"No scoring model has been saved in {model_dir}")
     saved = json.loads(folder.read_text(_MODEL_FILE))
-    return saved and LinearModel(**saved | {"weights": tuple(saved["weights"])})
+    return saved and LinearModel(**saved | {name: tuple(saved[name]) for name in saved.keys() & {"weights", "columns"}})
 
 
 def train_scoring_model(train_features: DataFrame, model_dir: str) -> None:

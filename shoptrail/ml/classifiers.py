@@ -1,52 +1,43 @@
 """The five repeat-buyer models: how each is fitted, which rebalancing it trains on, and how it scores pairs.
 
-The fitting functions take a stored, balanced feature table, that is ``label`` and the feature columns.
+The fitting functions take a stored, balanced feature table and the feature ``columns`` to learn from. A model
+remembers its columns, and is scored on the same ones.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import REPEAT_BUYER
 from shoptrail.ml.linear import LinearModel, fit_svm
-from shoptrail.ml.sampling import SEED
-from shoptrail.ml.training_sets import BINNED_FEATURES, BINS, fit_bins, spread_evenly, weighted_rows
+from shoptrail.ml.sampling import OVERSAMPLERS, SAMPLERS, SEED
+from shoptrail.ml.training_sets import training_vectors, with_vectors
 from shoptrail.ml.vectors import assemble_features
-from shoptrail.operators.skew import lookup_join
-from shoptrail.plans.features import MISSING_FEATURES
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
-from shoptrail.sources.workspace import checkpoint
 
-Sampler = Literal["undersample", "svm_smote"]
-# A tree ensemble is a pipeline of three stages: binning, vector assembly and the trees.
-Classifier = PipelineModel | LinearModel
+BINS = 32
 
-_MISSING = {name: MISSING_FEATURES[name] for name in MODEL_FEATURES}
 
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted tree ensemble of Spark ML, and the feature columns that its vectors are made of."""
 
-def _fit_weighted(estimator: Estimator, rows: DataFrame, assembler: VectorAssembler, min_rows_per_task: int) -> Model:
-    """Fit on a checkpoint, so that neither an iteration nor a lost executor recomputes the training set."""
-    # Bucketizer marks its output as categorical. Without that mark, trees split the bins in their order.
-    vectors = assembler.transform(spread_evenly(rows, min_rows_per_task)).withMetadata("features", {})
-    return estimator.setWeightCol("weight").fit(checkpoint(vectors.select("label", "weight", "features")))
+    ensemble: Model
+    columns: tuple[str, ...]
 
 
-def _fit_trees(ensemble: Estimator, train: DataFrame, pieces: int, min_rows_per_task: int) -> PipelineModel:
-    train = train.fillna(_MISSING)
-    bins, assembler = fit_bins(train), VectorAssembler(inputCols=BINNED_FEATURES, outputCol="features")
-    rows = weighted_rows(bins.transform(train), BINNED_FEATURES, pieces)
-    return PipelineModel([bins, assembler, _fit_weighted(ensemble, rows, assembler, min_rows_per_task)])
+Classifier = TreeModel | LinearModel
 
 
-def random_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = SEED) -> PipelineModel:
-    """A random forest with Gini impurity, 32 bins, and three of the nine features tried at each split."""
+def random_forest(
+    train: DataFrame, columns: Sequence[str] = MODEL_FEATURES, trees: int = 100, depth: int = 10, seed: int = SEED
+) -> TreeModel:
+    """A random forest with Gini impurity and 32 bins. Each split tries the square root of the number of features."""
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=depth,
@@ -57,36 +48,49 @@ def random_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int
         # Rows remember their nodes, so the growing trees are not shipped to the executors at every level.
         cacheNodeIds=True,
     )
-    return _fit_trees(forest, train, pieces=8, min_rows_per_task=500)
+    return TreeModel(forest.fit(training_vectors(train, columns, min_rows_per_task=1_000)), tuple(columns))
 
 
-def gradient_boosted_trees(train: DataFrame, trees: int = 100, depth: int = 3, seed: int = SEED) -> PipelineModel:
+def gradient_boosted_trees(
+    train: DataFrame, columns: Sequence[str] = MODEL_FEATURES, trees: int = 100, depth: int = 3, seed: int = SEED
+) -> TreeModel:
     """Gradient-boosted trees with log loss, a learning rate of 0.1 and 32 bins."""
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=BINS, stepSize=0.1, lossType="logistic", seed=seed)
-    return _fit_trees(boosting, train, pieces=1, min_rows_per_task=5_000)
+    return TreeModel(boosting.fit(training_vectors(train, columns, min_rows_per_task=10_000)), tuple(columns))
 
 
-def logistic_regression(train: DataFrame, iterations: int = 50) -> LinearModel:
+def logistic_regression(train: DataFrame, columns: Sequence[str] = MODEL_FEATURES, iterations: int = 50) -> LinearModel:
     """Logistic regression by L-BFGS, without intercept or penalty."""
     regression = LogisticRegression(maxIter=iterations, regParam=0.0, fitIntercept=False)
-    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
-    rows = weighted_rows(train.fillna(_MISSING), list(MODEL_FEATURES))
-    fitted = _fit_weighted(regression, rows, assembler, min_rows_per_task=100_000)
+    fitted = regression.fit(training_vectors(train, columns, min_rows_per_task=100_000))
     weights = tuple(fitted.coefficients.toArray().tolist())
-    return LinearModel("logistic", weights, 0.0, fitted.summary.objectiveHistory[-1])
+    return LinearModel("logistic", weights, 0.0, fitted.summary.objectiveHistory[-1], tuple(columns))
 
 
-def linear_svm(train: DataFrame, iterations: int = 100) -> LinearModel:
+def linear_svm(train: DataFrame, columns: Sequence[str] = MODEL_FEATURES, iterations: int = 100) -> LinearModel:
     """A linear support vector machine with an L2 penalty of 0.01 and no intercept."""
-    return fit_svm(assemble_features(train), max_passes=iterations)
+    return fit_svm(assemble_features(train, columns), max_passes=iterations).on_columns(columns)
+
+
+def known_names(names: Iterable[str], known: Iterable[str], kind: str) -> tuple[str, ...]:
+    """The distinct names in their order. There must be at least one, and all must be known."""
+    names, known = tuple(dict.fromkeys(names)), list(known)
+    if not names or not set(names) <= set(known):
+        raise ValueError(f"Unknown {kind} in {list(names)}: choose from {known}")
+    return names
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How a model's training pairs are rebalanced, and how it is then fitted."""
+    """How a model's training pairs are rebalanced, how it is then fitted, and on which features."""
 
-    sampler: Sampler
-    fit: Callable[[DataFrame], Classifier]
+    sampler: str
+    fit: Callable[[DataFrame, Sequence[str]], Classifier]
+    columns: Sequence[str] = MODEL_FEATURES
+
+    def __post_init__(self):
+        known_names([self.sampler], SAMPLERS, "sampler")
+        known_names(self.columns, FEATURES, "feature")
 
 
 MODELS = {
@@ -98,14 +102,17 @@ MODELS = {
 }
 
 
-def _with_tree_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Walking a hundred trees costs far more than a join, so each combination of bins is scored only once."""
-    bins, assembler, ensemble = model.stages
-    binned = bins.transform(features.fillna(_MISSING)).drop(*FEATURES)
-    combinations = spread_evenly(binned.select(BINNED_FEATURES).distinct(), min_rows_per_task=3_000)
-    predicted = ensemble.transform(assembler.transform(combinations))
-    scores = predicted.select(*BINNED_FEATURES, vector_to_array("probability")[REPEAT_BUYER].alias("score"))
-    return lookup_join(binned, scores, BINNED_FEATURES)
+def choose_models(
+    names: Iterable[str] = MODELS, columns: Sequence[str] = MODEL_FEATURES, oversampler: str = "svm_smote"
+) -> dict[str, Recipe]:
+    """The named models' recipes on the given feature columns, with ``oversampler`` for those that oversample."""
+    known_names([oversampler], OVERSAMPLERS, "oversampler")
+    columns = known_names(columns, FEATURES, "feature")
+
+    def adapted(recipe: Recipe) -> Recipe:
+        return Recipe(oversampler if recipe.sampler in OVERSAMPLERS else recipe.sampler, recipe.fit, columns)
+
+    return {name: adapted(MODELS[name]) for name in known_names(names, MODELS, "model")}
 
 
 def score_pairs(model: Classifier | None, features: DataFrame) -> DataFrame:
@@ -117,9 +124,10 @@ def score_pairs(model: Classifier | None, features: DataFrame) -> DataFrame:
     if model is None:
         scored, threshold = features.limit(0).withColumn("score", F.lit(0.0)), 0.0
     elif isinstance(model, LinearModel):
-        scored = assemble_features(features).withColumn("score", model.score(F.col("features")))
+        scored = assemble_features(features, model.columns).withColumn("score", model.score(F.col("features")))
         threshold = model.threshold
     else:
-        scored, threshold = _with_tree_scores(model, features), 0.5
+        predicted = model.ensemble.transform(with_vectors(features, model.columns))
+        scored, threshold = predicted.withColumn("score", vector_to_array("probability")[REPEAT_BUYER]), 0.5
     kept = [name for name in features.columns if name not in FEATURES]
     return scored.select(*kept, (F.col("score") > threshold).cast("double").alias("prob"), "score")

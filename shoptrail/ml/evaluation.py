@@ -1,12 +1,16 @@
 """Measuring a model on pairs that it has not seen."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.codes import REPEAT_BUYER
+from shoptrail.codes import LABELS, REPEAT_BUYER
+from shoptrail.ml.linear import LinearModel
+from shoptrail.ml.vectors import feature_array
 from shoptrail.operators.aggregates import conditional_counts
 from shoptrail.operators.filters import filter_labelled
 
@@ -39,3 +43,26 @@ def evaluate(scored: DataFrame) -> Metrics:
         precision=counts["hits"] / counts["predicted"] if counts["predicted"] else None,
         recall=counts["hits"] / counts["actual"] if counts["actual"] else None,
     )
+
+
+def balanced_log_losses(models: Sequence[LinearModel], labelled: DataFrame) -> list[float | None]:
+    """Each model's average of the two labels' mean log losses, from one pass. None unless both labels occur."""
+
+    def loss(model: LinearModel) -> Column:
+        error = F.when(F.col("label") == REPEAT_BUYER, -1).otherwise(1) * model.margin(feature_array(model.columns))
+        return F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))
+
+    means = labelled.groupBy("label").agg(*(F.avg(loss(model)) for model in models)).drop("label").collect()
+    return [sum(pair) / 2 for pair in zip(*means)] if len(means) == len(LABELS) else [None] * len(models)
+
+
+def calibrated(scored: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Add ``chance``: the non-decreasing function of ``score`` that fits the held-out labels best in least squares.
+
+    It is linear between neighbouring held-out scores and constant beyond them. Without any there are no rows.
+    """
+    if held_out.isEmpty():
+        return scored.limit(0).withColumn("chance", F.col("score"))
+    rates = held_out.groupBy("score").agg(F.avg("label").alias("rate"), F.count("*").alias("n"))
+    regression = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n", predictionCol="chance")
+    return regression.fit(rates).transform(scored)

@@ -7,7 +7,7 @@ features, and stops several percent short of the optimum once a crawler's counts
 
 import logging
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,11 +16,14 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import REPEAT_BUYER
 from shoptrail.ml.vectors import to_matrix
+from shoptrail.schemas import MODEL_FEATURES
 from shoptrail.sources.workspace import checkpoint
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
@@ -47,12 +50,13 @@ class MissingLabelError(ValueError):
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Fitted weights, and the value that they give the objective."""
+    """Fitted weights, the value that they give the objective, and the feature columns that they apply to."""
 
     kind: Literal["logistic", "svm"]
     weights: tuple[float, ...]
     intercept: float
     objective: float
+    columns: tuple[str, ...] = MODEL_FEATURES
 
     def margin(self, features: Column) -> Column:
         """The weighted sum of a feature array. It is positive towards repeat buyers."""
@@ -68,6 +72,10 @@ class LinearModel:
         """The score above which a pair is predicted to buy again."""
         return 0.5 if self.kind == "logistic" else 0.0
 
+    def on_columns(self, columns: Sequence[str]) -> "LinearModel":
+        """The model with the names of the features that it was fitted on."""
+        return replace(self, columns=tuple(columns))
+
     def in_single_precision(self) -> "LinearModel":
         """The model without the last digits of its weights, which vary with the order in which sums were added."""
         *weights, intercept = np.float32([*self.weights, self.intercept]).tolist()
@@ -107,11 +115,11 @@ def _sum_partition(
             *losses, slope, curvature = loss(signed @ weights, width)
             hessian = rotated.T @ (rotated * (share * curvature)[:, None])
             trial_sums += np.concatenate([np.stack(losses) @ share, (share * slope) @ rotated, hessian.ravel()])
-    yield pa.record_batch({"sums": pa.array([sums.tobytes()])})
+    yield pa.record_batch({"sums": pa.array([sums.ravel()])})
 
 
 class _NewtonSearch:
-    """Damped Newton iteration. Each ``advance`` is one Spark job that returns a few kilobytes per partition."""
+    """Damped Newton iteration. Each ``advance`` is one pass, which Spark adds up to a single row."""
 
     def __init__(self, rows: DataFrame, used: np.ndarray, loss: Loss, penalty: float):
         self._rows, self._loss, self._penalty = rows, loss, penalty
@@ -130,8 +138,9 @@ class _NewtonSearch:
         """
         trials = self.weights + np.outer(_STEP_LENGTHS, self._direction)
         task = partial(_sum_partition, self._loss, smoothing, trials, self._basis)
-        parts = self._rows.mapInArrow(task, "sums binary").collect()
-        sums = sum(np.frombuffer(part["sums"]) for part in parts).reshape(len(trials), -1)
+        parts = self._rows.mapInArrow(task, "sums array<double>")
+        (total,) = parts.agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect()
+        sums = total[0].toArray().reshape(len(trials), -1)
 
         penalties = self._penalty / 2 * np.square(trials).sum(axis=1)
         best = np.argmin(sums[:, 1] + penalties)

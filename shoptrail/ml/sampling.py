@@ -165,3 +165,7 @@ def svm_smote(points: DataFrame, k: int = SMOTE_NEIGHBOURS, m: int = BORDER_NEIG
     margin, minority = run_together(points.sparkSession, [fit_margin, lambda: _minority_with_kinds(points, k, m)])
     synthetic = _synthetic(minority, (margin <= 1) & (F.col("kind") != "noise"), F.col("kind") == "safe", n, seed)
     return union_all(_originals(points).withColumn("margin", margin), synthetic)
+
+
+OVERSAMPLERS = {"smote": smote, "borderline_smote": borderline_smote, "svm_smote": svm_smote}
+SAMPLERS = ("undersample", *OVERSAMPLERS)

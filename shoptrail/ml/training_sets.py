@@ -1,65 +1,35 @@
-"""Shrinking a balanced feature table to weighted rows before the hundreds of passes of a Spark ML fit.
-
-Counts repeat a great deal, and trees see only which of 32 bins a value is in. However many pairs there are, the
-rows that a model can tell apart are therefore comparatively few, and every pair still counts through a weight.
-"""
+"""Laying out a balanced feature table for the hundreds of passes of a Spark ML fit."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.aggregates import count_by
-from shoptrail.schemas import MODEL_FEATURES
-from shoptrail.sources.workspace import materialize
-
-BINS = 32
-BINNED_FEATURES = [f"{name}_bin" for name in MODEL_FEATURES]
-
-# Bin edges are estimated from about this many rows, as Spark's trees would do themselves.
-_ROWS_FOR_EDGES = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
-
+from shoptrail.ml.vectors import assemble_features
+from shoptrail.sources.workspace import checkpoint
 
-def _edges(quantiles: list[float]) -> list[float]:
-    """Bin edges at the quantiles. A count common enough to be several quantiles shares its bin with no other."""
-    closing = {value + 0.5 for value in quantiles if quantiles.count(value) > 1}
-    return [-math.inf, *sorted({*quantiles, *closing}), math.inf]
+# A small table is spread over at most this many tasks, and a large one over enough to keep each part cacheable.
+_TASKS_FOR_SMALL_TABLES = 8
+_MAX_ROWS_PER_TASK = 250_000
 
 
-def fit_bins(train: DataFrame) -> Bucketizer:
-    """A transformer that adds BINNED_FEATURES: each feature's number among up to 32 equally filled bins."""
-    stride = max(train.count() // _ROWS_FOR_EDGES, 1)
-    probes = train.where(F.pmod(F.xxhash64(*train.columns), F.lit(stride)) == 0)
-    fractions = [cut / BINS for cut in range(1, BINS)]
-    quantiles = probes.agg(*(F.percentile(name, fractions) for name in MODEL_FEATURES)).first()
-    return Bucketizer(
-        splitsArray=list(map(_edges, quantiles)), inputCols=list(MODEL_FEATURES), outputCols=BINNED_FEATURES
-    )
-
-
-def weighted_rows(train: DataFrame, columns: list[str], pieces: int = 1) -> DataFrame:
-    """Each group of rows with equal label and ``columns`` as up to ``pieces`` rows that share its size as ``weight``.
-
-    Bagging draws whole rows, so it needs several pieces: with one, a common point would be all in or all out.
-    """
-    n_pieces = F.least(F.col("count"), F.lit(pieces))
-    return count_by(train, "label", *columns).select(
-        "label",
-        *columns,
-        (F.col("count") / n_pieces).alias("weight"),
-        F.explode(F.sequence(F.lit(1), n_pieces)).alias("piece"),
-    )
+def with_vectors(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``assemble_features`` in the vector type of Spark ML."""
+    return assemble_features(features, columns).withColumn("features", array_to_vector("features"))
 
 
-def spread_evenly(rows: DataFrame, min_rows_per_task: int) -> DataFrame:
-    """Partition distinct rows so that the tasks of a model are neither tiny nor too large to cache.
+def training_vectors(train: DataFrame, columns: Sequence[str], min_rows_per_task: int) -> DataFrame:
+    """``label`` and ``features`` of every training row, as a checkpoint that outlives any executor.
 
-    The layout follows a hash of each row. Bagging goes by position, and would otherwise depend on storage.
+    Bagging draws rows by their position. The partitions and their order therefore follow from the rows alone, and a
+    model depends neither on how they were stored nor on the size of the cluster. The samplers number their rows, so
+    the hash of a whole row spreads even equal points.
     """
-    rows = materialize(rows, "distinct-rows")
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_rows / min_rows_per_task), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
-    row_hash = F.xxhash64(*rows.columns)
-    return rows.repartition(tasks, row_hash).sortWithinPartitions(row_hash)
+    n_rows = train.count()
+    few = min(math.ceil(n_rows / min_rows_per_task), _TASKS_FOR_SMALL_TABLES)
+    tasks = max(few, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+    rows = train.select(F.xxhash64(*train.columns).alias("row_hash"), "label", *columns)
+    laid_out = rows.repartition(tasks, "row_hash").sortWithinPartitions(rows.columns)
+    return checkpoint(with_vectors(laid_out, columns).select("label", "features"))

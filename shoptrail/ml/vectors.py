@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.filters import filter_labelled
@@ -17,10 +17,14 @@ from shoptrail.schemas import FEATURES, MODEL_FEATURES
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def feature_array(columns: Sequence[str]) -> Column:
+    """The given columns as an array, unscaled, with the constants for missing values in place of nulls."""
+    return F.array(*(F.coalesce(name, F.lit(MISSING_FEATURES[name])).cast("double") for name in columns))
+
+
 def assemble_features(df: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Add ``features``: the given columns, unscaled, with the constants for missing values in place of nulls."""
-    values = [F.coalesce(name, F.lit(MISSING_FEATURES[name])) for name in columns]
-    return df.withColumn("features", F.array(*values).cast("array<double>"))
+    """Add the ``feature_array`` of the given columns as ``features``."""
+    return df.withColumn("features", feature_array(columns))
 
 
 def labelled_points(features: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:

@@ -8,6 +8,13 @@ from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import PAIR
 
 
+def weighted_profiles(profiles: DataFrame) -> DataFrame:
+    """Collapse equal profile rows into one with the weight ``n_profiles``, unless that has been done."""
+    if "n_profiles" in profiles.columns:
+        return profiles
+    return profiles.groupBy(*profiles.columns).agg(F.count("*").alias("n_profiles"))
+
+
 def join_profiles(df: DataFrame, profiles: DataFrame, distinct_users: bool = False) -> DataFrame:
     """Inner join on ``user_id``, adding the profile's other columns and ``n_profiles``.
 
@@ -15,7 +22,7 @@ def join_profiles(df: DataFrame, profiles: DataFrame, distinct_users: bool = Fal
     ``n_profiles`` first, so a user who is frequent on both sides does not multiply out. If ``df`` has
     ``distinct_users``, there are no hot keys to look for.
     """
-    weighted = profiles.groupBy(*profiles.columns).agg(F.count("*").alias("n_profiles"))
+    weighted = weighted_profiles(profiles)
     return df.join(weighted, "user_id") if distinct_users else lookup_join(df, weighted, ["user_id"])
 
 

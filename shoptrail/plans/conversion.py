@@ -1,12 +1,12 @@
-"""How interest shown before the sale turns into purchases."""
+"""How interest turns into purchases, and first purchases into further ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import CART, FAVOURITE, PURCHASE, SALE_DAY
-from shoptrail.functions.days import is_four_digits
+from shoptrail.functions.days import calendar_date, is_four_digits
 from shoptrail.functions.numbers import ratio
-from shoptrail.operators.filters import drop_null_rows
+from shoptrail.operators.filters import drop_null_rows, filter_purchases
 
 
 def presale_interest_conversion(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
@@ -25,3 +25,23 @@ def presale_interest_conversion(log: DataFrame, day: str = SALE_DAY) -> DataFram
         .agg(F.count("*").alias("interests"), F.count_if("bought").alias("converted"))
         .withColumn("rate", ratio("converted", "interests"))
     )
+
+
+def merchant_repeat_cohorts(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
+    """Per merchant and month of first purchase: the new buyers, and how many came back, how soon, and on ``day``.
+
+    Only purchases on real calendar days count, and several on one day are no repeat. A buyer's set of days and a
+    cohort's table of waiting times hold at most 366 entries, so neither a crawler nor a huge merchant piles up.
+    """
+    purchases = filter_purchases(log).select("seller_id", "user_id", calendar_date(F.col("time_stamp")).alias("date"))
+    dates = F.sort_array(F.collect_set("date")).alias("dates")
+    buyers = drop_null_rows(purchases).groupBy("seller_id", "user_id").agg(dates)
+
+    first, second, sale = F.get("dates", 0), F.get("dates", 1), calendar_date(F.lit(day))
+    return buyers.groupBy("seller_id", F.month(first).alias("first_month")).agg(
+        F.count("*").alias("new_buyers"),
+        F.count(second).alias("repeat_buyers"),
+        F.count_if(F.array_contains("dates", sale) & (first != sale)).alias("sale_day_returners"),
+        ratio(F.count(second), F.count("*")).alias("repeat_rate"),
+        F.median(F.datediff(second, first)).alias("median_days"),
+    )

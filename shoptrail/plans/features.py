@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.codes import UNKNOWN
 from shoptrail.operators.activity import pair_activity
-from shoptrail.operators.joins import attach_features, attach_profiles
+from shoptrail.operators.joins import attach_features
 from shoptrail.operators.ordering import forward_fill
+from shoptrail.operators.profiles import one_profile_per_user
 from shoptrail.operators.reshape import union_all
+from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import ACTIVITY, DEMOGRAPHICS, FEATURES
 
 Fill = Literal["forward", "constant"]
@@ -32,13 +34,14 @@ def split_sources(stacked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test.drop("label")
 
 
-def _joined_features(pairs: DataFrame, profiles: DataFrame, activity: DataFrame) -> DataFrame:
-    return attach_features(attach_profiles(pairs, profiles), activity).select(*pairs.columns, *FEATURES)
+def _joined_features(pairs: DataFrame, demographics: DataFrame, activity: DataFrame) -> DataFrame:
+    described = lookup_join(pairs, demographics, ["user_id"], "left")
+    return attach_features(described, activity).select(*pairs.columns, *FEATURES)
 
 
-def constant_filled_features(pairs: DataFrame, profiles: DataFrame, activity: DataFrame) -> DataFrame:
-    """Add the ten features from ready activity counts, with MISSING_FEATURES where there is no match."""
-    return _joined_features(pairs, profiles, activity).fillna(MISSING_FEATURES)
+def constant_filled_features(pairs: DataFrame, demographics: DataFrame, activity: DataFrame) -> DataFrame:
+    """Add the ten features from one ready row per user and per pair, with MISSING_FEATURES where there is none."""
+    return _joined_features(pairs, demographics, activity).fillna(MISSING_FEATURES)
 
 
 def pair_features(pairs: DataFrame, profiles: DataFrame, log: DataFrame, fill: Fill = "forward") -> DataFrame:
@@ -50,9 +53,9 @@ def pair_features(pairs: DataFrame, profiles: DataFrame, log: DataFrame, fill: F
     """
     if fill not in ("forward", "constant"):
         raise ValueError(f"fill must be 'forward' or 'constant', not {fill!r}")
-    activity = pair_activity(log, needed=pairs)
+    demographics, activity = one_profile_per_user(profiles), pair_activity(log, needed=pairs)
     if fill == "constant":
-        return constant_filled_features(pairs, profiles, activity)
-    features = _joined_features(pairs, profiles, activity)
+        return constant_filled_features(pairs, demographics, activity)
+    features = _joined_features(pairs, demographics, activity)
     within = ["source"] if "source" in pairs.columns else []
     return forward_fill(features, FEATURES, "row_id", within, positions=pairs)

@@ -55,29 +55,23 @@ def hot_items_first_action(
     return top_k(action_score(first_non_clicks(log, day, legacy_key), "item_id"), "score", "item_id", k)
 
 
-def _merchant_scores(log: DataFrame, shoppers: DataFrame) -> DataFrame:
+def merchant_scores(log: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Popularity per merchant and per value of the shoppers' columns other than ``user_id``."""
-    segment = [name for name in shoppers.columns if name != "user_id"]
+    segment = [name for name in shoppers.columns if name not in ("user_id", "n_profiles")]
     matched = join_profiles(action_score(log, "user_id", "seller_id"), shoppers)
     return matched.groupBy(*segment, "seller_id").agg(F.sum(F.col("score") * F.col("n_profiles")).alias("score"))
 
 
-def cohort_merchant_scores(
-    log: DataFrame, profiles: DataFrame, ages: Sequence[int] = UNDER_30, day: str = SALE_DAY
-) -> DataFrame:
-    """Every merchant's popularity on the day among shoppers of the given ages.
-
-    A profile qualifies only if its gender is filled in, and an action counts once per qualifying profile.
-    """
-    cohort = age_cohort(drop_null_rows(profiles, ["gender"]), ages)
-    return _merchant_scores(filter_day(log, day), cohort.select("user_id"))
+def young_shoppers(profiles: DataFrame, ages: Sequence[int] = UNDER_30) -> DataFrame:
+    """The ``user_id`` of each profile with one of the ages and a gender filled in. An action counts once for each."""
+    return age_cohort(drop_null_rows(profiles, ["gender"]), ages).select("user_id")
 
 
 def young_merchants(
     log: DataFrame, profiles: DataFrame, ages: Sequence[int] = UNDER_30, day: str = SALE_DAY, k: int = BOARD_SIZE
 ) -> DataFrame:
     """The day's ``k`` most popular merchants among young shoppers."""
-    return top_k(cohort_merchant_scores(log, profiles, ages, day), "score", "seller_id", k)
+    return top_k(merchant_scores(filter_day(log, day), young_shoppers(profiles, ages)), "score", "seller_id", k)
 
 
 def young_merchants_first_action(
@@ -108,7 +102,7 @@ def age_band_merchants(log: DataFrame, profiles: DataFrame, day: str = SALE_DAY,
     """The day's ``k`` most popular merchants in each age band, counted as in ``young_merchants``."""
     known = age_cohort(drop_null_rows(profiles, ["gender"]), AGES)
     shoppers = known.select("user_id", age_band(F.col("age_range")).alias("age_band"))
-    return top_k_per_group(_merchant_scores(filter_day(log, day), shoppers), "age_band", "score", "seller_id", k)
+    return top_k_per_group(merchant_scores(filter_day(log, day), shoppers), "age_band", "score", "seller_id", k)
 
 
 def item_ranking(log: DataFrame, day: str = SALE_DAY) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs.features import save_features
 from shoptrail.ml import vectors
 from shoptrail.operators import activity
-from shoptrail.plans import conversion
+from shoptrail.plans import conversion, drift
 from shoptrail.queries.feature_tables import INPUTS, all_features
 from shoptrail.queries.sql_fragments import ONE_PROFILE_PER_USER_SQL, feature_vector_sql, or_constant_sql
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
@@ -60,6 +60,26 @@ def presale_interest_conversion(spark: SparkSession, data_dir: str) -> DataFrame
     return conversion.presale_interest_conversion(read_table(spark, data_dir, "user_log"))
 
 
+MERCHANT_REPEAT_COHORTS_SQL = """
+    WITH purchases AS (
+        SELECT DISTINCT seller_id, user_id, try_strptime('2000' || time_stamp, '%Y%m%d')::DATE AS day FROM user_log
+        WHERE action_type = 2 AND seller_id IS NOT NULL AND user_id IS NOT NULL
+          AND regexp_full_match(time_stamp, '[0-9]{4}')),
+    buyers AS (
+        SELECT seller_id, list(day ORDER BY day) AS days FROM purchases WHERE day IS NOT NULL
+        GROUP BY seller_id, user_id)
+    SELECT seller_id, month(days[1])::INT AS first_month, count(*) AS new_buyers, count(days[2]) AS repeat_buyers,
+           count(*) FILTER (list_contains(days[2:], DATE '2000-11-11')) AS sale_day_returners,
+           repeat_buyers / new_buyers AS repeat_rate, median(days[2] - days[1]) AS median_days
+    FROM buyers GROUP BY seller_id, first_month
+"""
+
+
+def merchant_repeat_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and month of first purchase, how many new buyers bought again, how soon, and in the sale."""
+    return conversion.merchant_repeat_cohorts(read_table(spark, data_dir, "user_log"))
+
+
 _UNFILLED_FEATURES_SQL = f"""
     SELECT * FROM (SELECT 'train' AS source, row_id, user_id, merchant_id, label FROM train_pairs
                    UNION ALL SELECT 'test', row_id, user_id, merchant_id, NULL FROM test_pairs)
@@ -101,3 +121,26 @@ ASSEMBLE_FEATURES_SQL = f"""
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-value vectors that the models see."""
     return vectors.assemble_features(all_features(spark, data_dir)).select("source", "row_id", "label", "features")
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH cells AS (
+        SELECT * FROM (SELECT source, unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]) AS value
+                       FROM ({PAIR_FEATURES_SQL}))
+        WHERE value IS NOT NULL),
+    sides AS (
+        SELECT feature, count(*) FILTER (source = 'train') AS n_train, count(*) FILTER (source = 'test') AS n_test,
+               avg(value) FILTER (source = 'train') AS mean_train, avg(value) FILTER (source = 'test') AS mean_test
+        FROM unnest({list(FEATURES)}) names(feature) LEFT JOIN cells USING (feature) GROUP BY feature),
+    gaps AS (
+        SELECT feature, value,
+               abs(sum(if(source = 'train', n_test, -n_train)) OVER (PARTITION BY feature ORDER BY value)) AS gap
+        FROM cells JOIN sides USING (feature) WHERE n_train > 0 AND n_test > 0)
+    SELECT sides.*, gap / (n_train * n_test) AS distance, value AS at_value
+    FROM sides LEFT JOIN (SELECT DISTINCT ON (feature) * FROM gaps ORDER BY gap DESC, value) USING (feature)
+"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the test pairs departs from that in the training pairs."""
+    return drift.feature_drift(all_features(spark, data_dir))

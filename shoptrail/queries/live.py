@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.jobs.targeting import train_scoring_model
 from shoptrail.operators.activity import pair_activity
+from shoptrail.operators.profiles import one_profile_per_user
 from shoptrail.plans.features import constant_filled_features
 from shoptrail.queries.demographics import KNOWN_BUYERS_SQL
 from shoptrail.queries.features import PAIR_ACTIVITY_SQL
@@ -96,6 +97,6 @@ def stream_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a scoring model, then score the test pairs with it as they arrive."""
     train, profiles, log = read_tables(spark, data_dir, "train_pairs", "user_info", "user_log")
     activity, model_dir = materialize(pair_activity(log), "activity"), new_folder(spark, "model")
-    train_scoring_model(constant_filled_features(train, profiles, activity), model_dir)
+    train_scoring_model(constant_filled_features(train, one_profile_per_user(profiles), activity), model_dir)
     pairs = _replay(spark, data_dir, "test_pairs")
     return scoring.stream_score_pairs(pairs, profiles, activity, model_dir, new_folder(spark, "live")).wait()

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import repeat_buyers, targeting
+from shoptrail.jobs import model_studies, repeat_buyers, targeting
 from shoptrail.ml.classifiers import MODELS
 from shoptrail.ml.linear import LinearModel, MissingLabelError, fit_logistic, fit_svm
 from shoptrail.ml.vectors import labelled_points
@@ -58,6 +58,23 @@ def holdout_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_buyers.compare_models(stored_train_features(spark, data_dir), new_folder(spark, "comparison"))
 
 
+def sampler_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forest's scores of held-out and test pairs under each of the four samplers, with its held-out AUC."""
+    paths = [table_path(data_dir, table) for table in INPUTS]
+    return model_studies.compare_samplers(spark, *paths, new_folder(spark, "samplers"))
+
+
+def feature_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What leaving out each of the ten features costs a logistic model on held-out users."""
+    return model_studies.compare_features(stored_train_features(spark, data_dir))
+
+
+def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out and test pair's forest score, and the real chance of a repeat purchase that it stands for."""
+    train, test = split_sources(materialize(all_features(spark, data_dir), "features"))
+    return model_studies.calibrate_scores(train, test, new_folder(spark, "calibration"))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to the random forest."""
     features = stored_train_features(spark, data_dir)

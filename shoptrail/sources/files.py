@@ -28,12 +28,8 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
-    def completed_at(self) -> int | None:
-        """When Spark finished writing this folder, in epoch milliseconds, or None if it never did."""
-        marker = self._entry(SUCCESS_MARKER)
-        if not self._file_system.exists(marker):
-            return None
-        return self._file_system.getFileStatus(marker).getModificationTime()
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._entry(name))
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._entry(name))

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from shoptrail.codes import CART, CLICK, FAVOURITE, PURCHASE, SALE_DAY
 from shoptrail.operators.activity import ACTION_COUNTS, DISTINCT_COUNTS, pair_actions
 from shoptrail.operators.filters import drop_null_rows, filter_day, filter_purchases
+from shoptrail.operators.joins import weighted_profiles
+from shoptrail.operators.profiles import known_users_strict
 from shoptrail.operators.reshape import conform_schema, expand_rows, union_all
 from shoptrail.plans.demographics import count_known_users
 from shoptrail.schemas import DEMOGRAPHICS, INT, LONG, PAIR, PAIR_ACTIVITY, STRING, schema_of
 from shoptrail.sources.stored_table import StoredTable
-from shoptrail.streaming.runner import LiveResult, for_each_batch, publish_totals
+from shoptrail.sources.workspace import materialize
+from shoptrail.streaming.runner import LiveResult, for_each_batch
 
 _DAILY_COUNTS = {"n_clicks": CLICK, "n_carts": CART, "n_purchases": PURCHASE, "n_favourites": FAVOURITE}
 
@@ -51,7 +54,8 @@ def stream_daily_actions(log: DataFrame, output_dir: str, interval: str | None =
     """Publish every day's number of rows, clicks, carts, purchases and favourites after each batch."""
     by_action = [F.count_if(F.col("action_type") == code).alias(name) for name, code in _DAILY_COUNTS.items()]
     totals = drop_null_rows(log, ["time_stamp"]).groupBy("time_stamp").agg(F.count("*").alias("n_rows"), *by_action)
-    return publish_totals(totals, lambda current: current, DAILY_ACTIONS, output_dir, interval)
+    table = StoredTable(log.sparkSession, f"{output_dir}/table", DAILY_ACTIONS)
+    return LiveResult([for_each_batch(totals, "complete", table.replace, output_dir, interval)], table.read)
 
 
 def stream_buyer_counts(
@@ -59,12 +63,13 @@ def stream_buyer_counts(
 ) -> LiveResult:
     """Publish the day's distinct buyers by age code and gender after each batch, adding only the new ones."""
     table = buyer_counts_table(log.sparkSession, f"{output_dir}/table")
+    known = materialize(weighted_profiles(known_users_strict(profiles)), "known-profiles")
 
     def add_batch(batch_id: int, new_buyers: DataFrame) -> bool:
         # Computing the batch updates the state, so it must happen once, however often the join reads or skips it.
         new_buyers.persist().count()
         try:
-            return table.merge(batch_id, count_known_users(new_buyers, profiles, *DEMOGRAPHICS, name="n"))
+            return table.merge(batch_id, count_known_users(new_buyers, known, *DEMOGRAPHICS, name="n"))
         finally:
             new_buyers.unpersist()
 

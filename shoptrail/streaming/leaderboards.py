@@ -1,34 +1,100 @@
 """Live leaderboards for the sale day.
 
-The state holds every key's total, so an item that was off the board keeps its full score. There is no
-watermark: a row counts under its own day however late it arrives.
+A batch yields score changes for only the keys it touched. They are merged into a stored total per key, so a key that
+was off the board keeps its full score. There is no watermark: a row counts under its own day however late it arrives.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.codes import SALE_DAY
-from shoptrail.operators.aggregates import action_score
-from shoptrail.operators.filters import filter_day
+from shoptrail.operators.aggregates import action_score, count_by
+from shoptrail.operators.filters import drop_null_rows, filter_day, filter_non_clicks
+from shoptrail.operators.joins import weighted_profiles
 from shoptrail.operators.ranking import BOARD_SIZE, top_k
-from shoptrail.plans.leaderboards import cohort_merchant_scores, first_non_clicks
-from shoptrail.schemas import INT, LONG, schema_of, without
+from shoptrail.plans.leaderboards import merchant_scores, young_shoppers
+from shoptrail.schemas import INT, LONG, schema_of
 from shoptrail.sources.stored_table import StoredTable
-from shoptrail.streaming.runner import LiveResult, for_each_batch, publish_totals
+from shoptrail.sources.workspace import materialize
+from shoptrail.streaming.runner import LiveResult, for_each_batch
 
 ITEM_BOARD = schema_of(place=INT, item_id=LONG, score=LONG)
 MERCHANT_BOARD = schema_of(place=INT, seller_id=LONG, score=LONG)
 
+_BOARDS = {"item_id": ITEM_BOARD, "seller_id": MERCHANT_BOARD}
+_FIRST_ACTION_CHANGES = schema_of(item_id=LONG, user_id=LONG, log_seq=LONG, score=LONG)
+
+
+def _add_scores(rows: DataFrame, key: str) -> DataFrame:
+    return count_by(rows, key, weight="score", name="score")
+
+
+def _score_totals(spark: SparkSession, output_dir: str, key: str) -> StoredTable:
+    schema = schema_of(**{key: LONG}, score=LONG)
+    return StoredTable(spark, f"{output_dir}/totals", schema, lambda rows: _add_scores(rows, key))
+
+
+def _live_board(
+    stream: DataFrame,
+    changes_of: Callable[[DataFrame], DataFrame],
+    totals: StoredTable,
+    key: str,
+    k: int,
+    output_dir: str,
+    interval: str | None,
+) -> LiveResult:
+    board = StoredTable(stream.sparkSession, f"{output_dir}/table", _BOARDS[key])
+
+    def add_batch(batch_id: int, batch: DataFrame) -> bool:
+        is_new = totals.merge(batch_id, changes_of(batch))
+        board.replace(batch_id, top_k(_add_scores(totals.read(), key), "score", key, k))
+        return is_new
+
+    return LiveResult([for_each_batch(stream, "update", add_batch, output_dir, interval)], board.read)
+
 
 def stream_hot_items(
     log: DataFrame, output_dir: str, day: str = SALE_DAY, k: int = BOARD_SIZE, interval: str | None = None
 ) -> LiveResult:
     """Publish the day's top items after each batch."""
+    actions = filter_day(log, day).select("item_id", "action_type")
+    totals = _score_totals(log.sparkSession, output_dir, "item_id")
+    return _live_board(actions, lambda rows: action_score(rows, "item_id"), totals, "item_id", k, output_dir, interval)
 
-    def board(scores: DataFrame) -> DataFrame:
-        return top_k(scores, "score", "item_id", k)
 
-    return publish_totals(action_score(filter_day(log, day), "item_id"), board, ITEM_BOARD, output_dir, interval)
+def first_action_changes(log: DataFrame, day: str = SALE_DAY) -> DataFrame:
+    """In update mode, what each batch changes in the items' scores by first non-click actions.
+
+    The batch that first brings a shopper and item adds that batch's earliest action, as a row without a user. If an
+    even earlier action arrives later, a row with the user gives the difference from that opening one. Of these
+    corrections, the one with the lowest ``log_seq`` holds. ``current_timestamp`` identifies the batch, since Spark
+    records it in the checkpoint and reuses it in a replay.
+    """
+    actions = drop_null_rows(filter_non_clicks(filter_day(log, day)), ["user_id", "item_id"])
+    seen = (
+        actions.withColumn("batch_time", F.current_timestamp())
+        .groupBy("user_id", "item_id")
+        .agg(
+            F.min(F.struct("batch_time", "log_seq", "action_type")).alias("opening"),
+            F.min(F.struct("log_seq", "action_type")).alias("earliest"),
+            F.max("batch_time").alias("batch_time"),
+        )
+    )
+    is_new = F.col("opening.batch_time") == F.col("batch_time")
+    counted_before = F.when(is_new, 0).otherwise(F.col("opening.action_type").cast(LONG))
+    return seen.where(is_new | (F.col("earliest.log_seq") < F.col("opening.log_seq"))).select(
+        "item_id",
+        F.when(~is_new, F.col("user_id")).alias("user_id"),
+        "earliest.log_seq",
+        (F.col("earliest.action_type") - counted_before).alias("score"),
+    )
+
+
+def _combine_first_action_changes(rows: DataFrame) -> DataFrame:
+    score = F.when(F.col("user_id").isNull(), F.sum("score")).otherwise(F.min_by("score", "log_seq"))
+    return rows.groupBy("item_id", "user_id").agg(score.alias("score"), F.min("log_seq").alias("log_seq"))
 
 
 def stream_hot_items_first_action(
@@ -36,14 +102,10 @@ def stream_hot_items_first_action(
 ) -> LiveResult:
     """Publish the day's top items by first non-click actions after each batch.
 
-    The state keeps each shopper and item's action with the lowest ``log_seq``, so an earlier action that
-    arrives late replaces the one counted so far.
+    An earlier action that arrives late replaces the one counted so far.
     """
-
-    def board(firsts: DataFrame) -> DataFrame:
-        return top_k(action_score(firsts, "item_id"), "score", "item_id", k)
-
-    return publish_totals(first_non_clicks(log, day), board, ITEM_BOARD, output_dir, interval)
+    totals = StoredTable(log.sparkSession, f"{output_dir}/totals", _FIRST_ACTION_CHANGES, _combine_first_action_changes)
+    return _live_board(first_action_changes(log, day), lambda rows: rows, totals, "item_id", k, output_dir, interval)
 
 
 def stream_young_merchants(
@@ -56,19 +118,10 @@ def stream_young_merchants(
 ) -> LiveResult:
     """Publish the day's top merchants among under-30s after each batch.
 
-    Each batch meets the stored profiles as an ordinary batch join, which unlike a stream join can aggregate
-    and salt hot shoppers first. Its scores are then added to a stored total per merchant.
+    The young shoppers are stored once, before the stream starts. Each batch meets them in an ordinary batch join,
+    which unlike a stream join can aggregate and salt hot shoppers first.
     """
-
-    def add_scores(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("seller_id").agg(F.sum("score").alias("score"))
-
-    totals = StoredTable(log.sparkSession, f"{output_dir}/totals", without(MERCHANT_BOARD, "place"), add_scores)
-    board = StoredTable(log.sparkSession, f"{output_dir}/table", MERCHANT_BOARD)
-
-    def add_batch(batch_id: int, actions: DataFrame) -> bool:
-        totals.merge(batch_id, cohort_merchant_scores(actions, profiles, day=day))
-        return board.replace(batch_id, top_k(totals.read(), "score", "seller_id", k))
-
-    actions = filter_day(log, day).select("user_id", "seller_id", "time_stamp", "action_type")
-    return LiveResult([for_each_batch(actions, "append", add_batch, output_dir, interval)], board.read)
+    young = materialize(weighted_profiles(young_shoppers(profiles)), "young-shoppers")
+    actions = filter_day(log, day).select("user_id", "seller_id", "action_type")
+    totals = _score_totals(log.sparkSession, output_dir, "seller_id")
+    return _live_board(actions, lambda rows: merchant_scores(rows, young), totals, "seller_id", k, output_dir, interval)

@@ -6,9 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
-
-from shoptrail.sources.stored_table import StoredTable
 
 # No row is ever too late to count, so state only grows and belongs on disk. A session's own choices come first.
 STATE_SETTINGS = {
@@ -69,19 +66,3 @@ def for_each_batch(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     return start(stream.sparkSession, writer, f"{output_dir}/checkpoint", interval)
-
-
-def publish_totals(
-    totals: DataFrame,
-    report: Callable[[DataFrame], DataFrame],
-    schema: StructType,
-    output_dir: str,
-    interval: str | None,
-) -> LiveResult:
-    """After each batch, replace the stored result with ``report`` of a streaming aggregation's running totals."""
-    table = StoredTable(totals.sparkSession, f"{output_dir}/table", schema)
-
-    def publish(batch_id: int, current: DataFrame) -> bool:
-        return table.replace(batch_id, report(current))
-
-    return LiveResult([for_each_batch(totals, "complete", publish, output_dir, interval)], table.read)

@@ -1,16 +1,37 @@
 """Scoring user and merchant pairs as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.jobs.targeting import load_model
 from shoptrail.ml.classifiers import score_pairs
+from shoptrail.operators.profiles import one_profile_per_user
+from shoptrail.operators.reshape import conform_schema, small_table
 from shoptrail.plans.features import constant_filled_features
 from shoptrail.schemas import DOUBLE, LONG, schema_of
-from shoptrail.sources.stored_table import StoredTable
+from shoptrail.sources.files import SUCCESS_MARKER, Folder
+from shoptrail.sources.workspace import materialize
+from shoptrail.sources.writers import overwrite_output
 from shoptrail.streaming.runner import LiveResult, for_each_batch
 
 PREDICTIONS = schema_of(row_id=LONG, user_id=LONG, merchant_id=LONG, prob=DOUBLE, score=DOUBLE)
 
+# Up to this many users of a batch become a filter on the feature tables. More would touch most of them anyway.
+MAX_USERS_IN_FILTER = 1_000
+
+
+def read_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table that ``stream_score_pairs`` appends to, which is Parquet with one ``batch=N`` folder per batch."""
+    if not Folder(spark, table_dir).exists():
+        return small_table(spark, [], PREDICTIONS)
+    return spark.read.schema(PREDICTIONS).parquet(table_dir).select(PREDICTIONS.names)
+
+
+def _could_concern(batch: DataFrame) -> Column:
+    """A condition on ``user_id`` that all the batch's users meet, and by which a sorted table skips most pages."""
+    users = batch.select("user_id").dropna().distinct().limit(MAX_USERS_IN_FILTER + 1).collect()
+    return F.lit(True) if len(users) > MAX_USERS_IN_FILTER else F.col("user_id").isin([user for (user,) in users])
+
 
 def stream_score_pairs(
     pairs: DataFrame,
@@ -22,15 +43,23 @@ def stream_score_pairs(
 ) -> LiveResult:
     """Look up each arriving pair's features, score it with the saved model and append the prediction.
 
-    ``activity`` is a stored table of ``pair_activity``, so no batch reads the log. A replayed batch is not
-    appended twice. If no model could be fitted, nothing is predicted.
+    ``activity`` is a table of ``pair_activity``. It and the cleaned profiles are stored in order of user once, before
+    the stream starts. A batch writes only its own rows, and a replayed one is not written again. If no model could be
+    fitted, nothing is predicted.
     """
-    spark = pairs.sparkSession
+    spark, table_dir = pairs.sparkSession, f"{output_dir}/table"
     model = load_model(spark, model_dir)
-    table = StoredTable(spark, f"{output_dir}/table", PREDICTIONS)
+    prepared = [materialize(side.orderBy("user_id"), "by-user") for side in (one_profile_per_user(profiles), activity)]
 
     def score_batch(batch_id: int, batch: DataFrame) -> bool:
-        return table.merge(batch_id, score_pairs(model, constant_filled_features(batch, profiles, activity)))
+        batch_dir = f"{table_dir}/batch={batch_id}"
+        if Folder(spark, batch_dir).has(SUCCESS_MARKER):
+            return False
+        concerned = _could_concern(batch)
+        features = constant_filled_features(batch, *(side.where(concerned) for side in prepared))
+        overwrite_output(conform_schema(score_pairs(model, features), PREDICTIONS)).parquet(batch_dir)
+        return True
 
     arrivals = pairs.select("row_id", "user_id", "merchant_id")
-    return LiveResult([for_each_batch(arrivals, "append", score_batch, output_dir, interval)], table.read)
+    query = for_each_batch(arrivals, "append", score_batch, output_dir, interval)
+    return LiveResult([query], lambda: read_predictions(spark, table_dir))

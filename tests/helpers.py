@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +76,16 @@ def area_under_roc(labels: Sequence, scores: Sequence) -> float:
     return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
 
 
+def rank_correlation(first: Sequence, second: Sequence) -> float:
+    """Spearman's correlation, ties sharing their mean rank."""
+    return pd.Series(np.asarray(first)).rank().corr(pd.Series(np.asarray(second)).rank())
+
+
+def records_in(folder: Path) -> list[dict]:
+    """The records of a headed CSV output."""
+    return [row for part in folder.glob("part-*") for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def lines_in(folder: Path) -> list[str]:
     """The lines of a text output, through its files in name order."""
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]

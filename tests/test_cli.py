@@ -60,7 +60,7 @@ def test_target_lists_and_live_scores_agree_under_one_saved_model(spark, learnab
     columns = ["user_id", "merchant_id", "score"]
     listed = rows_of(pq.read_table(tmp_path / "lists").select(columns))
     assert len(listed) == 70
-    assert set(listed) <= set(rows_of(read_stored("scores", tmp_path / "live" / "table").select(columns)))
+    assert set(listed) <= set(rows_of(pq.read_table(tmp_path / "live" / "table").select(columns)))
 
 
 def test_scoring_refuses_a_folder_in_which_no_model_was_saved(spark, learnable_dir, tmp_path):

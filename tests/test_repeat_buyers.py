@@ -1,33 +1,39 @@
 """The prediction jobs, with the full-size models, on a marketplace whose repeat buyers can be learned."""
 
-import csv
+import shutil
 
 import numpy as np
 import pytest
 
 from shoptrail.cli import main
 from shoptrail.jobs.repeat_buyers import compare_models, predict_repeat_buyers
-from shoptrail.ml.classifiers import MODELS
+from shoptrail.ml.classifiers import MODELS, Recipe, choose_models, linear_svm
 from shoptrail.queries.feature_tables import INPUTS, stored_train_features
 from shoptrail.queries.features import ASSEMBLE_FEATURES_SQL, PAIR_FEATURES_CONSTANT_FILL_SQL
 from shoptrail.schemas import MODEL_FEATURES
 from shoptrail.sources.readers import table_path
 from tests import marketplaces
-from tests.helpers import area_under_roc, lines_in, rows_of, run_queries, run_sql, write_tables
+from tests.helpers import (
+    area_under_roc,
+    lines_in,
+    rank_correlation,
+    records_in,
+    rows_of,
+    run_queries,
+    run_sql,
+    write_tables,
+)
 
 SINGLE_MODELS = [f"repeat_buyers_{name}" for name in MODELS]
 WEIGHTS = ["logistic_weights", "svm_weights"]
 REPORTS = ["forest_feature_importance", *WEIGHTS, "merchant_target_lists", "stream_score_pairs"]
+ALL_QUERIES = ["predict_repeat_buyers", "holdout_model_scores", *SINGLE_MODELS, *REPORTS]
 QUICK_MODEL = {"svm": MODELS["svm"]}
 
 
-def records_in(folder):
-    return [row for part in folder.glob("part-*") for row in csv.DictReader(part.read_text().splitlines())]
-
-
 @pytest.fixture(scope="module")
 def results(spark, learnable_dir):
-    outcomes = run_queries(spark, learnable_dir, ["predict_repeat_buyers", "holdout_model_scores", *REPORTS])
+    outcomes = run_queries(spark, learnable_dir, ALL_QUERIES)
     return lambda name: outcomes[name].result().to_pandas()
 
 
@@ -45,6 +51,23 @@ def test_each_model_predicts_every_test_pair_and_finds_the_repeat_buyers(results
     assert area_under_roc(known.user_id.map(marketplaces.buys_again), known.score) > 0.9
 
 
+@pytest.mark.parametrize("model", MODELS)
+def test_each_single_model_query_is_that_model_and_ranks_pairs_as_it_should(results, learnable_dir, model):
+    scores = results(f"repeat_buyers_{model}").sort_values("row_id").score.to_numpy()
+    of_all_models = results("predict_repeat_buyers").pivot(index="row_id", columns="model", values="score")
+    assert [name for name in MODELS if np.allclose(of_all_models[name], scores, atol=1e-3)] == [model]
+
+    pairs = run_sql(learnable_dir, f"FROM ({ASSEMBLE_FEATURES_SQL}) ORDER BY row_id").to_pandas()
+    train, test = pairs[pairs.label.isin([0, 1])], np.stack(pairs.features[pairs.source == "test"])
+    if model in ("logistic", "svm"):
+        optimum = results("logistic_weights").set_index("feature").weight[list(MODEL_FEATURES)]
+        assert rank_correlation(scores, test @ optimum) >= 0.75
+    else:
+        areas = np.array([area_under_roc(train.label, column) for column in np.stack(train.features).T]) - 0.5
+        best = np.abs(areas).argmax()
+        assert rank_correlation(scores, np.sign(areas[best]) * test[:, best]) >= 0.4
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_held_out_scores_come_with_their_exact_auc(results, learnable_dir, model):
     scores = results("holdout_model_scores").query("model == @model")
@@ -65,9 +88,14 @@ def test_held_out_labels_affect_no_score_and_metrics_are_written(spark, learnabl
     assert float(metrics["recall"]) == pytest.approx(honest.prob[honest.label == 1].mean())
 
 
+def input_paths(data_dir):
+    return [table_path(str(data_dir), table) for table in INPUTS]
+
+
 def test_a_stopped_run_resumes_without_the_inputs(spark, learnable_dir, tmp_path):
-    paths, gone = [table_path(learnable_dir, table) for table in INPUTS], [str(tmp_path / "gone.parquet")] * 4
-    first = predict_repeat_buyers(spark, *paths, str(tmp_path), QUICK_MODEL).toPandas()
+    gone = input_paths(shutil.copytree(learnable_dir, tmp_path / "inputs"))
+    first = predict_repeat_buyers(spark, *gone, str(tmp_path), QUICK_MODEL).toPandas()
+    (tmp_path / "inputs").rename(tmp_path / "archive")
     written, sample = sorted(lines_in(tmp_path / "predictions/svm")), sorted((tmp_path / "undersampled/rows").iterdir())
     assert len(records_in(tmp_path / "predictions/svm")) == len(first) and written[-1] == "user_id,merchant_id,prob"
     sizes = {(row["stage"], row["label"]): int(row["n"]) for row in records_in(tmp_path / "undersampled/class_sizes")}
@@ -83,6 +111,47 @@ def test_a_stopped_run_resumes_without_the_inputs(spark, learnable_dir, tmp_path
     assert sorted(lines_in(tmp_path / "predictions/svm")) == written
 
 
+def test_resuming_never_returns_the_rows_of_another_run(spark, learnable_dir, tmp_path, monkeypatch):
+    def run(data_dir, resume):
+        return predict_repeat_buyers(spark, *input_paths(data_dir), str(tmp_path / "out"), QUICK_MODEL, resume).count()
+
+    def with_test_pairs(n):
+        tables = marketplaces.learnable()
+        return write_tables(tmp_path, tables | {"test_pairs": tables["test_pairs"][:n]})
+
+    def stop(*_):
+        raise InterruptedError
+
+    assert run(learnable_dir, resume=False) == 203
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr("shoptrail.jobs.features.save_features", stop)
+        run(with_test_pairs(50), resume=False)
+    assert run(tmp_path, resume=True) == 50
+    assert run(with_test_pairs(20), resume=True) == 20
+
+
+def test_a_finished_oversampled_set_of_the_chosen_sampler_is_reused(spark, learnable_dir, tmp_path):
+    models = {"svm": Recipe("smote", linear_svm, ("one_clicks", "purchase_times", "favourite_times"))}
+    first = predict_repeat_buyers(spark, *input_paths(learnable_dir), str(tmp_path), models).drop("score")
+    saved = sorted((tmp_path / "oversampled/smote/rows").iterdir())
+    resumed = predict_repeat_buyers(spark, *input_paths(learnable_dir), str(tmp_path), models, resume=True)
+    assert sorted((tmp_path / "oversampled/smote/rows").iterdir()) == saved
+    assert rows_of(resumed.drop("score")) == rows_of(first)
+
+
+def test_the_oversampler_and_the_features_can_be_chosen_but_not_misspelled():
+    chosen = choose_models(["forest", "boosted_trees"], ["favourite_times"], oversampler="smote")
+    assert [(recipe.sampler, recipe.columns) for recipe in chosen.values()] == [
+        ("undersample", ("favourite_times",)),
+        ("smote", ("favourite_times",)),
+    ]
+    for mistake in ({"oversampler": "svmsmote"}, {"columns": ["favorite_times"]}, {"columns": []}, {"names": ["tree"]}):
+        with pytest.raises(ValueError, match="choose from"):
+            choose_models(**mistake)
+    with pytest.raises(ValueError, match="Unknown sampler"):
+        Recipe("oversample", linear_svm)
+
+
 def test_the_forest_leans_on_purchases_and_clicks(results):
     importance = results("forest_feature_importance").sort_values("place")
     assert sorted(importance.feature) == sorted(MODEL_FEATURES) and importance.importance.sum() == pytest.approx(1)
@@ -121,6 +190,6 @@ def test_live_scores_and_target_lists_come_from_one_logistic_model(results, lear
 def test_nothing_is_predicted_without_both_labels(spark, tmp_path):
     tables = marketplaces.learnable()
     tables["train_pairs"] = [row for row in tables["train_pairs"] if row[-1] != 1]
-    names = ["predict_repeat_buyers", "holdout_model_scores", *SINGLE_MODELS, *REPORTS]
+    names = [*ALL_QUERIES, "sampler_comparison_job", "feature_ablation_job", "score_calibration_job"]
     outcomes = run_queries(spark, write_tables(tmp_path, tables), names)
     assert {name: len(outcome.result()) for name, outcome in outcomes.items()} == dict.fromkeys(names, 0)

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch answer despite late rows, a crash and a restart."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -15,10 +16,10 @@ from shoptrail.sources.stored_table import StoredTable
 from shoptrail.sources.workspace import materialize
 from shoptrail.streaming import counts, leaderboards
 from shoptrail.streaming.ingest import stream_ingest_log
-from shoptrail.streaming.runner import STATE_SETTINGS
+from shoptrail.streaming.runner import STATE_SETTINGS, for_each_batch
 from shoptrail.streaming.scoring import stream_score_pairs
 from shoptrail.streaming.sources import replay_table, watch_folder
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import arrow_table, assert_same_rows, rows_of, run_sql
 
 MODEL = LinearModel("logistic", (0.5, 0, 0, 0, 0, 0, 0, 0, -0.25), 0.0, 0.0)
 
@@ -99,6 +100,31 @@ def test_a_replay_publishes_after_each_of_its_batches(spark, awkward_dir, tmp_pa
     assert StoredTable(spark, str(tmp_path / "table"), leaderboards.ITEM_BOARD).batches() == ["0", "1", "2"]
 
 
+def test_predictions_are_written_once_under_their_own_batch(results, folder):
+    sizes = [len(pq.read_table(batch)) for batch in sorted((folder / "scores/output/table").iterdir())]
+    assert sizes == [len(results["scores"].result()) // 2] * 2
+
+
+def test_a_batch_emits_only_the_first_actions_that_it_changes(spark, tmp_path):
+    batches = [[(50, 1, 7, 2), (51, 2, 7, 1)], [(60, 1, 7, 3)], [(40, 1, 7, 3), (61, 3, 8, 1)], [(30, 1, 7, 1)]]
+    (tmp_path / "arrivals").mkdir()
+    for number, actions in enumerate(batches):
+        rows = [(log_seq, user, item, None, None, None, "1111", code) for log_seq, user, item, code in actions]
+        pq.write_table(arrow_table(rows, USER_LOG), tmp_path / f"arrivals/{number}.parquet")
+        os.utime(tmp_path / f"arrivals/{number}.parquet", (number, number))
+
+    log, emitted = watch_folder(spark, str(tmp_path / "arrivals"), USER_LOG, files_per_batch=1), []
+
+    def record(_batch_id, changes):
+        emitted.append(rows_of(changes.drop("log_seq")))
+        return True
+
+    board = leaderboards.stream_hot_items_first_action(log, str(tmp_path / "board"))
+    for_each_batch(leaderboards.first_action_changes(log), "update", record, str(tmp_path), None).awaitTermination()
+    assert emitted == [[(7, None, 1), (7, None, 2)], [], [(7, 1, 1), (8, None, 1)], [(7, 1, -1)]]
+    assert rows_of(board.wait()) == [(1, 7, 2), (2, 8, 1)]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, results, folder):
     assert "RocksDBStateStoreProvider" in (folder / "activity/output/checkpoint/offsets/0").read_text()
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)

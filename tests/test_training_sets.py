@@ -1,42 +1,53 @@
-"""Binning and weighting lose no pair, and make a forest independent of how its rows are stored."""
+"""The models see every training row with its own values, whatever the storage or the cluster."""
+
+from functools import partial
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from shoptrail.ml.classifiers import gradient_boosted_trees, random_forest, score_pairs
-from shoptrail.ml.training_sets import BINS, fit_bins, weighted_rows
-from shoptrail.schemas import MODEL_FEATURES
-from tests.helpers import rows_of
+from shoptrail.ml.classifiers import gradient_boosted_trees, linear_svm, logistic_regression, random_forest, score_pairs
+from shoptrail.ml.training_sets import training_vectors
+from shoptrail.schemas import FEATURES, MODEL_FEATURES
+from tests.helpers import rows_of, settings
 
 
 @pytest.fixture
 def train(spark):
-    """One evenly spread feature, one that is set in a hundredth of the rows and decides the label, and constants."""
-    rare = (F.col("id") % 100 == 0).cast("int")
-    features = dict.fromkeys(MODEL_FEATURES, F.lit(1)) | {"total_logs": F.col("id"), "shopping_carts": rare}
-    return spark.range(3_200).withColumns({"label": rare, **features})
-
-
-def test_bins_are_equally_filled_and_keep_a_rare_value_apart(train):
-    binned = fit_bins(train).transform(train)
-    assert [n for _, n in rows_of(binned.groupBy("total_logs_bin").count())] == [100] * BINS
-    assert [n for _, n in rows_of(binned.groupBy("shopping_carts_bin").count())] == [3_168, 32]
-
-
-def test_weights_add_up_to_each_group_and_small_groups_stay_as_they_are(train):
-    groups = weighted_rows(train, ["gender"], pieces=64).groupBy("label").agg(F.count("*"), F.sum("weight"))
-    assert rows_of(groups) == [(0, 64, 3_168), (1, 32, 32)]
+    """A count that is 1 to 10 in 2.5% of the rows and decides their label at above 5, some noise, and constants."""
+    carts = F.when(F.col("id") % 40 == 0, F.floor(F.col("id") / 40) % 10 + 1).otherwise(0)
+    features = dict.fromkeys(FEATURES, F.lit(1)) | {"total_logs": F.col("id") % 7, "shopping_carts": carts}
+    return spark.range(4_000).withColumns({"label": (carts > 5).cast("int"), **features})
 
 
-def test_a_forest_does_not_depend_on_storage(train):
-    first, second = (random_forest(rows, trees=5, depth=3) for rows in (train, train.repartition(3)))
-    scores = rows_of(score_pairs(first, train))
-    assert len(scores) == 3_200 and len({score for *_, score in scores}) > 1
-    assert [row[-1] for row in rows_of(score_pairs(second, train))] == pytest.approx([row[-1] for row in scores])
+def test_equal_points_stay_separate_rows_and_spread_over_the_tasks(train):
+    vectors = training_vectors(train, ["gender"], min_rows_per_task=1_000)
+    sizes = [size for _, size in rows_of(vectors.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 4 and sum(sizes) == 4_000 and max(sizes) < 1_200
 
 
 @pytest.mark.parametrize("fit", [random_forest, gradient_boosted_trees])
-def test_trees_split_bins_by_threshold_even_with_fewer_rows_than_bins(train, fit):
-    model = fit(train.where("id < 2 OR id BETWEEN 99 AND 101"), trees=5, depth=2)
-    splits = [line for line in model.stages[-1].toDebugString.splitlines() if "If (" in line]
-    assert splits and all("<=" in split for split in splits)
+def test_trees_learn_a_threshold_inside_a_rare_tail(train, fit):
+    model = fit(train, ["total_logs", "shopping_carts"], trees=5, depth=3)
+    assert score_pairs(model, train).where("prob <> label").isEmpty()
+
+
+def test_a_forest_depends_neither_on_storage_nor_on_the_number_of_cores(spark, train, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            forest = random_forest(train.repartition(cores), trees=5, depth=3)
+        return rows_of(score_pairs(forest, train))
+
+    on_two_cores = scores(2)
+    assert len(on_two_cores) == 4_000 and len({score for *_, score in on_two_cores}) > 1
+    assert scores(5) == on_two_cores
+
+
+@pytest.mark.parametrize(
+    "fit", [partial(random_forest, trees=3), partial(gradient_boosted_trees, trees=3), logistic_regression, linear_svm]
+)
+def test_every_kind_of_model_can_learn_from_favourites(train, fit):
+    assert "favourite_times" not in MODEL_FEATURES
+    rows = train.where("id < 20").withColumns({"label": F.col("id") % 2, "favourite_times": F.col("id") % 2 * 5})
+    assert score_pairs(fit(rows, ["gender", "favourite_times"]), rows).where("prob <> label").isEmpty()
