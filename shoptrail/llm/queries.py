@@ -81,6 +81,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.find_near_duplicates(read_corpus(spark, data_dir), MinHash(shingle_words=3, threshold=0.85))
 
 
+URL_RULES_SQL = """
+WITH parts AS (
+    SELECT page_id, coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages)
+SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule
+FROM parts LEFT JOIN (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/'))
+                     rules(site, prefix) ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, or else by trees that learned the shape of spam hosts' URLs."""
     pages = read_corpus(spark, data_dir, "pages")
