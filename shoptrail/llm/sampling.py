@@ -12,10 +12,10 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` rows, those whose ``key`` hashes lowest, so that the choice depends on the rows alone.
+    """At most ``max_rows`` distinct rows, those whose ``key`` hashes lowest, so the choice follows from the rows.
 
     A filter on the hash comes first, and leaves the top-k about twice the rows it needs however large the table is.
     """
     draw = random_fraction(F.col(key), seed, "training sample")
     share = (2 * max_rows + 100) / max(df.count(), 1)
-    return df.where(draw < share).orderBy(draw, *df.columns).limit(max_rows)
+    return df.where(draw < share).distinct().orderBy(draw, *df.columns).limit(max_rows)
