@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import exact_dedup, language, mixing, near_dedup, packing, quality, sharding, token_files, url_filter
 from shoptrail.llm.columns import text_or_empty
+from shoptrail.llm.fingerprints import fingerprint_documents
 from shoptrail.llm.minhash import MinHash
 from shoptrail.llm.sampling import in_fold
 from shoptrail.llm.tokenizing import tokenize, tokenizer_file
@@ -100,9 +101,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, url_filter.fit_url_model(url_filter.label_by_host_words(pages)))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint: an eighth of the hashes of its five-word shingles."""
+    return fingerprint_documents(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, good from 0.3 up, by neighbours that never come from the held-out fifth."""
     docs, held_out = read_corpus(spark, data_dir), in_fold(0, n_folds=5)
     model = quality.fit_quality_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        *(document_languages, quality_scores, url_verdicts, exact_duplicates, near_duplicates, document_fingerprints),
+        *(source_mix, packed_pieces, stored_token_ids, document_shards),
+    )
+}

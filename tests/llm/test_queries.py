@@ -11,20 +11,16 @@ import pandas as pd
 import pytest
 
 from shoptrail.llm import queries
+from shoptrail.llm.__main__ import main
 from shoptrail.sources.readers import table_path
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.test_near_dedup import STRICT, by_all_pairs
 
-NAMES = [
-    *("source_mix", "stored_token_ids", "exact_duplicates", "document_languages", "packed_pieces"),
-    *("document_shards", "near_duplicates", "url_verdicts", "quality_scores"),
-]
-
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
     with ThreadPoolExecutor(max_workers=5) as pool:
-        futures = {n: pool.submit(lambda n=n: getattr(queries, n)(spark, sample_dir).toArrow()) for n in NAMES}
+        futures = {n: pool.submit(lambda q=q: q(spark, sample_dir).toArrow()) for n, q in queries.QUERIES.items()}
     return lambda name: futures[name].result()
 
 
@@ -90,6 +86,12 @@ def test_shards_hold_every_text(results, docs):
     assert set(results("document_shards")["shard"].to_pylist()) == set(range(queries.N_SHARDS))
 
 
+def test_the_command_writes_fingerprints_that_are_equal_for_equal_texts(spark, docs, sample_dir, tmp_path):
+    main(["document_fingerprints", sample_dir, str(tmp_path / "out")])
+    rows = pd.read_parquet(tmp_path / "out").merge(docs, on="doc_id")
+    assert len(rows) == len(docs) and rows.fingerprint.map(tuple).groupby(rows.text).nunique().max() == 1
+
+
 def test_near_duplicates_are_those_of_comparing_all_pairs(results, docs):
     assert Counter(rows_of(results("near_duplicates"))) == by_all_pairs(zip(docs.doc_id, docs.text), STRICT)
 
