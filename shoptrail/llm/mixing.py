@@ -6,6 +6,7 @@ copies are range-sorted by that time and the order is cut off at the budget. Eve
 sources in proportion, and a source that runs dry leaves its share to the others.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,9 +47,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
     """Plan a mix of at most ``budget`` words, by default as many as ``docs`` has, from whole documents.
 
     ``docs`` needs a ``source``, and ``weights`` has ``source`` and ``weight``. Null is a source like any other.
-    Nothing is taken of a source without a positive weight, or of a document without words. Repeated rows and rows
-    without an id queue as documents of their own. Equal finish times go by source. The result depends on the rows and
-    the seed alone.
+    Nothing is taken of a source without a positive, finite weight, or of a document without words. Repeated rows and
+    rows without an id queue as documents of their own. Equal finish times go by source. The result depends on the rows
+    and the seed alone.
     """
     if max_epochs < 1:
         raise ValueError("max_epochs must be at least 1")
@@ -101,7 +102,9 @@ def _sources(sized: DataFrame, weights: DataFrame, budget: int, max_epochs: int)
     """Each source's size, weight and target, and the words of the sources before it."""
     given = weights.groupBy(_flow().alias("flow")).agg(F.max(F.col("weight").cast("double")).alias("weight"))
     sizes = sized.groupBy("flow").agg(F.sum("size").alias("source_size"))
-    weighted = sizes.join(given, "flow", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    weight = F.col("weight")
+    is_usable = (weight > 0) & (weight < math.inf)
+    weighted = sizes.join(given, "flow", "left").withColumn("weight", F.when(is_usable, weight).otherwise(0.0))
     sources = materialize(weighted, "source-sizes")
 
     most = F.col("source_size") * max_epochs
