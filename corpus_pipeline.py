@@ -4,6 +4,8 @@ A stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but the
 their columns unchanged, and an empty table passes through as an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.llm import exact_dedup, language, mixing, near_dedup, packing
@@ -53,3 +55,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    packing.assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
