@@ -1,7 +1,8 @@
 """Turning texts into token ids with a ready-made vocabulary of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm.batches import Words, bounded_slices, chunks, offsets_of, spans, to_binary
+from shoptrail.llm.batches import Words, bounded_slices, chunks, from_binary, offsets_of, spans, to_binary
 from shoptrail.llm.columns import id_and_text
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers, which Spark moves without looking inside.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-# A task forgets the words it has encoded once they take this much room.
+# A worker forgets the words it has encoded once they take this much room.
 MAX_CACHE_BYTES = 32 * 2**20
 # The library keeps over 100 bytes for each token it returns, so it is given little text at a time.
-_BYTES_PER_CALL = 2**16
-_PROBE = " It's 12  o'clock,\tÉcole\n\nof 3.5 things -- (really)! "
+_BYTES_PER_CALL = 2**12
+
+_IS_LETTER, _IS_MARK = (np.isin(np.arange(256), list(signs.encode())) for signs in (string.ascii_letters, ".,;:!?"))
+_PROBE = " It's 12  o'clock,\tÉcole\n\nof 3.5 things... i.e., (really)! So: why?! Yes; no! "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,24 +48,37 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder_type = _WordEncoder if _ignores_spacing(tokenizer) else _TextEncoder
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    encoder_type = _WordEncoder if _encodes_words_apart(tokenizer) else _TextEncoder
+    # A Python worker keeps a broadcast's value from task to task, and with it the encoder and all that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in chunks(batches, "text"):
-            encoder = encoder or encoder_type(Tokenizer.from_str(definition.value))
-            ids, offsets = encoder.encode(chunk["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = encoder_type(Tokenizer.from_str(shared.value["definition"]))
+            ids, offsets = shared.value["encoder"].encode(chunk["text"])
             ended = to_binary(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ended})
 
     return id_and_text(docs).mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the vocabulary drops white space and encodes each word whatever stands around it."""
-    apart = [token for word in _PROBE.split() for token in tokenizer.encode(word, add_special_tokens=False).ids]
-    return apart == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+def _bare_words(texts: pa.StringArray) -> Words:
+    """Split at white space, and between a letter and a punctuation mark, which leaves far fewer distinct words."""
+    content, sizes = from_binary(texts.cast(pa.binary()), "u1")
+    marks = np.flatnonzero(_IS_MARK[content[1:]]) + 1
+    cuts, offsets = marks[_IS_LETTER[content[marks - 1]]], offsets_of(sizes)
+    spaced = to_binary(np.insert(content, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+    return Words.of(spaced.view(pa.string()))
+
+
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether the vocabulary marks word ends, drops white space and encodes each word whatever stands around it."""
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return False
+    probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    by_word, whole = (kind(tokenizer).encode(pa.array([probe]))[0] for kind in (_WordEncoder, _TextEncoder))
+    return np.array_equal(by_word, whole)
 
 
 class _TextEncoder:
@@ -81,16 +97,21 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._forget()
-        words = Words.of(texts)
-        places = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.distinct.take(new))
+        words = _bare_words(texts)
+        places = self._places(words.distinct)
+        letters_only = pc.utf8_is_alpha(words.distinct).to_numpy(zero_copy_only=False)
+        for kind, encode in ((letters_only, self._encode_together), (~letters_only, self._encode_apart)):
+            new = np.flatnonzero(kind & (places < 0))
+            places[new] = len(self._words) + np.arange(len(new))
+            self._learn(words.distinct.take(new), encode)
 
         places = places[words.codes]
         lengths = self._lengths[places]
@@ -100,12 +121,27 @@ class _WordEncoder:
     def _forget(self) -> None:
         self._words, self._ids, self._lengths = pa.array([], pa.string()), np.zeros(0, ID_TYPE), np.zeros(0, np.int64)
 
-    def _learn(self, words: pa.StringArray) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for rows in bounded_slices(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            some = words[rows].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
+    def _places(self, words: pa.StringArray) -> np.ndarray:
+        """Where each of some distinct words is in the cache, or -1. The hash table is built of them, the fewer."""
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy(zero_copy_only=False))
+        return places
+
+    def _learn(self, words: pa.StringArray, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        calls = bounded_slices(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL)
+        ids, lengths = zip((self._ids, self._lengths), *(encode(spelled[some]) for some in calls))
+        self._words = pa.concat_arrays([self._words, words])
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and how many each has."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same in half the time, as one text, provided that each word turns out to have just one word end."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_apart(words)

@@ -1,5 +1,6 @@
 """Tokenising, coding and storing ids, by exact round trips."""
 
+import random
 from collections import Counter
 from itertools import accumulate
 
@@ -46,6 +47,14 @@ def test_ids_are_those_of_the_library_even_if_the_word_cache_overflows(spark, mo
     assert Counter((doc_id, as_ids(ids)) for doc_id, ids in tokens) == Counter(expected)
 
 
+def test_word_by_word_encoding_is_exact_on_tangled_punctuation(spark, vocabulary, encode):
+    rng = random.Random(3)
+    signs = [*"abZéßİΣ漢1 \n\t.,;:!?'-<|", "\u00a0", "\u0301", "\x1c", "'s", "'LL", "<|endoftext|>", "\u0958"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(3_000)]
+    tokens = tokenize(corpus(spark, enumerate(texts), "doc_id long, text string"), vocabulary, end_id=7)
+    assert [as_ids(ids) for _, ids in rows_of(tokens)] == [(*encode(text), 7) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def folder(spark, vocabulary, tmp_path_factory):
     path = tmp_path_factory.mktemp("tokens") / "with a space"
