@@ -63,7 +63,8 @@ def forward_fill(
         df = materialize(df, "unfilled")
     ranged = df.withColumn("_range", splitters.range_of(key))
     so_far = Window.partitionBy("_range", *within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    filled = ranged.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
+    last_values = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
+    filled = splitters.deal(ranged, "_range").withColumns(last_values)
     if splitters.count:
         inherited = F.broadcast(_inherited_values(ranged, columns, order, within, splitters))
         joined = filled.join(inherited, ["_range", *within], "left")

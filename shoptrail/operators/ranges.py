@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.arrays import constant, let
 
-# Ranges are dealt to tasks by hash, so several per task even out the load.
-RANGES_PER_TASK = 4
-SAMPLES_PER_RANGE = 32
-MIN_ROWS_PER_RANGE = 64
+SAMPLES_PER_RANGE = 64
+# Narrow rows are not worth a task of their own in fewer than this.
+MIN_ROWS_PER_SUM = 4_096
 
 
 @dataclass(frozen=True)
@@ -39,6 +38,10 @@ class Splitters:
         """The splitter that ends a range, or null if there is none."""
         return F.get(self.keys, range_number)
 
+    def deal(self, ranged: DataFrame, range_name: str) -> DataFrame:
+        """Give each range a task of its own. Dealing them by hash would give some tasks several and others none."""
+        return ranged.repartitionById(self.count + 1, range_name) if self.count else ranged.repartition(range_name)
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -46,14 +49,14 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def sample_splitters(
-    df: DataFrame, key: Column, n_rows: int | None = None, min_rows_per_range: int = MIN_ROWS_PER_RANGE
+    df: DataFrame, key: Column, n_rows: int | None = None, min_rows_per_range: int = SAMPLES_PER_RANGE
 ) -> Splitters:
     """Splitters that cut ``df`` into ranges of about equal row counts. ``key`` is a struct of short fields.
 
     The sample's size follows the number of shuffle partitions, not the data. Passing ``n_rows`` saves a count.
     """
     n_rows = df.count() if n_rows is None else n_rows
-    n_ranges = min(RANGES_PER_TASK * shuffle_partitions(df), n_rows // max(min_rows_per_range, SAMPLES_PER_RANGE))
+    n_ranges = min(shuffle_partitions(df), n_rows // max(min_rows_per_range, SAMPLES_PER_RANGE))
     keys = df.select(key.alias("key"))
     array_type = keys.select(F.array("key")).schema[0].dataType
     if n_ranges < 2:
@@ -80,8 +83,8 @@ def sum_before(df: DataFrame, order: Sequence[str], value: str, name: str, n_row
     times, so it should be a stored table or cheap to derive from one.
     """
     key = F.struct(*order)
-    splitters = sample_splitters(df, key, n_rows)
+    splitters = sample_splitters(df, key, n_rows, MIN_ROWS_PER_SUM)
     ranged = df.withColumn("_range", splitters.range_of(key))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = range_starts(ranged, "_range", value, splitters) + F.sum(value).over(so_far) - F.col(value)
-    return ranged.withColumn(name, before).drop("_range")
+    return splitters.deal(ranged, "_range").withColumn(name, before).drop("_range")

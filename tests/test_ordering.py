@@ -43,7 +43,7 @@ def test_forward_fill_costs_the_same_however_far_apart_the_positions_are(spark):
         return forward_fill(table, ["a"], min_rows_per_range=100).drop("row_id")
 
     dense, sparse = filled(1), filled(2**33)
-    assert plan_of(dense).count("Exchange hashpartitioning") == plan_of(sparse).count("Exchange hashpartitioning") == 1
+    assert plan_of(dense).count(" Exchange ") == plan_of(sparse).count(" Exchange ") == 1
     assert rows_of(dense) == rows_of(sparse) == [(i, None if i < 5 else i - (i - 5) % 700) for i in range(3_000)]
 
 
