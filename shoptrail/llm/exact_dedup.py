@@ -87,14 +87,15 @@ def _preference(keep: str) -> Column:
 
 
 def _in_ranges(rows: DataFrame, content: Column) -> DataFrame:
-    """Add each row's ``range``, and ``at_border`` if copies of its text may lie in another range too."""
+    """Deal the rows out by ``range``, marked ``at_border`` if copies of their text may lie in another range too."""
     head = F.substring(content.cast("binary"), 1, HEAD_BYTES)
     keyed = rows.withColumns({"head": head, "checksum": F.xxhash64(content)})
     key = F.struct("head", "checksum", "doc_id")
     splitters = sample_splitters(keyed, key)
     borders = F.array(F.col("range") - 1, F.col("range"))
     at_border = F.exists(borders, lambda border: splitters.last_key(border)["checksum"].eqNullSafe(F.col("checksum")))
-    return keyed.withColumn("range", splitters.range_of(key)).withColumn("at_border", at_border)
+    ranged = keyed.withColumn("range", splitters.range_of(key)).withColumn("at_border", at_border)
+    return splitters.deal(ranged, "range")
 
 
 def _within_range(content: Column, preference: Column) -> WindowSpec:

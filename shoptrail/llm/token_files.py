@@ -55,7 +55,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     splitters = sample_splitters(stored, key)
     ranged = stored.withColumn("shard", splitters.range_of(key))
     placed = ranged.withColumn("shard_start", range_starts(ranged, "shard", "n_tokens", splitters))
-    in_order = _coded(placed, vocabulary).repartition("shard").sortWithinPartitions("shard", "doc_id", "entry")
+    in_order = splitters.deal(_coded(placed, vocabulary), "shard").sortWithinPartitions("shard", "doc_id", "entry")
     in_order.mapInArrow(lambda batches: _write_shards(files, batches), INDEX).write.parquet(f"{path}/index")
 
 
@@ -64,8 +64,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = _Files(Folder(spark, path).uri())
     index = spark.read.schema(INDEX).parquet(f"{path}/index")
     # The index is far smaller than what it points to, so its size must not decide the number of tasks.
-    in_order = index.repartition(shuffle_partitions(index), "shard").sortWithinPartitions("shard", "start", "n_tokens")
-    return in_order.mapInArrow(
+    dealt = index.repartitionById(shuffle_partitions(index), "shard")
+    return dealt.sortWithinPartitions("shard", "start", "n_tokens").mapInArrow(
         lambda batches: _read_shards(files, batches), "doc_id long, start long, n_tokens long, ids binary"
     )
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, fold_case_and_space
-from tests.helpers import NO_BROADCAST, NO_COALESCING, rows_of, settings
+from tests.helpers import NO_BROADCAST, rows_of, settings
 from tests.llm.corpora import ODD_ROWS, corpus, documents
 
 ROWS = [
@@ -46,9 +46,10 @@ def test_colliding_checksums_do_not_merge_different_texts(spark, monkeypatch):
 
 def test_the_copies_of_one_text_are_sorted_by_many_tasks(spark):
     docs = spark.range(9_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'copy', string(id)) AS text")
-    with settings(spark, NO_COALESCING):
-        copies = find_exact_duplicates(docs).where("group_size = 3000")
-        sizes = [size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()]
+    # Each sorting task stores its rows as one file.
+    files = [name for name in find_exact_duplicates(docs).inputFiles() if "sorted-texts" in name]
+    copies = spark.read.parquet(*files).where("doc_id % 3 = 0")
+    sizes = [size for _, size in copies.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 3_000 and max(sizes) < 1_500
 
 

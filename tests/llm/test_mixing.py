@@ -1,5 +1,6 @@
 """Source mixing against a fair queue served one document at a time."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -14,7 +15,7 @@ BUDGET = 40_000
 
 
 def weights_table(spark, weights):
-    return frame(spark, weights.items(), "source string, weight double")
+    return frame(spark, [*weights.items(), ("x", math.nan)], "source string, weight double")
 
 
 @pytest.fixture(scope="module")
@@ -60,11 +61,12 @@ def test_the_mixed_rows_are_the_input_rows_in_the_planned_places(spark, mix):
     assert len(placed) == mix.schedule.count()
 
 
-def test_the_mix_depends_on_the_seed_but_not_on_storage(spark, mix):
+def test_the_mix_depends_on_the_seed_but_not_on_storage(spark, mix, monkeypatch):
     def planned(rows, seed):
         again = plan_mix(corpus(spark, rows), weights_table(spark, WEIGHTS), BUDGET, seed=seed)
         return Counter(rows_of(again.report()))
 
+    monkeypatch.setattr("shoptrail.operators.ranges.MIN_ROWS_PER_SUM", 1)
     with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": 3}):
         assert planned(ROWS[::-1], seed=0) == Counter(rows_of(mix.report())) != planned(ROWS, seed=1)
 

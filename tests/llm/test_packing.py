@@ -62,10 +62,11 @@ def test_every_piece_is_placed_about_as_tightly_as_one_at_a_time(packed, kind):
     assert checked_sequence_count(packed[kind]) <= 1.01 * sequential_best_fit(lengths_of(kind))
 
 
-def test_the_packing_does_not_depend_on_storage(spark, packed):
+def test_the_packing_does_not_depend_on_storage_or_on_the_ranges(spark, packed, monkeypatch):
+    monkeypatch.setattr("shoptrail.operators.ranges.MIN_ROWS_PER_SUM", 1)
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        again = best_fit(pieces_of(spark, list(enumerate(lengths_of("uniform")))[::-1]), CAPACITY)
-    assert rows_of(again) == rows_of(packed["uniform"])
+        again = best_fit(pieces_of(spark, list(enumerate(lengths_of("a_third_alike")))[::-1]), CAPACITY)
+    assert rows_of(again) == rows_of(packed["a_third_alike"])
 
 
 def test_the_sequences_hold_exactly_the_tokens_of_all_rows(spark, vocabulary, encode):
