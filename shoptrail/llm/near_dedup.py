@@ -6,8 +6,9 @@ tiles of bounded size, and a tile returns only a spanning forest of the links in
 1. Documents with equal sets collapse into one.
 2. Each document meets the most central one that it shares a bucket with, and others that chose the same. This joins a
    family of near copies, however large, at a cost in proportion to its size.
-3. A bucket whose members are still in different groups is cut into blocks that meet in pairs, so no link is lost.
-   Blocks of its largest group need not meet each other.
+3. Buckets whose members are still in different groups are cut into blocks that meet in pairs, so no link is lost.
+4. Where that would take too many meetings, as among thousands of pages with one template, the members are first
+   regrouped by their rarest shingles, which separates no linked pair.
 """
 
 import hashlib
@@ -17,25 +18,24 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import CHUNK_ROWS, chunks, to_binary
 from shoptrail.llm.columns import id_and_text, whole_row
 from shoptrail.llm.components import connected_components
 from shoptrail.llm.minhash import MinHash
+from shoptrail.llm.tiles import family_seats, neighbourhoods, pairing_seats, rarest_shingles, unsettled
 from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.workspace import materialize
 
-# A block holds about this many documents in step 2, and in step 3, where larger blocks mean fewer meetings.
-FAMILY_BLOCK = 128
-BUCKET_BLOCK = 384
-# In those counts a document weighs one more for each so many shingles, which bounds a tile's memory.
-SHINGLES_PER_WEIGHT = 4096
+# Buckets with more blocks than this outside their largest group go through step 4.
+MAX_MINOR_BLOCKS = 8
 # Up to this many ids are broadcast to pick the candidates' texts. Beyond it the corpus is shuffled instead.
 MAX_BROADCAST_IDS = 2_000_000
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
+_SHINGLES = "doc_id long, n_shingles long, bucket long"
 _SEATS = "tile long, doc_id long, component long, signature binary"
 
 
@@ -53,13 +53,14 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     copies = _equal_sets(linkable)
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti").dropDuplicates(["doc_id", "digest"])
     originals = materialize(originals.drop("digest"), "distinct-sketches")
-    members = _shared_buckets(originals)
+    neighbours = neighbourhoods(originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket")))
 
     def links(seats: DataFrame) -> DataFrame:
         return _links(seats.join(originals.select("doc_id", "signature"), "doc_id"), texts, minhash)
 
-    families = connected_components(links(_family_tiles(members)))
-    edges = links(_bucket_tiles(members, families)).union(families).union(copies.select("doc_id", "original"))
+    families = connected_components(links(family_seats(neighbours)))
+    between_families = links(_remaining_seats(neighbours, families, texts, minhash))
+    edges = between_families.union(families).union(copies.select("doc_id", "original"))
     components = connected_components(edges).withColumnRenamed("node", "doc_id")
 
     component = F.coalesce("component", "doc_id")
@@ -86,69 +87,20 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     return materialize(members.where(F.col("doc_id") != F.col("original")), "equal-sets")
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several documents, each with its ``weight`` and the bucket's ``size``."""
-    weight = (F.floor(F.col("n_shingles") / SHINGLES_PER_WEIGHT) + 1).alias("weight")
-    entries = sketches.select("doc_id", weight, F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    shared = materialize(sizes.where(F.col("size") > 1), "shared-buckets")
-    return materialize(lookup_join(entries, shared, ["bucket"]), "bucket-members")
+def _remaining_seats(neighbours: DataFrame, families: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Seats at which all candidates meet that could still join two families."""
+    members, is_crowded = unsettled(neighbours, families), F.col("n_minor") > MAX_MINOR_BLOCKS
+    if members.where(is_crowded).isEmpty():
+        return pairing_seats(members)
+    crowd = _texts_of(members.where(is_crowded), texts)
+    shingles = materialize(crowd.mapInArrow(lambda batches: _list_shingles(minhash, batches), _SHINGLES), "shingles")
+    regrouped = unsettled(neighbourhoods(rarest_shingles(shingles, minhash.threshold)), families)
+    return pairing_seats(members.where(~is_crowded).union(regrouped))
 
 
-def _block(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), n_blocks)
-
-
-def _family_tiles(members: DataFrame) -> DataFrame:
-    """Seat each document in one block of those with its ``anchor``, and the anchor in all these blocks.
-
-    The text that a family of near copies derives from lies in the fullest buckets, so the anchor is the bucket mate
-    whose buckets are fullest in all.
-    """
-    centrality = F.struct(F.sum("size").over(Window.partitionBy("doc_id")).alias("mates"), "doc_id")
-    hubs = members.withColumn("hub", centrality).groupBy("bucket").agg(F.max("hub").alias("hub"))
-    offered = lookup_join(members, materialize(hubs, "bucket-hubs"), ["bucket"])
-    chosen = offered.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("anchor"), F.max("weight").alias("weight"))
-    followers = materialize(chosen.where(F.col("anchor") != F.col("doc_id")), "followers")
-
-    n_blocks = F.ceil(F.sum("weight") / FAMILY_BLOCK).alias("n_blocks")
-    families = materialize(followers.groupBy("anchor").agg(n_blocks), "families")
-    seats = lookup_join(followers, families, ["anchor"]).select("anchor", "doc_id", _block(F.col("n_blocks")))
-    anchors = families.select("anchor", "anchor", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    everyone = seats.union(anchors).toDF("anchor", "doc_id", "block")
-    return everyone.select(F.xxhash64("anchor", "block").alias("tile"), "doc_id", F.col("doc_id").alias("component"))
-
-
-def _bucket_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Seat documents so that any two of one bucket and of different components share a tile.
-
-    A bucket's first ``n_minor`` blocks hold those outside its ``major`` component, and each meets every other block.
-    """
-    joined = lookup_join(members, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    labelled = materialize(joined.withColumn("component", F.coalesce("component", "doc_id")), "labelled-members")
-    # Buckets of different bands often have the same members. The checksum and the smallest id tell, and one stays.
-    parts = labelled.groupBy("bucket", "component").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("checksum"), F.min("doc_id").alias("id")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "weight").alias("major"),
-        F.ceil(F.max("weight") / BUCKET_BLOCK).alias("n_major"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BUCKET_BLOCK).alias("n_minor"),
-        F.bit_xor("checksum").alias("checksum"),
-        F.min("id").alias("id"),
-    )
-    n_minor, n_major, block, other = (F.col(name) for name in ("n_minor", "n_major", "block", "other"))
-    mixed = materialize(buckets.where(n_minor > 0).dropDuplicates(["checksum", "id"]).drop("checksum", "id"), "mixed")
-
-    in_major = F.col("component") == F.col("major")
-    last_partner = F.when(in_major, n_minor).otherwise(n_minor + n_major) - 1
-    seats = (
-        lookup_join(labelled, mixed, ["bucket"])
-        .withColumn("block", F.when(in_major, n_minor + _block(n_major)).otherwise(_block(n_minor)))
-        .withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), last_partner), block)))
-    )
-    tile = F.xxhash64("bucket", F.least(block, other), F.greatest(block, other))
-    return seats.select(tile.alias("tile"), "doc_id", "component")
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    ids = rows.select("doc_id")
+    return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi").distinct()
 
 
 def _links(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -161,9 +113,7 @@ def _links(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         return rows.repartition("tile").sortWithinPartitions("tile")
 
     promising = materialize(by_tile(seats).mapInArrow(lambda batches: _screen(minhash, batches), _SEATS), "candidates")
-    ids = promising.select("doc_id")
-    wanted = texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
-    with_texts = by_tile(promising.join(wanted.distinct(), "doc_id"))
+    with_texts = by_tile(promising.join(_texts_of(promising, texts), "doc_id"))
     return materialize(with_texts.mapInArrow(lambda batches: _confirm(minhash, batches), "a long, b long"), "links")
 
 
@@ -183,6 +133,14 @@ def _sketch(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
+def _list_shingles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text"):
+        sets = minhash.shingle_sets(chunk["text"])
+        sizes = [len(shingles) for shingles in sets]
+        columns = np.repeat(chunk["doc_id"], sizes), np.repeat(sizes, sizes), np.concatenate(sets).view(np.int64)
+        yield pa.record_batch(list(columns), ["doc_id", "n_shingles", "bucket"])
+
+
 def _seats(batch: pa.RecordBatch, *more: Iterable) -> Iterator[tuple]:
     names = ("tile", "doc_id", "component", "signature")
     return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names), *more)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm import near_dedup
+from shoptrail.llm import near_dedup, tiles
 from shoptrail.llm.components import connected_components
 from shoptrail.llm.minhash import MinHash
 from shoptrail.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -61,13 +61,33 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
 
 
 def test_no_link_is_lost_when_groups_span_many_blocks_and_nothing_is_broadcast(spark, monkeypatch):
-    for name, value in {"FAMILY_BLOCK": 4, "BUCKET_BLOCK": 6, "MAX_BROADCAST_IDS": 0}.items():
-        monkeypatch.setattr(near_dedup, name, value)
+    monkeypatch.setattr(tiles, "FAMILY_BLOCK", 4)
+    monkeypatch.setattr(tiles, "PAIRING_BLOCK", 6)
+    monkeypatch.setattr(near_dedup, "MAX_MINOR_BLOCKS", 1_000)
+    monkeypatch.setattr(near_dedup, "MAX_BROADCAST_IDS", 0)
     rows = tangled_corpus()
     with settings(spark, NO_BROADCAST | {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert Counter(rows_of(find_near_duplicates(corpus(spark, rows)))) == by_all_pairs(rows, MinHash())
 
 
+def test_no_link_is_lost_when_all_candidates_are_regrouped_by_their_rarest_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "family_seats", lambda neighbours: tiles.family_seats(neighbours).limit(0))
+    monkeypatch.setattr(near_dedup, "MAX_MINOR_BLOCKS", 0)
+    rows = tangled_corpus()
+    assert Counter(rows_of(find_near_duplicates(corpus(spark, rows), STRICT))) == by_all_pairs(rows, STRICT)
+
+
+def test_a_template_stays_a_bucket_only_for_the_texts_that_it_can_link(spark):
+    own_shingles = {1: 0, 2: 15, 3: 16, 4: 60}
+    entries = [
+        (doc_id, 85 + n_own, shingle)
+        for doc_id, n_own in own_shingles.items()
+        for shingle in [*range(85), *range(1_000 * doc_id, 1_000 * doc_id + n_own)]
+    ]
+    kept = tiles.rarest_shingles(frame(spark, entries, "doc_id long, n_shingles long, bucket long"), 0.85)
+    assert rows_of(kept.select("doc_id").distinct()) == [(1,), (2,)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(random.Random(6), 200)
     docs = corpus(spark, [(2, text, None, None), (1, f"{text} more", None, None), *ODD_ROWS])
