@@ -29,10 +29,13 @@ class Splitters:
         """The number of splitters below ``key``, by binary search."""
         steps = constant([1 << bit for bit in reversed(range(self.count.bit_length()))], "array<int>")
 
-        def advance(below: Column, step: Column) -> Column:
-            return F.when(self.last_key(below + step - 1) < key, below + step).otherwise(below)
+        def search(wanted: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(self.last_key(below + step - 1) < wanted, below + step).otherwise(below)
 
-        return F.aggregate(steps, F.lit(0), advance)
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return let(key, search)
 
     def last_key(self, range_number: Column) -> Column:
         """The splitter that ends a range, or null if there is none."""
