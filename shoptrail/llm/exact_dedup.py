@@ -8,9 +8,9 @@ A text with many copies thus spans many ranges. Each range reduces it to one lea
 few rows joins the parts.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import text_or_empty, whole_row, words
@@ -22,6 +22,10 @@ Normalizer = Callable[[Column], Column]
 
 HEAD_BYTES = 16
 
+# The rows that are sorted together in the first pass, and in the second.
+_WITHIN_RANGE = ("range", "at_border")
+_ACROSS_RANGES = ("checksum",)
+
 
 def unchanged(text: Column) -> Column:
     """Texts are equal only if they are identical."""
@@ -42,19 +46,19 @@ def find_exact_duplicates(docs: DataFrame, normalize: Normalizer = unchanged, ke
     preference = _preference(keep)
     content = F.col("content")
     rows = _in_ranges(docs.select("doc_id", normalize(text_or_empty()).alias("content")), content)
-    local = _group_neighbours(rows.withColumn("n_rows", F.lit(1)), _within_range(content, preference))
-    parts = materialize(
-        local.select(
-            *("doc_id", "keep_id", "group_size", "kept", "checksum"),
-            F.struct("range", "at_border", "run").alias("part"),
-            F.sha2(content.cast("binary"), 256).alias("text_sha256"),
-            F.when(F.col("kept") & F.col("at_border"), content).alias("content"),
-        ),
-        "sorted-texts",
+    compared = _compare_neighbours(rows, content, _WITHIN_RANGE, preference).withColumns(
+        {
+            "text_sha256": F.sha2(content.cast("binary"), 256),
+            # From here on only the rows that enter the second sort carry their text.
+            "content": F.when(F.col("kept") & F.col("at_border"), content),
+            "group_size": F.lit(1),
+        }
     )
+    local = _sum_up_runs(compared, _WITHIN_RANGE).withColumn("part", F.struct(*_WITHIN_RANGE, "run"))
+    parts = materialize(local.drop("head", "place", "run", *_WITHIN_RANGE), "sorted-texts")
 
-    leaders = parts.where(content.isNotNull()).withColumnRenamed("group_size", "n_rows")
-    joined = _group_neighbours(leaders, _across_ranges(content, preference))
+    leaders = _compare_neighbours(parts.where(content.isNotNull()), content, _ACROSS_RANGES, preference)
+    joined = _sum_up_runs(leaders, _ACROSS_RANGES)
     wholes = materialize(joined.select("part", F.struct("keep_id", "group_size", "kept").alias("whole")), "borders")
     return lookup_join(parts.drop("content"), wholes, ["part"], "left").select(
         "doc_id",
@@ -69,13 +73,9 @@ def drop_exact_duplicates(docs: DataFrame, normalize: Normalizer = unchanged, ke
     """The rows that ``find_exact_duplicates`` keeps, with all their columns. The table is shuffled once."""
     preference = _preference(keep)
     content = normalize(text_or_empty("row.text"))
-
-    def leaders(rows: DataFrame, order: WindowSpec) -> DataFrame:
-        return rows.withColumn("kept", _differs_from_previous(content, order)).where("kept")
-
     rows = _in_ranges(docs.select("doc_id", whole_row(docs).alias("row")), content)
-    local = leaders(rows, _within_range(content, preference))
-    at_borders = leaders(local.where("at_border"), _across_ranges(content, preference))
+    local = _compare_neighbours(rows, content, _WITHIN_RANGE, preference).where("kept")
+    at_borders = _compare_neighbours(local.where("at_border"), content, _ACROSS_RANGES, preference).where("kept")
     return local.where(~F.col("at_border")).union(at_borders).select("row.*")
 
 
@@ -98,34 +98,20 @@ def _in_ranges(rows: DataFrame, content: Column) -> DataFrame:
     return splitters.deal(ranged, "range")
 
 
-def _within_range(content: Column, preference: Column) -> WindowSpec:
-    return Window.partitionBy("range", "at_border").orderBy(content, preference)
-
-
-def _across_ranges(content: Column, preference: Column) -> WindowSpec:
-    return Window.partitionBy("checksum").orderBy(content, preference)
+def _compare_neighbours(rows: DataFrame, content: Column, together: Sequence[str], preference: Column) -> DataFrame:
+    """Sort by the whole text. Add each row's ``place``, and ``kept`` if its text differs from the one before."""
+    order = Window.partitionBy(*together).orderBy(content, preference)
+    differs = ~content.eqNullSafe(F.lag(content).over(order))
+    return rows.withColumns({"place": F.row_number().over(order), "kept": differs})
 
 
-def _differs_from_previous(content: Column, order: WindowSpec) -> Column:
-    return ~content.eqNullSafe(F.lag(content).over(order))
-
-
-def _group_neighbours(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Number each ``run`` of equal texts, and give its rows the first one's id and the run's total of ``n_rows``."""
-    content = F.col("content")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    through_run = order.orderBy(content).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    compared = rows.withColumns(
-        {
-            "kept": _differs_from_previous(content, order),
-            "rows_before": F.sum("n_rows").over(so_far) - F.col("n_rows"),
-        }
-    )
-    leader = F.last(F.when(F.col("kept"), F.struct("doc_id", "rows_before")), ignorenulls=True).over(so_far)
-    return compared.withColumn("leader", leader).withColumns(
+def _sum_up_runs(compared: DataFrame, together: Sequence[str]) -> DataFrame:
+    """Give the rows of each ``run`` of equal texts the kept row's id, and the total of their ``group_size``."""
+    run = F.max(F.when(F.col("kept"), F.col("place"))).over(Window.partitionBy(*together).orderBy("place"))
+    same_run = Window.partitionBy(*together, "run")
+    return compared.withColumn("run", run).withColumns(
         {
-            "run": F.col("leader.rows_before"),
-            "keep_id": F.col("leader.doc_id"),
-            "group_size": F.sum("n_rows").over(through_run) - F.col("leader.rows_before"),
+            "keep_id": F.max(F.when(F.col("kept"), F.col("doc_id"))).over(same_run),
+            "group_size": F.sum("group_size").over(same_run),
         }
     )
