@@ -31,7 +31,7 @@ class Mix:
         copies = self.schedule.groupBy("entry").agg(F.count("*").alias("copies"))
         counted = self.queue.join(copies, "entry", "left").fillna({"copies": 0})
         taken = (F.col("copies") * F.col("size")).alias("taken")
-        return counted.select("document.doc_id", "size", "source_size", "target", taken, "copies", "flow.source")
+        return counted.select("doc_id", "size", "source_size", "target", taken, "copies", "flow.source")
 
     def rows(self, docs: DataFrame, position: str | None = None) -> DataFrame:
         """The rows of the planned table, each as often as it is taken and in no particular order.
@@ -56,6 +56,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
     sized = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("entry"),
+            "doc_id",
             _document().alias("document"),
             _flow().alias("flow"),
             word_count(text_or_empty()).alias("size"),
@@ -90,7 +91,7 @@ def cycling_weights(docs: DataFrame, period: int = 3) -> DataFrame:
 
 def _document() -> Column:
     """A join key that tells apart different documents under one id, or under none."""
-    return F.struct("doc_id", F.xxhash64(F.isnull("source"), "source", "text").alias("checksum"))
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(F.isnull("source"), "source", "text")))
 
 
 def _flow() -> Column:
