@@ -7,10 +7,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 4 * 2**20
 CHUNK_ROWS = 2048
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one chunk at a time, unless the session has chosen its own batch size.
+
+    The default of 64 MB is buffered several times per task outside the JVM's heap, where executors have little room.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        # A batch ends with the row that passes the limit, so the limit leaves room for that row.
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES * 15 // 16)
+
 
 def bounded_slices(sizes: np.ndarray, max_size: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[slice]:
     """Consecutive slices of rows whose sizes add up to at most ``max_size``. A larger row is a slice of its own."""

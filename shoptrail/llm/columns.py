@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.llm.batches import use_small_batches
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -34,6 +36,12 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(df["*"])
 
 
+def task_text(docs: DataFrame) -> Column:
+    """``text`` as Python tasks get it: valid UTF-8, never null, and in small batches."""
+    use_small_batches(docs.sparkSession)
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that tasks work on: ``doc_id`` as a long, and ``text`` as valid UTF-8 that is never null."""
-    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    """The two columns that tasks work on: ``doc_id`` as a long, and the ``task_text``."""
+    return docs.select(F.col("doc_id").cast("long"), task_text(docs))

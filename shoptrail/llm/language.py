@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arrays import constant
 from shoptrail.functions.numbers import random_fraction
 from shoptrail.llm.batches import CHUNK_BYTES, Words, bounded_slices, chunks, hash_strings, offsets_of, scramble, spans
-from shoptrail.llm.columns import text_or_empty, whole_row
+from shoptrail.llm.columns import task_text, whole_row
 from shoptrail.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -97,7 +97,7 @@ def fit_language_model(
     shares = constant({lang: documents_per_language / size for lang, size in sizes}, "map<string,double>")
     numbers = constant({lang: number for number, lang in enumerate(languages)}, "map<string,int>")
     sample = labelled.where(random_fraction(F.xxhash64("doc_id", "text"), seed, "languages") < shares[F.col("lang")])
-    texts = sample.select(numbers[F.col("lang")].alias("language"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = sample.select(numbers[F.col("lang")].alias("language"), task_text(docs))
 
     partial = texts.mapInArrow(_count_features, "language int, level int, feature long, n long")
     counts = materialize(partial.groupBy("language", "level", "feature").agg(F.sum("n").alias("n")), "word-counts")
@@ -134,7 +134,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.concat_arrays([local.predict(texts[rows]) for rows in parts])
 
     # Marked non-deterministic so that a later filter on the result does not make Spark run the model a second time.
-    prediction = predict.asNondeterministic()(F.make_valid_utf8(text_or_empty()))
+    prediction = predict.asNondeterministic()(task_text(docs))
     return docs.withColumn("score", prediction).withColumns(
         {"lang_pred": F.col("score")["lang_pred"], "score": F.col("score")["score"]}
     )
