@@ -4,6 +4,10 @@ Each source queues its documents in a shuffled order, and may go through that qu
 virtual finish time is the words its source has served up to and including it, divided by the source's weight. All
 copies are range-sorted by that time and the order is cut off at the budget. Every prefix of the mix therefore holds the
 sources in proportion, and a source that runs dry leaves its share to the others.
+
+A long document at the cut-off would leave its source far short. In the epoch in which a source reaches its target, long
+documents therefore move to the front or the back, so that the cut-off falls among short ones. No document is split,
+and none repeats before all others of its source have had their turn.
 """
 
 import math
@@ -18,6 +22,9 @@ from shoptrail.operators.ranges import sum_before
 from shoptrail.operators.skew import lookup_join
 from shoptrail.sources.workspace import materialize
 
+# A document counts as long beyond this share of its source's target.
+LONG_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -67,10 +74,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
     budget = total if budget is None else budget
 
     sources = _sources(sized, weights, budget, max_epochs)
-    in_line = sum_before(sized, ["flow", "draw", "document"], "size", "words_before", n_rows)
-    queue = lookup_join(materialize(in_line, "source-queues"), sources, ["flow"])
+    in_line = sum_before(sized, ["flow", "draw", "document", "entry"], "size", "words_before", n_rows)
+    queue = _with_closing_order(lookup_join(materialize(in_line, "source-queues"), sources, ["flow"]), n_rows)
 
-    served = F.col("epoch") * F.col("source_size") + F.col("words_before") - F.col("source_start") + F.col("size")
+    is_closing = F.col("epoch") == F.floor(F.try_divide("target", "source_size"))
+    ahead = F.when(is_closing, F.col("closing_words_before")).otherwise(F.col("words_before")) - F.col("source_start")
+    served = F.col("epoch") * F.col("source_size") + ahead + F.col("size")
     copies = (
         queue.where((F.col("size") > 0) & (F.col("weight") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
@@ -99,6 +108,19 @@ def _flow() -> Column:
     return F.struct(F.col("source").cast("string").alias("source"))
 
 
+def _with_closing_order(queue: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``closing_words_before``: a document's place in the epoch that reaches its source's target.
+
+    Long documents that lie at least half within the target go first, longest first. The others go last, shortest first.
+    """
+    size, target = F.col("size"), F.col("target")
+    middle = F.col("words_before") - F.col("source_start") + size / 2
+    in_time = F.greatest(middle, size) <= F.try_mod(target, F.col("source_size"))
+    delayed = queue.withColumn("delay", F.when(size <= target * LONG_SHARE, 0).when(in_time, -size).otherwise(size))
+    order = ["source_start", "delay", "words_before", "entry"]
+    return materialize(sum_before(delayed, order, "size", "closing_words_before", n_rows), "closing-queues")
+
+
 def _sources(sized: DataFrame, weights: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     """Each source's size, weight and target, and the words of the sources before it."""
     given = weights.groupBy(_flow().alias("flow")).agg(F.max(F.col("weight").cast("double")).alias("weight"))

@@ -2,10 +2,11 @@
 
 import math
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
-from shoptrail.llm.mixing import cycling_weights, plan_mix
+from shoptrail.llm.mixing import LONG_SHARE, cycling_weights, plan_mix
 from tests.helpers import NO_BROADCAST, frame, rows_of, settings
 from tests.llm.corpora import ODD_ROWS, corpus, documents, words_of
 
@@ -23,12 +24,24 @@ def mix(spark):
     return plan_mix(corpus(spark, ROWS), weights_table(spark, WEIGHTS), BUDGET)
 
 
+def three_epochs(shuffled):
+    """One source's documents three times over. In the epoch that reaches the target, long ones move to either end."""
+    ends = list(accumulate(row.size for row in shuffled))
+    for epoch in range(3):
+        delays = {}
+        for row, end in zip(shuffled, ends):
+            due = row.target - epoch * ends[-1]
+            if 0 <= due < ends[-1] and row.size > row.target * LONG_SHARE:
+                delays[row.entry] = -row.size if max(end - row.size / 2, row.size) <= due else row.size
+        yield from sorted(shuffled, key=lambda row: delays.get(row.entry, 0))
+
+
 def test_the_schedule_is_the_fair_queue_cut_off_at_the_budget(mix):
-    queue = mix.queue.select("flow.source", "entry", "size").orderBy("words_before").collect()
+    queue = mix.queue.select("flow.source", "entry", "size", "target").orderBy("words_before").collect()
     copies = []
     for tie, source in enumerate(sorted(WEIGHTS, key=lambda name: name or "")):
         served = 0
-        for row in [row for row in queue if row.source == source and row.size] * 3:
+        for row in three_epochs([row for row in queue if row.source == source and row.size]):
             served += row.size
             copies.append((served / WEIGHTS[source], tie, row.entry, row.size))
     expected, position = [], 0
@@ -51,6 +64,15 @@ def test_sources_come_near_their_targets_and_a_dry_one_passes_on_its_share(mix):
     assert (sources.taken >= sources.target - sources.longest).all() and sources.taken.sum() <= BUDGET
 
 
+def test_long_documents_do_not_starve_their_source(spark):
+    sizes = {"books": [5_000] * 40 + [10] * 60, "essays": [400] + [10] * 11, "notes": [10] * 40}
+    rows = [(number, "word " * n, None, source) for source in sizes for number, n in enumerate(sizes[source])]
+    mix = plan_mix(corpus(spark, rows), weights_table(spark, dict.fromkeys(sizes, 1.0)), budget=1_500)
+    sources = mix.report().toPandas().groupby("source")
+    assert sources.taken.sum().to_dict() == dict.fromkeys(sizes, 500)
+    assert sources.copies.agg(set).to_dict() == {"books": {0, 1}, "essays": {0, 1}, "notes": {1, 2}}
+
+
 def test_the_mixed_rows_are_the_input_rows_in_the_planned_places(spark, mix):
     docs = corpus(spark, ROWS)
     assert mix.rows(docs).dtypes == docs.dtypes and set(rows_of(mix.rows(docs))) <= set(rows_of(docs))
