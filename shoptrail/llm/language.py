@@ -141,7 +141,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with their own columns, whose language is identified with a score of at least ``min_score``."""
+    """The rows, with their own columns, whose language is identified with a score of at least ``min_score``.
+
+    A model that learned from no text has no grounds to reject a language, so under it every text with a letter stays.
+    """
+    if not len(model.features):
+        return docs.where(F.col("text").rlike(r"\pL"))
     scored = identify_language(docs.select(whole_row(docs).alias("row"), "text"), model)
     return scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

@@ -83,3 +83,10 @@ def test_the_sample_and_the_model_stay_within_their_bounds(spark):
 def test_without_labelled_rows_every_text_is_undetermined(spark):
     assert predictions(fit_language_model(corpus(spark, [])), "kari") == [("und", 0.0)]
     assert predictions(fit_language_model(corpus(spark, ODD_ROWS[:1])), "kari") == [("north", 0.0)]
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    texts = ["kari tumo", "漢字", None, "", "1 + 2"]
+    docs = corpus(spark, [(doc_id, text, None, "a") for doc_id, text in enumerate(texts)])
+    kept = keep_identified(docs, fit_language_model(docs))
+    assert kept.dtypes == docs.dtypes and rows_of(kept) == rows_of(docs)[:2]
