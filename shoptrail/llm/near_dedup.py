@@ -31,7 +31,7 @@ from shoptrail.sources.workspace import materialize
 
 # Buckets with more blocks than this outside their largest group go through step 4.
 MAX_MINOR_BLOCKS = 8
-# Up to this many ids are broadcast to pick the candidates' texts. Beyond it the corpus is shuffled instead.
+# Up to this many ids are broadcast to pick the candidates' texts. Beyond it the corpus is shuffled, once.
 MAX_BROADCAST_IDS = 2_000_000
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary, buckets array<long>"
@@ -54,12 +54,13 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti").dropDuplicates(["doc_id", "digest"])
     originals = materialize(originals.drop("digest"), "distinct-sketches")
     neighbours = neighbourhoods(originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket")))
+    pool = _text_pool(neighbours, texts)
 
     def links(seats: DataFrame) -> DataFrame:
-        return _links(seats.join(originals.select("doc_id", "signature"), "doc_id"), texts, minhash)
+        return _links(seats.join(originals.select("doc_id", "signature"), "doc_id"), pool, minhash)
 
     families = connected_components(links(family_seats(neighbours)))
-    between_families = links(_remaining_seats(neighbours, families, texts, minhash))
+    between_families = links(_remaining_seats(neighbours, families, pool, minhash))
     edges = between_families.union(families).union(copies.select("doc_id", "original"))
     components = connected_components(edges).withColumnRenamed("node", "doc_id")
 
@@ -98,6 +99,15 @@ def _remaining_seats(neighbours: DataFrame, families: DataFrame, texts: DataFram
     return pairing_seats(members.where(~is_crowded).union(regrouped))
 
 
+def _text_pool(neighbours: DataFrame, texts: DataFrame) -> DataFrame:
+    """The table that steps 2 to 4 pick their texts from.
+
+    With too many candidates to broadcast, each step would shuffle the corpus, so their texts are first set aside.
+    """
+    (n_candidates,) = neighbours.agg(F.approx_count_distinct("doc_id")).first()
+    return texts if n_candidates <= MAX_BROADCAST_IDS else materialize(_texts_of(neighbours, texts), "candidate-texts")
+
+
 def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
     ids = rows.select("doc_id")
     return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi").distinct()

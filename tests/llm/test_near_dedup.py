@@ -77,6 +77,22 @@ def test_no_link_is_lost_when_all_candidates_are_regrouped_by_their_rarest_shing
     assert Counter(rows_of(find_near_duplicates(corpus(spark, rows), STRICT))) == by_all_pairs(rows, STRICT)
 
 
+def test_the_corpus_is_read_only_twice_when_the_candidates_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "MAX_MINOR_BLOCKS", 0)
+    monkeypatch.setattr(near_dedup, "MAX_BROADCAST_IDS", 0)
+    rows, n_read = tangled_corpus(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = corpus(spark, rows)
+    found = find_near_duplicates(docs.mapInArrow(counted, docs.schema), STRICT)
+    assert Counter(rows_of(found)) == by_all_pairs(rows, STRICT)
+    assert n_read.value == 2 * len(rows)
+
+
 def test_a_template_stays_a_bucket_only_for_the_texts_that_it_can_link(spark):
     own_shingles = {1: 0, 2: 15, 3: 16, 4: 60}
     entries = [
