@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.llm.columns import text_or_empty, whole_row, word_count
 from shoptrail.operators.ranges import sum_before
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import ROWS_PER_PIECE, lookup_join, salted_join
 from shoptrail.sources.workspace import materialize
 
 # A document counts as long beyond this share of its source's target.
@@ -44,10 +44,19 @@ class Mix:
         """The rows of the planned table, each as often as it is taken and in no particular order.
 
         ``position`` names a column to add or replace: the words of the mix before this copy, which gives its order.
+        Rows that agree in id, source and text are interchangeable, and one of them stands for all.
         """
         rows = docs.select(_document().alias("document"), whole_row(docs).alias("row")).dropDuplicates(["document"])
         row = F.col("row").withField(position, F.col("position")) if position else F.col("row")
-        return rows.join(self.schedule, "document").select(row.alias("row")).select("row.*")
+        return self._scheduled(rows).select(row.alias("row")).select("row.*")
+
+    def _scheduled(self, rows: DataFrame) -> DataFrame:
+        """Each copy with its row. Salting shuffles the texts a second time, so only a much repeated row leads to it."""
+        repeats = self.queue.groupBy("document").count()
+        (most_repeats,) = repeats.agg(F.max("count")).first()
+        if (most_repeats or 0) <= ROWS_PER_PIECE:
+            return rows.join(self.schedule, "document")
+        return salted_join(materialize(self.schedule, "schedule"), rows, ["document"], rows_per_piece=ROWS_PER_PIECE)
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max_epochs: int = 3, seed: int = 0) -> Mix:

@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm.mixing import LONG_SHARE, cycling_weights, plan_mix
-from tests.helpers import NO_BROADCAST, frame, rows_of, settings
+from tests.helpers import NO_BROADCAST, NO_COALESCING, frame, rows_of, settings
 from tests.llm.corpora import ODD_ROWS, corpus, documents, words_of
 
 ROWS = [*documents(600), *ODD_ROWS, (700, "a source that runs dry", None, "tiny"), (701, "unweighted", None, "x")]
@@ -83,6 +84,17 @@ def test_the_mixed_rows_are_the_input_rows_in_the_planned_places(spark, mix):
     assert len(placed) == mix.schedule.count()
 
 
+def test_the_copies_of_a_much_repeated_row_are_spread_over_the_tasks(spark, monkeypatch):
+    docs = corpus(spark, [*documents(20), *ODD_ROWS[:-1], *[(500, "again and again", None, "a")] * 2_000])
+    mix = plan_mix(docs, weights_table(spark, WEIGHTS))
+    unsalted = rows_of(mix.rows(docs, position="position"))
+    monkeypatch.setattr("shoptrail.llm.mixing.ROWS_PER_PIECE", 20)
+    with settings(spark, NO_BROADCAST | NO_COALESCING):
+        salted = rows_of(mix.rows(docs, position="position").withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in salted) == Counter(unsalted)
+    assert max(Counter(row[-1] for row in salted).values()) < len(salted) / 4
+
+
 def test_the_mix_depends_on_the_seed_but_not_on_storage(spark, mix, monkeypatch):
     def planned(rows, seed):
         again = plan_mix(corpus(spark, rows), weights_table(spark, WEIGHTS), BUDGET, seed=seed)
