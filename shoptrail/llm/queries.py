@@ -34,9 +34,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cycling_weights(docs), max_epochs=3).report()
 
 
-def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as token files, with id 1 ending each document, and list from them its place and checksum."""
-    path = new_folder(spark, "token-files")
+def stored_token_ids(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, with id 1 ending each document, and list from them its place and checksum.
+
+    The files go to the new folder ``files_dir``, by default one in the shared scratch folder.
+    """
+    path = files_dir or new_folder(spark, "token-files")
     token_files.write_token_files(tokenize(read_corpus(spark, data_dir), tokenizer_file(VOCABULARY), end_id=1), path)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -67,10 +70,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as 64 shards, and list from the files each document's shard, size and checksum."""
+def document_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
+    """Write the corpus as 64 shards, and list from the files each document's shard, size and checksum.
+
+    The files go to the new folder ``files_dir``, by default one in the shared scratch folder.
+    """
     table = sharding.ShardTable.build(range(N_SHARDS))
-    stored = sharding.write_shards(read_corpus(spark, data_dir), table, new_folder(spark, "shards"))
+    stored = sharding.write_shards(read_corpus(spark, data_dir), table, files_dir or new_folder(spark, "shards"))
     content = text_or_empty().cast("binary")
     return stored.select(
         "doc_id", "shard", F.length(content).cast("long").alias("n_bytes"), F.crc32(content).alias("text_crc32")
@@ -121,3 +127,5 @@ QUERIES = {
         *(source_mix, packed_pieces, stored_token_ids, document_shards),
     )
 }
+# The queries that write files besides their result, and take ``files_dir``.
+FILE_WRITERS = (stored_token_ids.__name__, document_shards.__name__)

@@ -12,6 +12,7 @@ import pytest
 
 from shoptrail.llm import queries
 from shoptrail.llm.__main__ import main
+from shoptrail.llm.token_files import read_token_files
 from shoptrail.sources.readers import table_path
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.test_near_dedup import STRICT, by_all_pairs
@@ -92,6 +93,24 @@ def test_the_command_writes_fingerprints_that_are_equal_for_equal_texts(spark, d
     assert len(rows) == len(docs) and rows.fingerprint.map(tuple).groupby(rows.text).nunique().max() == 1
 
 
+def test_the_command_keeps_the_token_files_where_it_is_told(spark, docs, encode, sample_dir, tmp_path):
+    main(["stored_token_ids", sample_dir, str(tmp_path / "out"), "--files-dir", str(tmp_path / "files")])
+    stored = read_token_files(spark, str(tmp_path / "files")).select("doc_id", "ids")
+    expected = [np.array([*encode(text), 1], "<u4").tobytes() for text in docs.text]
+    assert rows_of(stored) == list(zip(docs.doc_id, expected))
+
+
+def test_the_command_keeps_the_shards_where_it_is_told(spark, docs, sample_dir, tmp_path):
+    main(["document_shards", sample_dir, str(tmp_path / "out"), "--files-dir", str(tmp_path / "files")])
+    assert list(pd.read_parquet(tmp_path / "files").sort_values("doc_id").text) == list(docs.text)
+
+
+def test_the_command_refuses_a_folder_for_a_query_that_writes_no_files(capsys):
+    with pytest.raises(SystemExit):
+        main(["source_mix", "tables", "out", "--files-dir", "files"])
+    assert "--files-dir is only for" in capsys.readouterr().err
+
+
 def test_near_duplicates_are_those_of_comparing_all_pairs(results, docs):
     assert Counter(rows_of(results("near_duplicates"))) == by_all_pairs(zip(docs.doc_id, docs.text), STRICT)
 
