@@ -3,15 +3,19 @@
 Three of them are distinct counts. Rows are first grouped by key together with each value to be counted, which spreads
 even a crawler over all tasks, and those groups are then counted per key. Both steps combine rows before their shuffle,
 and the log is read once.
+
+A task holds its groups in memory, and a file split of a few dozen megabytes makes ten million of them. So a whole log
+is first dealt into tasks of a fixed number of rows, and every later step keeps that many tasks.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import CART, CLICK, FAVOURITE, PURCHASE
-from shoptrail.functions.numbers import indicator_weight
+from shoptrail.functions.numbers import indicator_weight, sum_or_zero
 from shoptrail.operators.filters import drop_null_rows
 from shoptrail.operators.skew import fits_broadcast
 from shoptrail.schemas import ACTIVITY, PAIR
@@ -21,6 +25,8 @@ from shoptrail.sources.workspace import materialize
 DISTINCT_COUNTS = {"unique_item_ids": "item_id", "categories": "cat_id", "browse_days": "time_stamp"}
 # Counts of the rows with one action. Like total_logs, they count only rows that name an item.
 ACTION_COUNTS = {"one_clicks": CLICK, "shopping_carts": CART, "purchase_times": PURCHASE, "favourite_times": FAVOURITE}
+# A task tallies about this many rows of a whole log.
+ROWS_PER_TASK = 500_000
 
 
 def pair_actions(log: DataFrame) -> DataFrame:
@@ -34,11 +40,42 @@ def _count_rows(count: str) -> Column:
     return F.count("item_id").alias(count)
 
 
+def _tally_rows() -> list[Column]:
+    by_action = [F.count_if(F.col("action_type") == code).alias(name) for name, code in ACTION_COUNTS.items()]
+    return [F.count("*").alias("total_logs"), *by_action]
+
+
 def _value_tallies(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Rows per key and value of each column in turn, in all and by action. The other columns are null."""
-    by_action = [F.count_if(F.col("action_type") == code).alias(name) for name, code in ACTION_COUNTS.items()]
-    grouped = log.groupingSets([[*keys, column] for column in columns], *keys, *columns)
-    return grouped.agg(F.count("*").alias("total_logs"), *by_action)
+    return log.groupingSets([[*keys, column] for column in columns], *keys, *columns).agg(*_tally_rows())
+
+
+def _tasks_for(log: DataFrame) -> int:
+    return max(math.ceil(log.count() / ROWS_PER_TASK), log.sparkSession.sparkContext.defaultParallelism)
+
+
+def _sum_by(df: DataFrame, *keys: str) -> DataFrame:
+    return df.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in df.columns if name not in keys))
+
+
+def _count_in_tasks(
+    log: DataFrame, keys: Sequence[str], columns: Sequence[str], counts: Sequence[Column], tasks: int
+) -> DataFrame:
+    """The additive ``counts`` over each key's ``_value_tallies``, with every step spread over ``tasks`` tasks.
+
+    Each grouping includes what its rows were dealt by, so Spark adds no shuffle of its own. Grouping sets would make
+    it forget that. A hot key is spread first by the input partition that a row comes from, and then by value.
+    """
+    rows = log.select(*keys, *columns, "action_type", F.spark_partition_id().alias("_origin"))
+    turns = F.lit(list(range(len(columns))))
+    in_turn = rows.repartition(tasks, *keys, "_origin").withColumn("_turn", F.explode(turns))
+    values = in_turn.withColumns({name: F.when(F.col("_turn") == i, F.col(name)) for i, name in enumerate(columns)})
+    by_origin = values.groupBy(*keys, *columns, "_origin").agg(*_tally_rows()).drop("_origin")
+
+    piece = F.pmod(F.hash(*keys, *columns), F.lit(tasks))
+    by_value = by_origin.withColumn("_piece", piece).repartitionById(tasks, "_piece")
+    by_piece = _sum_by(by_value, *keys, *columns, "_piece").groupBy(*keys, "_piece").agg(*counts).drop("_piece")
+    return _sum_by(by_piece.repartition(tasks, *keys), *keys)
 
 
 def _count_from_tallies(count: str) -> Column:
@@ -64,18 +101,21 @@ def pair_activity(log: DataFrame, counts: Sequence[str] = ACTIVITY, needed: Data
     if not DISTINCT_COUNTS.keys() & set(counts):
         return actions.groupBy(*PAIR).agg(*map(_count_rows, counts))
     columns = list(dict.fromkeys(DISTINCT_COUNTS.get(count, "item_id") for count in counts))
-    return _value_tallies(actions, PAIR, columns).groupBy(*PAIR).agg(*map(_count_from_tallies, counts))
+    totals = [_count_from_tallies(count) for count in counts]
+    if needed is None:
+        return _count_in_tasks(actions, PAIR, columns, totals, _tasks_for(log))
+    return _value_tallies(actions, PAIR, columns).groupBy(*PAIR).agg(*totals)
 
 
 def merchant_activity(log: DataFrame) -> DataFrame:
     """The eight counts for each merchant over all shoppers, with its distinct ``visitors`` and ``buyers``."""
     columns = [*DISTINCT_COUNTS.values(), "user_id"]
-    tallies = _value_tallies(drop_null_rows(log, ["seller_id"]), ["seller_id"], columns)
-    return tallies.groupBy("seller_id").agg(
+    totals = [
         *map(_count_from_tallies, ACTIVITY),
         F.count("user_id").alias("visitors"),
         F.count(F.when(F.col("purchase_times") > 0, F.col("user_id"))).alias("buyers"),
-    )
+    ]
+    return _count_in_tasks(drop_null_rows(log, ["seller_id"]), ["seller_id"], columns, totals, _tasks_for(log))
 
 
 def total_logs(log: DataFrame) -> DataFrame:

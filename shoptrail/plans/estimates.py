@@ -113,6 +113,9 @@ def approx_activity_quantiles(log: DataFrame, bins: int = 32, rank_error: float
     thresholds = [F.percentile_approx(name, fractions, round(1 / rank_error)).alias(name) for name in ACTIVITY]
     return (
         pair_activity(log)
+        .select(*ACTIVITY)
+        # One task merges all the sketches, so they are made in a few full partitions, not in every counting task.
+        .hint("rebalance")
         .agg(F.count("*").alias("n"), *thresholds)
         .unpivot("n", list(ACTIVITY), "feature", "thresholds")
         .select("feature", F.posexplode("thresholds").alias("index", "threshold"), "n")
