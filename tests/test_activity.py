@@ -42,3 +42,16 @@ def test_quantiles_group_a_longer_log_in_more_tasks_and_never_a_whole_split(spar
     assert plan.index("partial_percentile_approx") < plan.index("REBALANCE")
     total_logs = [row[1:] for row in rows_of(quantiles) if row[0] == "total_logs"]
     assert total_logs == [(cut, 2, tasks * 100 + 1) for cut in range(1, 32)]
+
+
+def test_a_hot_pair_is_counted_exactly_across_splits_and_tasks(spark, tasks):
+    counts, third = activity.pair_activity(crawled_log(spark, tasks, partitions=4)), tasks * 100
+    others = [(user, 1, 2, 2, 2, 1, 0, 1, 1, 0) for user in range(1, third + 1)]
+    assert rows_of(counts) == [(0, 1, third, 100, 5, 1, third, 0, 0, 0), *others]
+    assert counts.rdd.getNumPartitions() == tasks
+
+
+def test_a_hot_merchant_is_counted_exactly_across_splits_and_tasks(spark, tasks):
+    counts, third = activity.merchant_activity(crawled_log(spark, tasks, partitions=4)), tasks * 100
+    assert rows_of(counts) == [(1, 3 * third, 100, 5, 1, third, third, third, 0, third + 1, third)]
+    assert counts.rdd.getNumPartitions() == tasks
