@@ -6,8 +6,9 @@ import pytest
 
 from shoptrail.operators import activity
 from shoptrail.plans.estimates import approx_activity_quantiles
+from shoptrail.queries import live
 from shoptrail.sources.workspace import materialize
-from tests.helpers import plan_of, rows_of
+from tests.helpers import plan_of, rows_of, write_tables
 
 ROWS_PER_TASK = 300
 
@@ -55,3 +56,21 @@ def test_a_hot_merchant_is_counted_exactly_across_splits_and_tasks(spark, tasks)
     counts, third = activity.merchant_activity(crawled_log(spark, tasks, partitions=4)), tasks * 100
     assert rows_of(counts) == [(1, 3 * third, 100, 5, 1, third, third, third, 0, third + 1, third)]
     assert counts.rdd.getNumPartitions() == tasks
+
+
+def test_live_scoring_stores_its_activity_table_from_bounded_tasks(spark, tasks, tmp_path, monkeypatch):
+    partitions = {}
+
+    def recording(df, purpose):
+        partitions[purpose] = df.rdd.getNumPartitions()
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(live, "materialize", recording)
+    tables = {
+        "user_log": [(row, row % 10, row, 1, 1, 1, "1111", row % 2 * 2) for row in range(tasks * ROWS_PER_TASK)],
+        "train_pairs": [(user, user, 1, user % 2) for user in range(8)],
+        "test_pairs": [(user, user, 1, None) for user in (8, 9)],
+    }
+    scores = live.stream_score_pairs(spark, write_tables(tmp_path, tables))
+    assert rows_of(scores.select("user_id", "prob")) == [(8, 0.0), (9, 1.0)]
+    assert partitions["activity"] == tasks
