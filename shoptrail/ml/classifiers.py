@@ -8,7 +8,12 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +22,10 @@ from shoptrail.codes import REPEAT_BUYER
 from shoptrail.ml.linear import LinearModel, fit_svm
 from shoptrail.ml.sampling import OVERSAMPLERS, SAMPLERS, SEED
 from shoptrail.ml.training_sets import training_vectors, with_vectors
-from shoptrail.ml.vectors import assemble_features
+from shoptrail.ml.vectors import assemble_features, feature_array
+from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
+from shoptrail.sources.workspace import materialize
 
 BINS = 32
 
@@ -115,19 +122,35 @@ def choose_models(
     return {name: adapted(MODELS[name]) for name in known_names(names, MODELS, "model")}
 
 
+def _score_rows(model: TreeModel, features: DataFrame) -> DataFrame:
+    predicted = model.ensemble.transform(with_vectors(features, model.columns))
+    return predicted.withColumn("score", vector_to_array("probability")[REPEAT_BUYER])
+
+
+def _score_distinct_points(model: TreeModel, features: DataFrame) -> DataFrame:
+    """``_score_rows`` once per distinct point. Counts repeat a great deal, and a join costs less than deep trees."""
+    filled = features.withColumns({name: feature_array([name])[0] for name in model.columns})
+    keys = list(dict.fromkeys(model.columns))
+    # The points take few bytes, so adaptive execution would leave them to one or two tasks.
+    points = filled.select(keys).distinct().repartition(features.sparkSession.sparkContext.defaultParallelism)
+    scores = _score_rows(model, points).select(*keys, "score")
+    return lookup_join(filled, materialize(scores, "point-scores"), keys)
+
+
 def score_pairs(model: Classifier | None, features: DataFrame) -> DataFrame:
     """Replace the feature columns with the predicted class ``prob`` (0 or 1) and the ``score`` behind it.
 
     The score is the chance of a repeat purchase, or a support vector machine's margin. Without a model there
-    are no rows.
+    are no rows. A forest reads ``features`` several times, so pass a stored table.
     """
     if model is None:
         scored, threshold = features.limit(0).withColumn("score", F.lit(0.0)), 0.0
     elif isinstance(model, LinearModel):
         scored = assemble_features(features, model.columns).withColumn("score", model.score(F.col("features")))
         threshold = model.threshold
+    elif isinstance(model.ensemble, RandomForestClassificationModel) and not features.isStreaming:
+        scored, threshold = _score_distinct_points(model, features), 0.5
     else:
-        predicted = model.ensemble.transform(with_vectors(features, model.columns))
-        scored, threshold = predicted.withColumn("score", vector_to_array("probability")[REPEAT_BUYER]), 0.5
+        scored, threshold = _score_rows(model, features), 0.5
     kept = [name for name in features.columns if name not in FEATURES]
     return scored.select(*kept, (F.col("score") > threshold).cast("double").alias("prob"), "score")

@@ -4,12 +4,13 @@ from functools import partial
 
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shoptrail.ml.classifiers import gradient_boosted_trees, linear_svm, logistic_regression, random_forest, score_pairs
-from shoptrail.ml.training_sets import training_vectors
+from shoptrail.ml.training_sets import training_vectors, with_vectors
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
-from tests.helpers import rows_of, settings
+from tests.helpers import NO_BROADCAST, rows_of, settings
 
 
 @pytest.fixture
@@ -51,3 +52,21 @@ def test_every_kind_of_model_can_learn_from_favourites(train, fit):
     assert "favourite_times" not in MODEL_FEATURES
     rows = train.where("id < 20").withColumns({"label": F.col("id") % 2, "favourite_times": F.col("id") % 2 * 5})
     assert score_pairs(fit(rows, ["gender", "favourite_times"]), rows).where("prob <> label").isEmpty()
+
+
+@pytest.mark.parametrize("broadcasts", [{}, NO_BROADCAST], ids=["few_points", "many_points"])
+def test_a_forest_scores_equal_points_once_and_every_pair_gets_its_own_score(spark, train, monkeypatch, broadcasts):
+    forest = random_forest(train, ["total_logs", "shopping_carts"], trees=5, depth=3)
+    pairs = train.withColumn("shopping_carts", F.nullif("shopping_carts", F.lit(0))).union(train.where("id < 50"))
+    transform, scored_sizes = forest.ensemble.transform, []
+    one_by_one = transform(with_vectors(pairs, forest.columns)).select("id", vector_to_array("probability")[1])
+
+    def counting(points):
+        scored_sizes.append(points.count())
+        return transform(points)
+
+    monkeypatch.setattr(forest.ensemble, "transform", counting)
+    with settings(spark, broadcasts):
+        scores = rows_of(score_pairs(forest, pairs).select("id", "score"))
+    assert len(scores) == 4_050 and scores == rows_of(one_by_one)
+    assert scored_sizes == [7 * 11]
