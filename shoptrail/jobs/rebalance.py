@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.codes import ONE_TIME_BUYER, REPEAT_BUYER
 from shoptrail.jobs.runs import Run
-from shoptrail.ml.sampling import OVERSAMPLERS, SEED, class_sizes, undersample
+from shoptrail.ml.sampling import OVERSAMPLERS, SEED, Searches, class_sizes, undersample
 from shoptrail.ml.vectors import labelled_points, spread_features
 from shoptrail.operators.reshape import small_table
 from shoptrail.schemas import INT, LONG, STRING, UNDERSAMPLED, schema_of
@@ -43,10 +43,14 @@ def load_undersampled(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def save_oversampled(
-    train_features: DataFrame, oversampler: Callable[..., DataFrame], output_dir: str, seed: int = SEED
+    train_features: DataFrame,
+    oversampler: Callable[..., DataFrame],
+    output_dir: str,
+    seed: int = SEED,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """Write the oversampled points as Parquet under ``rows``, and a ``class_sizes`` report. Returns the rows."""
-    points = oversampler(labelled_points(train_features), seed=seed)
+    points = oversampler(labelled_points(train_features), seed=seed, searches=searches)
     overwrite_output(points).parquet(f"{output_dir}/rows")
     balanced = train_features.sparkSession.read.schema(points.schema).parquet(f"{output_dir}/rows")
     _report_class_sizes(train_features, balanced, output_dir)
@@ -59,17 +63,25 @@ def load_oversampled(spark: SparkSession, output_dir: str) -> DataFrame:
     return spread_features(points.select("is_synthetic", "row_no", "label", "features"))
 
 
-def rebalance(train: DataFrame, sampler: str, output_dir: str, run: Run | None = None, seed: int = SEED) -> DataFrame:
+def rebalance(
+    train: DataFrame,
+    sampler: str,
+    output_dir: str,
+    run: Run | None = None,
+    seed: int = SEED,
+    searches: Searches | None = None,
+) -> DataFrame:
     """The named sampler's balanced feature table, saved under ``undersampled`` or ``oversampled/<sampler>``.
 
-    A set that ``run`` has already finished with this seed is reused.
+    A set that ``run`` has already finished with this seed is reused. Oversamplers of one table can share the
+    ``searches`` of its ``labelled_points``.
     """
     if sampler == "undersample":
         folder = f"{output_dir}/undersampled"
         save, load = partial(save_undersampled, train, folder, seed), load_undersampled
     else:
         folder = f"{output_dir}/oversampled/{sampler}"
-        save, load = partial(save_oversampled, train, OVERSAMPLERS[sampler], folder, seed), load_oversampled
+        save, load = partial(save_oversampled, train, OVERSAMPLERS[sampler], folder, seed, searches), load_oversampled
     if run is None:
         save()
     else:

@@ -12,7 +12,8 @@ from shoptrail.jobs.rebalance import rebalance
 from shoptrail.jobs.runs import Run
 from shoptrail.ml.classifiers import MODELS, Classifier, Recipe, score_pairs
 from shoptrail.ml.evaluation import evaluate, holdout_split
-from shoptrail.ml.sampling import SEED, class_sizes
+from shoptrail.ml.sampling import SEED, Searches, class_sizes
+from shoptrail.ml.vectors import labelled_points
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.reshape import small_table, union_all
 from shoptrail.schemas import DOUBLE, MODEL_FEATURES, STRING, schema_of
@@ -36,10 +37,10 @@ def fit_and_apply(
     As soon as a model is ready, ``apply`` gets its name, the model and its number of training rows. Unless both labels
     occur, every model is None. The results are stacked under a ``model`` column.
     """
-    spark = train.sparkSession
+    spark, searches = train.sparkSession, Searches(labelled_points(train))
 
     def run_sampler(sampler: str) -> DataFrame:
-        balanced = rebalance(train, sampler, output_dir, run, seed)
+        balanced = rebalance(train, sampler, output_dir, run, seed, searches)
         sizes = class_sizes(balanced)
 
         def run_model(name: str) -> DataFrame:

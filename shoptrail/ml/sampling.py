@@ -6,6 +6,9 @@ so pass a stored table. Every draw is a hash of the seed and the draw's number,
 the same result however the rows are stored, and when lost tasks run again.
 """
 
+import threading
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +79,20 @@ def class_border(points: DataFrame, m: int = BORDER_NEIGHBOURS) -> DataFrame:
     return counted.withColumn("kind", kind.otherwise("safe"))
 
 
+class Searches:
+    """The neighbour searches of one table of points. Each runs once, however many oversamplers ask for it."""
+
+    def __init__(self, points: DataFrame):
+        self._points, self._found, self._locks = points, {}, {}
+
+    def result(self, search: Callable[[DataFrame, int], DataFrame], k: int) -> DataFrame:
+        """``search(points, k)``. A caller waits for the same search in another thread, but not for other searches."""
+        with self._locks.setdefault((search, k), threading.Lock()):
+            if (search, k) not in self._found:
+                self._found[search, k] = search(self._points, k)
+            return self._found[search, k]
+
+
 def _shortfall(n_minority: int, n_majority: int) -> int:
     """How many repeat buyers to make up. A single one has no neighbour to move towards."""
     return max(n_majority - n_minority, 0) if n_minority >= 2 else 0
@@ -117,36 +134,51 @@ def _synthetic(minority: DataFrame, eligible: Column, outwards: Column, n: int,
     )
 
 
-def smote(points: DataFrame, k: int = SMOTE_NEIGHBOURS, seed: int = SEED) -> DataFrame:
+def smote(
+    points: DataFrame, k: int = SMOTE_NEIGHBOURS, seed: int = SEED, searches: Searches | None = None
+) -> DataFrame:
     """The points, plus synthetic repeat buyers between neighbouring real ones until the classes are equal.
 
     ``row_no`` is an original's row id, or a synthetic point's number. Synthetic points record their origin in
-    ``base_id``, ``neighbour_id`` and ``step``.
+    ``base_id``, ``neighbour_id`` and ``step``. Oversamplers of the same points can share their ``searches``.
     """
     n = _shortfall(*class_sizes(points))
     if n == 0:
         return _originals(points)
-    synthetic = _synthetic(minority_neighbours(points, k), F.lit(True), F.lit(False), n, seed)
+    minority = (searches or Searches(points)).result(minority_neighbours, k)
+    synthetic = _synthetic(minority, F.lit(True), F.lit(False), n, seed)
     return union_all(_originals(points), synthetic)
 
 
-def _minority_with_kinds(points: DataFrame, k: int, m: int) -> DataFrame:
-    searches = [lambda: minority_neighbours(points, k), lambda: class_border(points, m).select("row_id", "kind")]
-    return attach_columns(*run_together(points.sparkSession, searches))
+def _minority_with_kinds(points: DataFrame, k: int, m: int, searches: Searches | None) -> DataFrame:
+    found = (searches or Searches(points)).result
+    both = [lambda: found(minority_neighbours, k), lambda: found(class_border, m).select("row_id", "kind")]
+    return attach_columns(*run_together(points.sparkSession, both))
 
 
 def borderline_smote(
-    points: DataFrame, k: int = SMOTE_NEIGHBOURS, m: int = BORDER_NEIGHBOURS, seed: int = SEED
+    points: DataFrame,
+    k: int = SMOTE_NEIGHBOURS,
+    m: int = BORDER_NEIGHBOURS,
+    seed: int = SEED,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """``smote`` that starts only from repeat buyers at the class border, where classifiers go wrong."""
     n = _shortfall(*class_sizes(points))
     if n == 0:
         return _originals(points)
-    synthetic = _synthetic(_minority_with_kinds(points, k, m), F.col("kind") == "border", F.lit(False), n, seed)
+    minority = _minority_with_kinds(points, k, m, searches)
+    synthetic = _synthetic(minority, F.col("kind") == "border", F.lit(False), n, seed)
     return union_all(_originals(points), synthetic)
 
 
-def svm_smote(points: DataFrame, k: int = SMOTE_NEIGHBOURS, m: int = BORDER_NEIGHBOURS, seed: int = SEED) -> DataFrame:
+def svm_smote(
+    points: DataFrame,
+    k: int = SMOTE_NEIGHBOURS,
+    m: int = BORDER_NEIGHBOURS,
+    seed: int = SEED,
+    searches: Searches | None = None,
+) -> DataFrame:
     """``smote`` that starts from the support vectors of a class-balanced linear boundary, noise aside.
 
     Bases at the border move towards their neighbour; safe ones move away from it and so widen the class. The
@@ -162,7 +194,8 @@ def svm_smote(points: DataFrame, k: int = SMOTE_NEIGHBOURS, m: int = BORDER_NEIG
     n = _shortfall(*sizes)
     if n == 0:
         return _originals(points).withColumn("margin", fit_margin())
-    margin, minority = run_together(points.sparkSession, [fit_margin, lambda: _minority_with_kinds(points, k, m)])
+    steps = [fit_margin, lambda: _minority_with_kinds(points, k, m, searches)]
+    margin, minority = run_together(points.sparkSession, steps)
     synthetic = _synthetic(minority, (margin <= 1) & (F.col("kind") != "noise"), F.col("kind") == "safe", n, seed)
     return union_all(_originals(points).withColumn("margin", margin), synthetic)
 
