@@ -4,8 +4,9 @@ The fitting functions take a stored, balanced feature table and the feature ``co
 remembers its columns, and is scored on the same ones.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -19,23 +20,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.codes import REPEAT_BUYER
+from shoptrail.ml.bins import Edges, bin_edges, binned
 from shoptrail.ml.linear import LinearModel, fit_svm
 from shoptrail.ml.sampling import OVERSAMPLERS, SAMPLERS, SEED
-from shoptrail.ml.training_sets import training_vectors, with_vectors
+from shoptrail.ml.training_sets import training_rows, training_vectors, with_vectors
 from shoptrail.ml.vectors import assemble_features, feature_array
 from shoptrail.operators.skew import lookup_join
 from shoptrail.schemas import FEATURES, MODEL_FEATURES
 from shoptrail.sources.workspace import materialize
 
 BINS = 32
+# Merging the rows of a smaller table costs more than it saves in boosting.
+MIN_ROWS_TO_MERGE = 400_000
+
+_MIN_BOOSTED_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree ensemble of Spark ML, and the feature columns that its vectors are made of."""
+    """A fitted tree ensemble of Spark ML, and the feature columns that its vectors are made of.
+
+    The features in ``edges`` enter those vectors as the numbers of their bins.
+    """
 
     ensemble: Model
     columns: tuple[str, ...]
+    edges: Edges = field(default_factory=dict, hash=False)
 
 
 Classifier = TreeModel | LinearModel
@@ -61,9 +71,30 @@ def random_forest(
 def gradient_boosted_trees(
     train: DataFrame, columns: Sequence[str] = MODEL_FEATURES, trees: int = 100, depth: int = 3, seed: int = SEED
 ) -> TreeModel:
-    """Gradient-boosted trees with log loss, a learning rate of 0.1 and 32 bins."""
+    """Gradient-boosted trees with log loss, a learning rate of 0.1 and 32 bins.
+
+    Rows with the same label and bins have the same residual in every tree. In a large table they are merged into one
+    row that weighs as much as all of them, which gives the same trees up to rounding from much shorter passes.
+    """
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=BINS, stepSize=0.1, lossType="logistic", seed=seed)
-    return TreeModel(boosting.fit(training_vectors(train, columns, min_rows_per_task=10_000)), tuple(columns))
+    if train.count() < MIN_ROWS_TO_MERGE:
+        return TreeModel(boosting.fit(training_vectors(train, columns, _MIN_BOOSTED_ROWS_PER_TASK)), tuple(columns))
+
+    merged, edges = _merge_by_bins(train, columns, seed)
+    # Spark ML looks for thresholds in maxBins squared rows. It must see all of them, or it could miss a rare bin.
+    boosting.setWeightCol("count").setMaxBins(max(math.isqrt(merged.count()) + 1, BINS))
+    vectors = training_vectors(merged, columns, _MIN_BOOSTED_ROWS_PER_TASK, keep=["count"])
+    return TreeModel(boosting.fit(vectors), tuple(columns), edges)
+
+
+def _merge_by_bins(train: DataFrame, columns: Sequence[str], seed: int) -> tuple[DataFrame, Edges]:
+    """The ``count`` of training rows per label and combination of bins, and the edges of those bins."""
+    rows = training_rows(train, columns, _MIN_BOOSTED_ROWS_PER_TASK).persist()
+    try:
+        edges = bin_edges(rows, columns, BINS, seed)
+        return materialize(binned(rows, edges).groupBy("label", *edges).count(), "merged-rows"), edges
+    finally:
+        rows.unpersist()
 
 
 def logistic_regression(train: DataFrame, columns: Sequence[str] = MODEL_FEATURES, iterations: int = 50) -> LinearModel:
@@ -123,7 +154,7 @@ def choose_models(
 
 
 def _score_rows(model: TreeModel, features: DataFrame) -> DataFrame:
-    predicted = model.ensemble.transform(with_vectors(features, model.columns))
+    predicted = model.ensemble.transform(with_vectors(binned(features, model.edges), model.columns))
     return predicted.withColumn("score", vector_to_array("probability")[REPEAT_BUYER])
 
 

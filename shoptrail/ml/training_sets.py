@@ -20,8 +20,8 @@ def with_vectors(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     return assemble_features(features, columns).withColumn("features", array_to_vector("features"))
 
 
-def training_vectors(train: DataFrame, columns: Sequence[str], min_rows_per_task: int) -> DataFrame:
-    """``label`` and ``features`` of every training row, as a checkpoint that outlives any executor.
+def training_rows(train: DataFrame, columns: Sequence[str], min_rows_per_task: int) -> DataFrame:
+    """``label`` and the given columns of every training row, in the tasks and the order in which a fit reads them.
 
     Bagging draws rows by their position. The partitions and their order therefore follow from the rows alone, and a
     model depends neither on how they were stored nor on the size of the cluster. The samplers number their rows, so
@@ -31,5 +31,12 @@ def training_vectors(train: DataFrame, columns: Sequence[str], min_rows_per_task
     few = min(math.ceil(n_rows / min_rows_per_task), _TASKS_FOR_SMALL_TABLES)
     tasks = max(few, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
     rows = train.select(F.xxhash64(*train.columns).alias("row_hash"), "label", *columns)
-    laid_out = rows.repartition(tasks, "row_hash").sortWithinPartitions(rows.columns)
-    return checkpoint(with_vectors(laid_out, columns).select("label", "features"))
+    return rows.repartition(tasks, "row_hash").sortWithinPartitions(rows.columns).drop("row_hash")
+
+
+def training_vectors(
+    train: DataFrame, columns: Sequence[str], min_rows_per_task: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``training_rows`` as ``label``, ``features`` and those to ``keep``, in a checkpoint that outlives executors."""
+    laid_out = training_rows(train, [*columns, *keep], min_rows_per_task)
+    return checkpoint(with_vectors(laid_out, columns).select("label", "features", *keep))

@@ -59,9 +59,9 @@ def forward_fill(
     """
     key = F.struct(*within, order)
     splitters = sample_splitters(df if positions is None else positions, key, min_rows_per_range=min_rows_per_range)
-    if positions is not None and splitters.count:
-        df = materialize(df, "unfilled")
     ranged = df.withColumn("_range", splitters.range_of(key))
+    if positions is not None and splitters.count:
+        ranged = materialize(ranged, "unfilled")
     so_far = Window.partitionBy("_range", *within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     last_values = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     filled = splitters.deal(ranged, "_range").withColumns(last_values)
