@@ -31,7 +31,7 @@ from shoptrail.sources.workspace import materialize
 
 BINS = 32
 # Merging the rows of a smaller table costs more than it saves in boosting.
-MIN_ROWS_TO_MERGE = 400_000
+MIN_ROWS_TO_MERGE = 1_000_000
 
 _MIN_BOOSTED_ROWS_PER_TASK = 10_000
 
